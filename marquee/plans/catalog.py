@@ -159,10 +159,14 @@ LIST_SOURCES = {
 }
 
 
-def stage(raw: DataFrame, min_year: int = 2000, language: str = "English") -> DataFrame:
-    """Kept rows with typed values, split lists and the first constraint each breaks (null if none)."""
+def stage(raw: DataFrame, min_year: int = 2000, language: str = "English", carry=()) -> DataFrame:
+    """Kept rows with typed values, split lists and the first constraint each breaks (null if none).
+
+    ``carry`` names extra input columns passed through unchanged (a delivery's chunk, say).
+    """
     kept = _parsed(filter_rows(raw, min_year, language), extra=[("year", "year")])
     typed = kept.select(
+        *carry,
         F.col("id").alias("source_id"),
         "title",
         "link",
