@@ -114,3 +114,25 @@ def run_top_rated(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def run_film_directors(spark: SparkSession, folder: str) -> DataFrame:
     return film_directors(model_of(spark, folder))
+
+
+def run_sql(model: FilmModel, text: str, params: dict | None = None) -> DataFrame:
+    """Run SQL text with bound named parameters (``:name``) over the model's tables as temp views."""
+    spark = model.films.sparkSession
+    for name, df in model.tables().items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=params or {})
+
+
+FILMS_PER_YEAR_SQL = """
+SELECT f.year, count(*) AS films, count(DISTINCT c.person_id) AS actors
+FROM films f LEFT JOIN film_cast c ON c.film_id = f.film_id
+WHERE f.year >= :from_year
+GROUP BY f.year
+ORDER BY f.year
+"""
+
+
+def run_run_sql(spark: SparkSession, folder: str, from_year: int = 2000) -> DataFrame:
+    """Films and distinct billed actors per year from a given year on, as parameterized SQL."""
+    return run_sql(model_of(spark, folder), FILMS_PER_YEAR_SQL, {"from_year": from_year})
