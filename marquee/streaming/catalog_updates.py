@@ -124,10 +124,17 @@ def stream_path(path: str) -> str:
 
 
 def load_updates(spark: SparkSession, source: str, target: str, checkpoint: str,
-                 min_year: int = 2000, language: str = "English", files_per_trigger: int = 1):
-    """Run the delivery stream over ``source`` until every available file is loaded; returns the query."""
-    stream = (spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(stream_path(source)))
+                 min_year: int = 2000, language: str = "English", files_per_trigger: int | None = None):
+    """Run the delivery stream over ``source`` until every available file is loaded; returns the query.
+
+    By default each trigger takes every file that has arrived, so deliveries that
+    land together are numbered in chunk order across files; ``files_per_trigger``
+    bounds a trigger's size when a backlog is too large for one micro-batch.
+    """
+    reader = spark.readStream.schema(UPDATE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(stream_path(source))
     query = (stream.writeStream.foreachBatch(UpdateBatchWriter(target, min_year, language))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
