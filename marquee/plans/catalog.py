@@ -29,7 +29,8 @@ from marquee.functions.numbers import (
 )
 from marquee.functions.text import name_key, utrim
 from marquee.operators.ids import assign_ids
-from marquee.sources.catalog import null_missing, read_catalog
+from marquee.functions.text import MISSING_TOKENS
+from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
 
 # Column length limits of the relational schema, in characters after trimming.
 TITLE_MAX = 255
@@ -175,7 +176,7 @@ def stage(raw: DataFrame, min_year: int = 2000, language: str = "English", carry
         F.col("rating_mpa").alias("mpa"),
         *[_typed(n) for n in NUMERIC_SOURCES],
         *[split_entries(c).alias(a) for a, c in LIST_SOURCES.items()],
-        F.col("filming_location").alias("_location_text"),
+        *[F.col(c).alias(f"_{a}_text") for a, c in LIST_SOURCES.items()],
         functools.reduce(operator.or_, [_overflow(n) for n in [*NUMERIC_SOURCES, "year"]]).alias("_overflow"),
         (
             F.coalesce(F.length(utrim("title")) > TITLE_MAX, F.lit(False))
@@ -205,6 +206,15 @@ def stage(raw: DataFrame, min_year: int = 2000, language: str = "English", carry
     )
 
 
+# Order in which kept rows are numbered: accepted rows first, by source id.  Rows
+# sharing a source id are told apart by their cleaned values and list texts, so
+# ids repeat across runs; rows equal in all of these are interchangeable.
+NUMBERING_ORDER = (
+    "source_id", "title", "link", "year", "minutes", "mpa", *NUMERIC_SOURCES,
+    *[f"_{a}_text" for a in LIST_SOURCES],
+)
+
+
 def reject_rows(model: "FilmModel") -> DataFrame:
     """Kept rows that break a table constraint, with the first reason; repeats kept."""
     return model.rejects
@@ -230,7 +240,9 @@ class FilmModel:
         Filtering the wide staged projection directly would make the optimizer push the
         reason test through every derived column, so rows are numbered first and split after.
         """
-        return assign_ids(self.staged, [F.col("reason").isNotNull(), "source_id"], id_col="film_id")
+        order = [F.col("reason").isNotNull(), *NUMBERING_ORDER]
+        numbered = assign_ids(self.staged, order, id_col="film_id")
+        return numbered.drop(*[f"_{a}_text" for a in LIST_SOURCES if a != "locations"])
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -331,7 +343,7 @@ class FilmModel:
             items = F.col("locations")
         else:
             items = F.filter(
-                F.array(F.struct(F.lit(1).alias("position"), utrim("_location_text").alias("value"))),
+                F.array(F.struct(F.lit(1).alias("position"), utrim("_locations_text").alias("value"))),
                 lambda e: e["value"].isNotNull() & (e["value"] != ""),
             )
         ent = self.accepted.select("film_id", F.inline(items)).withColumnRenamed("value", "name")
@@ -408,3 +420,154 @@ def film_locations(model: FilmModel) -> DataFrame:
     return model.film_location.join(model.locations.select("location_id", "name"), "location_id").select(
         "film_id", "location_id", "name", "position"
     )
+
+
+# ---------------------------------------------------------------------------
+# The same film model stated in plain SQL (DuckDB dialect) over a table named
+# film_rows, as an independent statement of what the load computes.  It is a
+# WITH-clause prefix defining: accepted (the films, with film_id), rejects,
+# entries (one row per list entry of an accepted film), members and links.
+# Queries over the model append their own SELECT to it.
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+
+
+def _sql_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_dec(x: str) -> str:
+    t = _sql_trim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DECIMAL(38,18)) END)"
+
+
+def _sql_mag(x: str) -> str:
+    t = _sql_trim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') THEN abs(TRY_CAST({t} AS DOUBLE)) END)"
+
+
+def _sql_typed(name: str, src: str) -> str:
+    d = _sql_dec(src)
+    if name == "rating":
+        return f"CASE WHEN abs(round({d}, 1)) < 100 THEN CAST(round({d}, 1) AS DECIMAL(3,1)) END AS {name}"
+    if name in MONEY:
+        return f"CASE WHEN abs(round({d}, 2)) < 1e13 THEN CAST(round({d}, 2) AS DECIMAL(15,2)) END AS {name}"
+    return f"CASE WHEN round({d}, 0) BETWEEN -2147483648 AND 2147483647 THEN CAST(round({d}, 0) AS INTEGER) END AS {name}"
+
+
+def _sql_overflow(name: str, src: str) -> str:
+    d, m = _sql_dec(src), _sql_mag(src)
+    if name == "rating":
+        return f"coalesce(abs(round({d}, 1)) >= 100, {m} >= 100, false)"
+    if name in MONEY:
+        return f"coalesce(abs(round({d}, 2)) >= 1e13, {m} >= 1e13, false)"
+    return f"coalesce(NOT (round({d}, 0) BETWEEN -2147483648 AND 2147483647), {m} > 2147483648.0, false)"
+
+
+def _sql_split(x: str) -> str:
+    """List of struct(position, value) of the trimmed, non-blank entries."""
+    return (f"list_filter(list_transform(string_split({x}, ','), lambda e, i: "
+            f"{{'position': i, 'value': {_sql_trim('e')}}}), lambda e: e.value <> '')")
+
+
+def _sql_longer(arr: str, limit: int) -> str:
+    return f"coalesce(len(list_filter({arr}, lambda e: length(e.value) > {limit})) > 0, false)"
+
+
+def _sql_key(x: str) -> str:
+    return f"translate(lower(strip_accents(replace({x}, chr(160), ' '))), 'øđłæ', 'odla')"
+
+
+_LIST_ARRAYS = {
+    "stars": "star", "directors": "director", "writers": "writer", "genres": "genre",
+    "countries": "country_origin", "companies": "production_company", "languages": "language",
+    "locations": "filming_location",
+}
+_ENTRY_RELATIONS = (
+    ("cast", "person", 0, "stars"), ("director", "person", 1, "directors"), ("writer", "person", 2, "writers"),
+    ("genre", "genre", 0, "genres"), ("country", "country", 0, "countries"), ("company", "company", 0, "companies"),
+    ("language", "language", 0, "languages"),
+)
+_ORDER_SQL = ", ".join(
+    f"{c} NULLS FIRST" for c in
+    ("source_id", "title", "link", "year", "minutes", "mpa", *NUMERIC_SOURCES, *[f"_{a}_text" for a in _LIST_ARRAYS])
+)
+
+FILM_MODEL_SQL = f"""
+WITH nulled AS (
+  SELECT {", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in CATALOG_COLUMNS)}
+  FROM film_rows
+),
+kept AS (
+  SELECT * FROM nulled
+  WHERE {_sql_dec("year")} >= 2000 AND contains(lower(language), 'english')
+),
+typed AS (
+  SELECT id AS source_id, title, link, {_sql_dec("year")} AS dec_year,
+    CASE WHEN coalesce(TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)h', 1), '') AS DECIMAL(38,0)), 0) * 60
+              + coalesce(TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)m', 1), '') AS DECIMAL(38,0)), 0)
+              BETWEEN 1 AND 2147483647
+         THEN CAST(coalesce(TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)h', 1), '') AS DECIMAL(38,0)), 0) * 60
+              + coalesce(TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)m', 1), '') AS DECIMAL(38,0)), 0) AS INTEGER)
+    END AS minutes,
+    rating_mpa AS mpa,
+    {", ".join(_sql_typed(n, s) for n, s in NUMERIC_SOURCES.items())},
+    {", ".join(f"{_sql_split(s)} AS {a}" for a, s in _LIST_ARRAYS.items())},
+    {", ".join(f"{s} AS _{a}_text" for a, s in _LIST_ARRAYS.items())},
+    {" OR ".join(_sql_overflow(n, s) for n, s in [*NUMERIC_SOURCES.items(), ("year", "year")])} AS overflow,
+    coalesce(length({_sql_trim("title")}) > 255, false) OR coalesce(length({_sql_trim("link")}) > 500, false)
+      OR coalesce(length({_sql_trim("rating_mpa")}) > 20, false) AS long_text
+  FROM kept
+),
+staged AS (
+  SELECT *,
+    CASE WHEN title IS NULL THEN 'null_title'
+         WHEN dec_year <> floor(dec_year) THEN 'bad_year'
+         WHEN long_text OR {_sql_longer("stars", 255)} OR {_sql_longer("directors", 255)}
+              OR {_sql_longer("writers", 255)} OR {_sql_longer("companies", 255)}
+              OR {_sql_longer("countries", 150)} OR {_sql_longer("languages", 150)}
+              OR {_sql_longer("genres", 100)} THEN 'too_long'
+         WHEN overflow THEN 'overflow'
+    END AS reason,
+    CASE WHEN dec_year BETWEEN -2147483648 AND 2147483647 THEN CAST(dec_year AS INTEGER) END AS year
+  FROM typed
+),
+accepted AS (
+  SELECT row_number() OVER (ORDER BY {_ORDER_SQL}) AS film_id, *
+  FROM staged WHERE reason IS NULL
+),
+rejects AS (
+  SELECT source_id, title, reason FROM staged WHERE reason IS NOT NULL
+),
+entries AS (
+  {" UNION ALL ".join(
+      f"SELECT '{rel}' AS relation, '{dim}' AS dimension, {rank} AS role_rank, film_id, "
+      f"e.position AS position, e.value AS name, {_sql_key('e.value')} AS key "
+      f"FROM (SELECT film_id, unnest({arr}) AS e FROM accepted)"
+      for rel, dim, rank, arr in _ENTRY_RELATIONS)}
+),
+first_seen AS (
+  SELECT dimension, key, arg_min(name, (film_id, role_rank, position)) AS name,
+         min((film_id, role_rank, position)) AS first
+  FROM entries GROUP BY dimension, key
+),
+members AS (
+  SELECT dimension, row_number() OVER (PARTITION BY dimension ORDER BY first) AS member_id, name, key
+  FROM first_seen
+),
+links AS (
+  SELECT e.relation, e.film_id, m.member_id, CAST(min(e.position) AS INTEGER) AS position
+  FROM entries e JOIN members m ON e.dimension = m.dimension AND e.key = m.key
+  GROUP BY e.relation, e.film_id, m.member_id
+)
+"""
+
+FILMS_SQL = FILM_MODEL_SQL + f"SELECT {', '.join(FILM_COLUMNS)} FROM accepted"
+REJECT_ROWS_SQL = FILM_MODEL_SQL + "SELECT source_id, title, reason FROM rejects"
+CATALOG_MEMBERS_SQL = FILM_MODEL_SQL + "SELECT dimension, member_id, name FROM members"
+FILM_CAST_SQL = FILM_MODEL_SQL + (
+    "SELECT film_id, member_id AS person_id, position AS credit_order FROM links WHERE relation = 'cast'"
+)
+FILM_LINKS_SQL = FILM_MODEL_SQL + "SELECT relation, film_id, member_id, position FROM links WHERE relation <> 'cast'"
