@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import name_key
-from marquee.plans.catalog import FilmModel, model_of
+from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, _sql_key, model_of
 
 
 def _by_key(dim: DataFrame, name: str) -> DataFrame:
@@ -88,15 +88,21 @@ def film_directors(model: FilmModel) -> DataFrame:
     )
 
 
-def run_films_of_year(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
+# Parameters of the scheduled lookups.
+LOOKUP_YEAR = 2020
+LOOKUP_ACTOR = "Lena R. Urquhart"
+LOOKUP_GENRE = "Drama"
+
+
+def run_films_of_year(spark: SparkSession, folder: str, year: int = LOOKUP_YEAR) -> DataFrame:
     return films_of_year(model_of(spark, folder), year)
 
 
-def run_films_of_actor(spark: SparkSession, folder: str, name: str = "Lena R. Urquhart") -> DataFrame:
+def run_films_of_actor(spark: SparkSession, folder: str, name: str = LOOKUP_ACTOR) -> DataFrame:
     return films_of_actor(model_of(spark, folder), name)
 
 
-def run_films_of_genre(spark: SparkSession, folder: str, genre: str = "Drama", n: int = 20) -> DataFrame:
+def run_films_of_genre(spark: SparkSession, folder: str, genre: str = LOOKUP_GENRE, n: int = 20) -> DataFrame:
     return films_of_genre(model_of(spark, folder), genre, n)
 
 
@@ -136,3 +142,41 @@ ORDER BY f.year
 def run_run_sql(spark: SparkSession, folder: str, from_year: int = 2000) -> DataFrame:
     """Films and distinct billed actors per year from a given year on, as parameterized SQL."""
     return run_sql(model_of(spark, folder), FILMS_PER_YEAR_SQL, {"from_year": from_year})
+
+
+# The scheduled lookups stated in plain SQL over the film model (DuckDB dialect).
+FILMS_OF_YEAR_SQL = FILM_MODEL_SQL + f"SELECT film_id, title, rating, gross FROM accepted WHERE year = {LOOKUP_YEAR}"
+FILMS_OF_ACTOR_SQL = FILM_MODEL_SQL + f"""
+SELECT film_id, title, year, rating FROM accepted
+WHERE film_id IN (
+  SELECT l.film_id FROM links l JOIN members m ON m.dimension = 'person' AND m.member_id = l.member_id
+  WHERE l.relation = 'cast' AND m.key = {_sql_key("'" + LOOKUP_ACTOR + "'")})
+"""
+FILMS_OF_GENRE_SQL = FILM_MODEL_SQL + f"""
+SELECT film_id, title, year, rating FROM accepted
+WHERE film_id IN (
+  SELECT l.film_id FROM links l JOIN members m ON m.dimension = 'genre' AND m.member_id = l.member_id
+  WHERE l.relation = 'genre' AND m.key = {_sql_key("'" + LOOKUP_GENRE + "'")})
+ORDER BY rating DESC NULLS LAST, title, film_id LIMIT 20
+"""
+TOP_GROSSING_SQL = FILM_MODEL_SQL + """
+SELECT film_id, title, year, gross FROM accepted WHERE gross IS NOT NULL
+ORDER BY gross DESC, title, film_id LIMIT 10
+"""
+GENRE_FILM_COUNTS_SQL = FILM_MODEL_SQL + """
+SELECT m.name AS genre, count(DISTINCT l.film_id) AS films
+FROM members m LEFT JOIN links l ON l.relation = 'genre' AND l.member_id = m.member_id
+WHERE m.dimension = 'genre'
+GROUP BY m.member_id, m.name
+ORDER BY films DESC, genre, m.member_id LIMIT 10
+"""
+TOP_RATED_SQL = FILM_MODEL_SQL + """
+SELECT film_id, title, year, rating FROM accepted
+ORDER BY rating DESC NULLS LAST, title, film_id LIMIT 10
+"""
+FILM_DIRECTORS_SQL = FILM_MODEL_SQL + """
+SELECT f.film_id, f.title, m.name AS director
+FROM links l JOIN accepted f ON f.film_id = l.film_id
+JOIN members m ON m.dimension = 'person' AND m.member_id = l.member_id
+WHERE l.relation = 'director'
+"""

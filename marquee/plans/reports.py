@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import name_key
+from marquee.operators.shares import share_sums
 from marquee.operators.topk import ranked_text, sorted_names, top_k
-from marquee.plans.catalog import FilmModel, model_of
+from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, model_of
 
 SHARE = "decimal(38,18)"  # exact enough for per-film shares summed over any number of films
 
@@ -48,19 +49,14 @@ def awards_by_company_country(model: FilmModel, year_from: int | None = None, ye
         films.select("film_id", "wins", "nominations", "oscars")
         .join(n_comp, "film_id")
         .join(n_ctry, "film_id")
-        .select(
-            "film_id",
-            *[
-                F.try_divide(F.coalesce(F.col(m), F.lit(0)).cast(SHARE),
-                             (F.col("nc") * F.col("nk")).cast("decimal(20,0)")).cast(SHARE).alias(m)
-                for m in ("wins", "nominations", "oscars")
-            ],
-        )
+        .select("film_id", "wins", "nominations", "oscars", (F.col("nc") * F.col("nk")).alias("pairs"))
     )
     pairs = per_film.join(comp, "film_id").join(ctry, "film_id")
-    totals = pairs.groupBy("company_id", "country_id").agg(
-        F.count("*").alias("films"),
-        *[F.round(F.sum(m), 2).cast("decimal(20,2)").alias(m) for m in ("wins", "nominations", "oscars")],
+    shares = share_sums(pairs, ["company_id", "country_id"], "pairs", ["wins", "nominations", "oscars"])
+    counts = pairs.groupBy("company_id", "country_id").agg(F.count("*").alias("films"))
+    totals = counts.join(shares, ["company_id", "country_id"]).select(
+        "company_id", "country_id", "films",
+        *[F.col(m).cast("decimal(20,2)").alias(m) for m in ("wins", "nominations", "oscars")],
     )
     named = (
         totals.join(model.companies.withColumnRenamed("name", "company"), "company_id")
@@ -87,14 +83,10 @@ def actor_metrics(model: FilmModel) -> DataFrame:
         F.try_divide((F.col("gross") - F.col("budget")).cast(SHARE), F.col("budget")) * 100,
     )
     rows = cast.join(films, "film_id").select(
-        "person_id", "film_id", "credit_order", "gross", "rating", "votes", "year",
-        roi.cast(SHARE).alias("roi"),
-        *[
-            F.try_divide(F.coalesce(F.col(m), F.lit(0)).cast(SHARE), F.col("cast_size").cast("decimal(20,0)"))
-            .cast(SHARE).alias(m)
-            for m in ("wins", "nominations", "oscars")
-        ],
+        "person_id", "film_id", "credit_order", "gross", "rating", "votes", "year", "cast_size",
+        "wins", "nominations", "oscars", roi.cast(SHARE).alias("roi"),
     )
+    awards = share_sums(rows, ["person_id"], "cast_size", ["wins", "nominations", "oscars"])
     agg = rows.groupBy("person_id").agg(
         F.count("*").alias("films"),
         exact_mean(F.col("credit_order")).alias("mean_credit"),
@@ -104,10 +96,10 @@ def actor_metrics(model: FilmModel) -> DataFrame:
         exact_mean(F.col("rating")).alias("mean_rating"),
         F.round(F.stddev_pop(F.col("rating").cast("double")), 2).alias("rating_stddev"),
         exact_mean(F.col("votes"), 0).alias("mean_votes"),
-        *[F.round(F.sum(m), 2).cast("double").alias(m) for m in ("wins", "nominations", "oscars")],
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-    )
+    ).join(awards.select("person_id", *[F.col(m).cast("double").alias(m) for m in ("wins", "nominations", "oscars")]),
+           "person_id")
     return agg.join(model.people, "person_id").select(
         "person_id", F.col("name").cast("string").alias("name"), "films", "mean_credit", "mean_gross",
         "total_gross", "roi_percent", "mean_rating", "rating_stddev", "mean_votes", "wins", "nominations",
@@ -253,3 +245,132 @@ def run_actor_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_runtime_bands(spark: SparkSession, folder: str) -> DataFrame:
     return runtime_bands(model_of(spark, folder))
+
+
+def _exact_shares_sql(name: str, source: str, keys: str, den: str, values: tuple[str, ...]) -> str:
+    """CTEs ending in ``name``: per ``keys``, each value's sum of value / den rounded half up to cents,
+    computed with integers over the least common multiple of the group's denominators."""
+    sums = ", ".join(f"sum(coalesce({v}, 0)) AS {v}" for v in values)
+    nums = ", ".join(f"sum(CAST(c.{v} AS HUGEINT) * (p.l // c.d)) AS {v}" for v in values)
+    rounded = ", ".join(f"CAST((200 * {v} + l) // (2 * l) AS DOUBLE) / 100 AS {v}" for v in values)
+    return f"""
+{name}_per_d AS (SELECT {keys}, {den} AS d, {sums} FROM {source} GROUP BY {keys}, {den}),
+{name}_lcm AS (SELECT {keys}, list_reduce(list(CAST(d AS HUGEINT)), lambda a, b: lcm(a, b)) AS l
+               FROM {name}_per_d GROUP BY {keys}),
+{name}_num AS (SELECT {", ".join("c." + k.strip() for k in keys.split(","))}, p.l, {nums}
+               FROM {name}_per_d c JOIN {name}_lcm p USING ({keys}) GROUP BY ALL),
+{name} AS (SELECT {keys}, {rounded} FROM {name}_num)"""
+
+
+# The reports stated in plain SQL over the film model (DuckDB dialect), as
+# scheduled: awards from 2000 to the current year, top 20; profiles of actors
+# with at least 3 films, top 50; k = 3 partners.
+_ACTOR_FILMS_SQL = """,
+cast_size AS (SELECT film_id, count(*) AS cast_size FROM links WHERE relation = 'cast' GROUP BY film_id),
+actor_films AS (
+  SELECT l.member_id AS person_id, l.position AS credit_order, f.*, c.cast_size
+  FROM links l JOIN accepted f ON f.film_id = l.film_id JOIN cast_size c ON c.film_id = l.film_id
+  WHERE l.relation = 'cast'
+),
+people AS (SELECT member_id AS person_id, name FROM members WHERE dimension = 'person'),
+""" + _exact_shares_sql("actor_awards", "actor_films", "person_id", "cast_size", ("wins", "nominations", "oscars")) + """,
+metrics_base AS (
+  SELECT a.person_id, p.name, count(*) AS films,
+    round(sum(credit_order) / count(credit_order), 2) AS mean_credit,
+    round(sum(gross) / count(gross), 2) AS mean_gross,
+    CAST(sum(gross) AS DECIMAL(25,2)) AS total_gross,
+    round(sum(CASE WHEN budget > 0 AND gross IS NOT NULL THEN (gross - budget) / budget * 100 END)
+          / count(CASE WHEN budget > 0 AND gross IS NOT NULL THEN 1 END), 2) AS roi_percent,
+    round(sum(rating) / count(rating), 2) AS mean_rating,
+    round(stddev_pop(CAST(rating AS DOUBLE)), 2) AS rating_stddev,
+    round(sum(votes) / count(votes), 0) AS mean_votes,
+    min(year) AS first_year, max(year) AS last_year, max(year) - min(year) AS span
+  FROM actor_films a JOIN people p ON p.person_id = a.person_id
+  GROUP BY a.person_id, p.name
+),
+metrics AS (
+  SELECT m.person_id, m.name, m.films, m.mean_credit, m.mean_gross, m.total_gross, m.roi_percent, m.mean_rating,
+         m.rating_stddev, m.mean_votes, w.wins, w.nominations, w.oscars, m.first_year, m.last_year, m.span
+  FROM metrics_base m JOIN actor_awards w USING (person_id)
+),
+actor_genre AS (
+  SELECT a.person_id, count(DISTINCT m.member_id) AS genres,
+         string_agg(DISTINCT m.name, ', ' ORDER BY m.name) AS names
+  FROM (SELECT DISTINCT person_id, film_id FROM actor_films) a
+  LEFT JOIN links l ON l.relation = 'genre' AND l.film_id = a.film_id
+  LEFT JOIN members m ON m.dimension = 'genre' AND m.member_id = l.member_id
+  GROUP BY a.person_id
+),
+director_pairs AS (
+  SELECT a.person_id, d.member_id AS partner_id, count(DISTINCT a.film_id) AS n
+  FROM actor_films a JOIN links d ON d.relation = 'director' AND d.film_id = a.film_id
+  GROUP BY a.person_id, d.member_id
+),
+costar_pairs AS (
+  SELECT a.person_id, b.member_id AS partner_id, count(DISTINCT a.film_id) AS n
+  FROM actor_films a JOIN links b ON b.relation = 'cast' AND b.film_id = a.film_id AND b.member_id <> a.person_id
+  GROUP BY a.person_id, b.member_id
+),
+top_directors AS (
+  SELECT d.person_id, string_agg(p.name || ' (' || n || ')', '; ' ORDER BY n DESC, p.name, partner_id) AS top_directors
+  FROM (SELECT c.*, row_number() OVER (PARTITION BY c.person_id ORDER BY n DESC, q.name, partner_id) AS r
+        FROM director_pairs c JOIN people q ON q.person_id = c.partner_id) d JOIN people p ON p.person_id = d.partner_id
+  WHERE r <= 3 GROUP BY d.person_id
+),
+top_costars AS (
+  SELECT d.person_id, string_agg(p.name || ' (' || n || ')', '; ' ORDER BY n DESC, p.name, partner_id) AS top_costars
+  FROM (SELECT c.*, row_number() OVER (PARTITION BY c.person_id ORDER BY n DESC, q.name, partner_id) AS r
+        FROM costar_pairs c JOIN people q ON q.person_id = c.partner_id) d JOIN people p ON p.person_id = d.partner_id
+  WHERE r <= 3 GROUP BY d.person_id
+)
+"""
+_ACTOR_MODEL_SQL = FILM_MODEL_SQL.rstrip().rstrip(")") + ")" + _ACTOR_FILMS_SQL
+
+AWARDS_BY_COMPANY_COUNTRY_SQL = FILM_MODEL_SQL.rstrip().rstrip(")") + ")" + f"""
+, per_film AS (
+  SELECT f.film_id, f.wins, f.nominations, f.oscars,
+         (SELECT count(*) FROM links WHERE relation = 'company' AND film_id = f.film_id)
+         * (SELECT count(*) FROM links WHERE relation = 'country' AND film_id = f.film_id) AS pairs
+  FROM accepted f WHERE f.year BETWEEN 2000 AND {_dt.date.today().year}
+),
+pair_rows AS (
+  SELECT a.member_id AS company_id, b.member_id AS country_id, p.*
+  FROM per_film p
+  JOIN links a ON a.relation = 'company' AND a.film_id = p.film_id
+  JOIN links b ON b.relation = 'country' AND b.film_id = p.film_id
+),""" + _exact_shares_sql("pair_awards", "pair_rows", "company_id, country_id", "pairs",
+                          ("wins", "nominations", "oscars")) + """
+SELECT co.name AS company, ct.name AS country, count(DISTINCT r.film_id) AS films,
+  CAST(any_value(w.wins) AS DECIMAL(20,2)) AS wins, CAST(any_value(w.nominations) AS DECIMAL(20,2)) AS nominations,
+  CAST(any_value(w.oscars) AS DECIMAL(20,2)) AS oscars
+FROM pair_rows r JOIN pair_awards w USING (company_id, country_id)
+JOIN members co ON co.dimension = 'company' AND co.member_id = r.company_id
+JOIN members ct ON ct.dimension = 'country' AND ct.member_id = r.country_id
+GROUP BY r.company_id, co.name, r.country_id, ct.name
+ORDER BY oscars DESC, wins DESC, films DESC, company, country
+LIMIT 20
+"""
+ACTOR_METRICS_SQL = _ACTOR_MODEL_SQL + "SELECT * FROM metrics"
+ACTOR_GENRES_SQL = _ACTOR_MODEL_SQL + "SELECT person_id, genres, names FROM actor_genre"
+ACTOR_COUNTRIES_SQL = _ACTOR_MODEL_SQL.replace(
+    "l.relation = 'genre' AND l.film_id = a.film_id", "l.relation = 'country' AND l.film_id = a.film_id").replace(
+    "m.dimension = 'genre' AND m.member_id = l.member_id", "m.dimension = 'country' AND m.member_id = l.member_id"
+) + "SELECT person_id, genres AS countries, names FROM actor_genre"
+ACTOR_TOP_DIRECTORS_SQL = _ACTOR_MODEL_SQL + "SELECT person_id, top_directors FROM top_directors"
+ACTOR_TOP_COSTARS_SQL = _ACTOR_MODEL_SQL + "SELECT person_id, top_costars FROM top_costars"
+ACTOR_PROFILE_SQL = _ACTOR_MODEL_SQL + """
+SELECT m.person_id, m.name, m.films, m.total_gross, m.mean_rating, m.oscars, m.first_year,
+       g.genres, g.names AS genre_names, d.top_directors, c.top_costars
+FROM metrics m LEFT JOIN actor_genre g USING (person_id) LEFT JOIN top_directors d USING (person_id)
+LEFT JOIN top_costars c USING (person_id)
+WHERE m.films >= 3
+ORDER BY m.oscars DESC NULLS LAST, m.total_gross DESC NULLS LAST, m.films DESC, m.name, m.person_id
+LIMIT 50
+"""
+RUNTIME_BANDS_SQL = FILM_MODEL_SQL + """
+SELECT CASE WHEN minutes < 90 THEN 'short' WHEN minutes BETWEEN 90 AND 120 THEN 'medium' ELSE 'long' END AS band,
+  count(*) AS films, avg(CAST(rating AS DOUBLE)) AS mean_rating, avg(CAST(gross AS DOUBLE)) AS mean_gross,
+  avg(CAST(oscars AS DOUBLE)) AS mean_oscars,
+  avg(CASE WHEN budget > 0 AND gross IS NOT NULL THEN CAST(gross AS DOUBLE) / CAST(budget AS DOUBLE) END) AS mean_roi_ratio
+FROM accepted GROUP BY 1 ORDER BY 1
+"""
