@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.topk import top_k
-from marquee.plans.catalog import FilmModel, model_of
+from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, model_of
 
 MEASURES = ("gross", "gross_domestic", "gross_opening", "budget", "rating", "votes", "wins", "nominations", "oscars")
 BRIDGED = {"genre": "genre", "company": "company", "country": "country", "star": "cast", "writer": "writer"}
@@ -311,3 +311,111 @@ def run_language_genre_matrix(spark, folder): return language_genre_matrix(_star
 def run_nominations_by_country_year(spark, folder, n: int = 10): return nominations_by_country_year(_star(spark, folder), n)
 def run_hierarchy_rollup(spark, folder, hierarchy: str = "time"): return hierarchy_rollup(_star(spark, folder), hierarchy)
 def run_film_cube(spark, folder): return film_cube(_star(spark, folder))
+
+
+# The star schema and its analyses stated in plain SQL over the film model
+# (DuckDB dialect), with each analysis's default parameters.
+_STAR_SQL = FILM_MODEL_SQL.rstrip().rstrip(")") + """),
+fact AS (
+  SELECT f.film_id AS film_sk,
+    (SELECT arg_min(member_id, position) FROM links WHERE relation = 'director' AND film_id = f.film_id) AS director_sk,
+    (SELECT arg_min(member_id, position) FROM links WHERE relation = 'language' AND film_id = f.film_id) AS language_sk,
+    CASE WHEN f.year IS NOT NULL THEN CAST(f.year AS BIGINT) * 10000 + 101 END AS time_sk,
+    f.year, f.gross, f.gross_domestic, f.gross_opening, f.budget, f.rating, f.votes, f.wins, f.nominations, f.oscars
+  FROM accepted f
+),
+genre_facts AS (
+  SELECT fact.*, m.name AS member FROM fact
+  JOIN links l ON l.relation = 'genre' AND l.film_id = fact.film_sk
+  JOIN members m ON m.dimension = 'genre' AND m.member_id = l.member_id
+),
+company_facts AS (
+  SELECT fact.*, m.name AS member FROM fact
+  JOIN links l ON l.relation = 'company' AND l.film_id = fact.film_sk
+  JOIN members m ON m.dimension = 'company' AND m.member_id = l.member_id
+),
+country_facts AS (
+  SELECT fact.*, m.name AS member FROM fact
+  JOIN links l ON l.relation = 'country' AND l.film_id = fact.film_sk
+  JOIN members m ON m.dimension = 'country' AND m.member_id = l.member_id
+),
+star_facts AS (
+  SELECT fact.*, m.name AS member FROM fact
+  JOIN links l ON l.relation = 'cast' AND l.film_id = fact.film_sk
+  JOIN members m ON m.dimension = 'person' AND m.member_id = l.member_id
+),
+writer_facts AS (
+  SELECT fact.*, m.name AS member FROM fact
+  JOIN links l ON l.relation = 'writer' AND l.film_id = fact.film_sk
+  JOIN members m ON m.dimension = 'person' AND m.member_id = l.member_id
+),
+director_names AS (SELECT member_id AS director_sk, name AS director FROM members WHERE dimension = 'person'),
+language_facts AS (
+  SELECT fact.*, m.name AS member FROM fact JOIN members m ON m.dimension = 'language' AND m.member_id = fact.language_sk
+)
+"""
+
+BUILD_STAR_SQL = _STAR_SQL + "SELECT film_sk, director_sk, language_sk, year, gross, budget, rating, wins, oscars FROM fact"
+TIME_DIMENSION_SQL = FILM_MODEL_SQL + """
+SELECT DISTINCT CAST(year AS BIGINT) * 10000 + 101 AS time_sk, year, 1 AS quarter, 1 AS month,
+  'January' AS month_name, make_date(year, 1, 1) AS date
+FROM accepted WHERE year IS NOT NULL
+"""
+DIMENSION_MEMBERS_SQL = FILM_MODEL_SQL + "SELECT DISTINCT name FROM members WHERE dimension = 'genre'"
+DIRECTORS_BY_GENRE_SQL = _STAR_SQL + """,
+chosen AS (SELECT member FROM genre_facts GROUP BY member ORDER BY sum(gross) DESC NULLS LAST, member LIMIT 8),
+per AS (
+  SELECT g.member AS genre, d.director, CAST(sum(g.gross) AS DECIMAL(25,2)) AS gross, count(DISTINCT g.film_sk) AS films
+  FROM genre_facts g JOIN director_names d ON d.director_sk = g.director_sk
+  WHERE g.member IN (SELECT member FROM chosen)
+  GROUP BY g.member, d.director
+)
+SELECT genre, director, gross, films, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY gross DESC NULLS LAST, director) AS INTEGER) AS rank
+  FROM per) WHERE rank <= 3
+"""
+COMPANY_GROSS_BY_YEAR_SQL = _STAR_SQL + """,
+chosen AS (SELECT member FROM company_facts GROUP BY member ORDER BY sum(gross) DESC NULLS LAST, member LIMIT 5)
+SELECT member AS company, year, CAST(sum(gross) AS DECIMAL(25,2)) AS gross, count(DISTINCT film_sk) AS films
+FROM company_facts WHERE member IN (SELECT member FROM chosen) AND year IS NOT NULL GROUP BY member, year
+"""
+COUNTRY_RATINGS_SQL = _STAR_SQL + """
+SELECT member AS country, avg(CAST(rating AS DOUBLE)) AS mean_rating, count(DISTINCT film_sk) AS films,
+  CAST(sum(gross) AS DECIMAL(25,2)) AS gross
+FROM country_facts GROUP BY member HAVING count(DISTINCT film_sk) >= 40
+"""
+TOP_STARS_SQL = _STAR_SQL + """
+SELECT member AS star, CAST(sum(gross) AS DECIMAL(25,2)) AS gross, count(DISTINCT film_sk) AS films
+FROM star_facts GROUP BY member ORDER BY gross DESC NULLS LAST, star LIMIT 20
+"""
+STUDIO_PRODUCTIVITY_SQL = _STAR_SQL + """,
+top AS (
+  SELECT member AS company, count(DISTINCT film_sk) AS films, CAST(sum(gross) AS DECIMAL(25,2)) AS gross,
+    avg(CAST(rating AS DOUBLE)) AS mean_rating
+  FROM company_facts GROUP BY member ORDER BY films DESC, company LIMIT 20
+),
+filled AS (SELECT *, coalesce(mean_rating, (SELECT median(mean_rating) FROM top), 0.1) AS filled_rating FROM top),
+bounds AS (SELECT min(filled_rating) AS lo, max(filled_rating) AS hi FROM filled)
+SELECT company, films, gross, mean_rating, filled_rating,
+  CASE WHEN hi = lo THEN 12.0 ELSE 5 + 35 * (filled_rating - lo) / (hi - lo) END AS scaled
+FROM filled, bounds
+"""
+WRITER_OUTPUT_BY_YEAR_SQL = _STAR_SQL + """,
+chosen AS (SELECT member FROM writer_facts GROUP BY member ORDER BY count(DISTINCT film_sk) DESC, member LIMIT 10)
+SELECT member AS writer, year, count(DISTINCT film_sk) AS films
+FROM writer_facts WHERE member IN (SELECT member FROM chosen) AND year IS NOT NULL GROUP BY member, year
+"""
+LANGUAGE_GENRE_MATRIX_SQL = _STAR_SQL + """,
+langs AS (SELECT member FROM language_facts GROUP BY member ORDER BY count(DISTINCT film_sk) DESC, member LIMIT 5),
+gens AS (SELECT member FROM genre_facts GROUP BY member ORDER BY count(DISTINCT film_sk) DESC, member LIMIT 20)
+SELECT l.member AS language, g.member AS genre, count(DISTINCT l.film_sk) AS films,
+  CAST(sum(l.gross) AS DECIMAL(25,2)) AS gross
+FROM language_facts l JOIN genre_facts g ON g.film_sk = l.film_sk
+WHERE l.member IN (SELECT member FROM langs) AND g.member IN (SELECT member FROM gens)
+GROUP BY l.member, g.member
+"""
+NOMINATIONS_BY_COUNTRY_YEAR_SQL = _STAR_SQL + """,
+chosen AS (SELECT member FROM country_facts GROUP BY member ORDER BY sum(nominations) DESC NULLS LAST, member LIMIT 10)
+SELECT year, member AS country, CAST(sum(nominations) AS BIGINT) AS nominations, count(DISTINCT film_sk) AS films
+FROM country_facts WHERE member IN (SELECT member FROM chosen) AND year IS NOT NULL GROUP BY year, member
+"""
