@@ -436,3 +436,191 @@ def run_flat_lookups(spark, folder, year: int = 2020, actor: str = "Lena R. Urqu
 
 def run_read_documents(spark, folder, kind: str = "filme"):
     return D.read_documents(_store(spark, folder), kind)
+
+
+# ---- the views stated in plain SQL over the store listing (DuckDB dialect) --------------
+
+_FILM_DOCS_SQL = """
+WITH live AS (SELECT doc_id, rev, body FROM doc_store WHERE NOT deleted AND json_valid(body)),
+film_docs AS (
+  SELECT doc_id, body,
+    json_extract_string(body, '$.titulo') AS title,
+    TRY_CAST(json_extract(body, '$.ano_lancamento') AS INTEGER) AS year,
+    TRY_CAST(json_extract(body, '$.nota_imdb') AS DOUBLE) AS rating,
+    TRY_CAST(json_extract(body, '$.votos_imdb') AS DOUBLE) AS votes,
+    TRY_CAST(json_extract(body, '$.duracao_minutos') AS INTEGER) AS minutes,
+    TRY_CAST(json_extract(body, '$.generos') AS VARCHAR[]) AS genres,
+    TRY_CAST(json_extract(body, '$.paises_origem') AS VARCHAR[]) AS countries,
+    TRY_CAST(json_extract(body, '$.financeiro.bilheteria.mundial') AS DOUBLE) AS gross,
+    TRY_CAST(json_extract(body, '$.financeiro.bilheteria.eua_canada') AS DOUBLE) AS gross_domestic,
+    TRY_CAST(json_extract(body, '$.financeiro.bilheteria.abertura') AS DOUBLE) AS gross_opening,
+    TRY_CAST(json_extract(body, '$.financeiro.orcamento') AS DOUBLE) AS budget,
+    TRY_CAST(json_extract(body, '$.premios.vitorias') AS DOUBLE) AS wins,
+    coalesce(json_extract_string(body, '$.pessoas.diretores[*].nome'), []) AS director_names,
+    coalesce(json_extract_string(body, '$.pessoas.atores_principais[*].nome'), []) AS actor_names,
+    coalesce(TRY_CAST(json_extract(body, '$.pessoas.atores_principais[*].ordem_credito') AS INTEGER[]), []) AS actor_orders,
+    coalesce(json_extract_string(body, '$.pessoas.roteiristas[*].nome'), []) AS writer_names
+  FROM live WHERE json_extract_string(body, '$.type') = 'filme'
+),
+credits AS (
+  SELECT doc_id, title, year, rating, list_filter(list_concat(
+      list_transform(director_names, lambda n: {'role': 'director', 'name': n, 'credit_order': NULL::INTEGER}),
+      list_transform(actor_names, lambda n, i: {'role': 'actor', 'name': n, 'credit_order': actor_orders[i]}),
+      list_transform(writer_names, lambda n: {'role': 'writer', 'name': n, 'credit_order': NULL::INTEGER})),
+    lambda c: c.name IS NOT NULL) AS cr
+  FROM film_docs
+)
+"""
+_FLAT_DOCS_SQL = """
+WITH live AS (SELECT doc_id, rev, body FROM doc_store WHERE NOT deleted AND json_valid(body)),
+flat AS (
+  SELECT doc_id,
+    json_extract_string(body, '$.titulo') AS title,
+    TRY_CAST(json_extract(body, '$.ano_lancamento') AS INTEGER) AS year,
+    TRY_CAST(json_extract(body, '$.nota_imdb') AS DOUBLE) AS rating,
+    TRY_CAST(json_extract(body, '$.votos_imdb') AS DOUBLE) AS votes,
+    TRY_CAST(json_extract(body, '$.bilheteria_mundial') AS DOUBLE) AS gross,
+    TRY_CAST(json_extract(body, '$.orcamento') AS DOUBLE) AS budget,
+    TRY_CAST(json_extract(body, '$.vitorias_premios') AS DOUBLE) AS wins,
+    coalesce(TRY_CAST(json_extract(body, '$.generos') AS VARCHAR[]), []) AS genres,
+    coalesce(json_extract_string(body, '$.estrelas[*].nome'), []) AS star_names,
+    coalesce(TRY_CAST(json_extract(body, '$.estrelas[*].ordem_credito') AS INTEGER[]), []) AS star_orders,
+    coalesce(TRY_CAST(json_extract(body, '$.diretores') AS VARCHAR[]), []) AS directors,
+    coalesce(TRY_CAST(json_extract(body, '$.empresas_producao') AS VARCHAR[]), []) AS companies,
+    coalesce(TRY_CAST(json_extract(body, '$.paises_origem') AS VARCHAR[]), []) AS countries
+  FROM live WHERE json_extract_string(body, '$.tipo') = 'filme'
+)
+"""
+_PEOPLE_SQL = """
+WITH live AS (SELECT doc_id, rev, body FROM doc_store WHERE NOT deleted AND json_valid(body)),
+people AS (
+  SELECT doc_id, body, json_extract_string(body, '$.nome') AS name,
+    json_array_length(json_extract(body, '$.participacoes.como_diretor')) AS directed,
+    json_array_length(json_extract(body, '$.participacoes.como_ator')) AS acted,
+    json_array_length(json_extract(body, '$.participacoes.como_roteirista')) AS wrote,
+    TRY_CAST(json_extract(body, '$.estatisticas.total_filmes') AS BIGINT) AS total_credits,
+    TRY_CAST(json_extract(body, '$.estatisticas.anos_ativo.inicio') AS INTEGER) AS first_year,
+    TRY_CAST(json_extract(body, '$.estatisticas.anos_ativo.fim') AS INTEGER) AS last_year
+  FROM live WHERE json_extract_string(body, '$.type') = 'pessoa'
+)
+"""
+
+
+def _has(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} <> 0)"
+
+
+def _keyed_count(rows: str, keys: str, alias: str) -> str:
+    return f"SELECT r.*, count(*) OVER (PARTITION BY {keys}) AS {alias} FROM ({rows}) r"
+
+
+VIEW_BY_YEAR_SQL = _FILM_DOCS_SQL + _keyed_count(
+    f"SELECT doc_id, title, year, rating, genres, gross FROM film_docs WHERE {_has('year')}", "year", "films")
+VIEW_BY_GENRE_SQL = _FILM_DOCS_SQL + _keyed_count(
+    "SELECT unnest(genres) AS genre, doc_id, title, year, rating, gross FROM film_docs", "genre", "films")
+VIEW_BY_RATING_SQL = _FILM_DOCS_SQL + (
+    f"SELECT doc_id, title, year, rating, genres, votes FROM film_docs WHERE {_has('rating')}")
+VIEW_BY_DECADE_SQL = _FILM_DOCS_SQL + _keyed_count(
+    f"SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade, doc_id, title, year, rating FROM film_docs "
+    f"WHERE {_has('year')}", "decade", "films")
+VIEW_BY_GROSS_SQL = _FILM_DOCS_SQL + (
+    f"SELECT doc_id, title, year, gross, budget, CASE WHEN {_has('budget')} THEN gross / budget END AS ratio "
+    f"FROM film_docs WHERE {_has('gross')}")
+VIEW_BY_RUNTIME_CLASS_SQL = _FILM_DOCS_SQL + _keyed_count(
+    "SELECT CASE WHEN minutes < 90 THEN 'short' WHEN minutes < 120 THEN 'medium' WHEN minutes < 180 THEN 'long' "
+    f"ELSE 'epic' END AS class, doc_id, title, minutes, year FROM film_docs WHERE {_has('minutes')}", "class", "films")
+VIEW_BY_COUNTRY_SQL = _FILM_DOCS_SQL + _keyed_count(
+    "SELECT unnest(countries) AS country, doc_id, title, year, rating FROM film_docs", "country", "films")
+CREDITS_BY_ROLE_SQL = _FILM_DOCS_SQL + _keyed_count(
+    "SELECT c.role, c.name, doc_id, title, year, rating, c.credit_order FROM "
+    "(SELECT doc_id, title, year, rating, unnest(cr) AS c FROM credits)", "role, name", "credits")
+COLLABORATIONS_SQL = _FILM_DOCS_SQL + """,
+firsts AS (SELECT doc_id, title, year, cr, unnest(range(1, len(cr) + 1)) AS i FROM credits),
+pairs AS (SELECT doc_id, title, year, cr[i] AS a, unnest(range(i + 1, len(cr) + 1)) AS j, cr FROM firsts)
+SELECT least(a.name, cr[j].name) AS name_a, greatest(a.name, cr[j].name) AS name_b, a.role AS role_a,
+  cr[j].role AS role_b, doc_id, title, year
+FROM pairs
+"""
+FILMOGRAPHIES_SQL = _PEOPLE_SQL + """
+SELECT doc_id, name, CAST(coalesce(directed, 0) + coalesce(acted, 0) + coalesce(wrote, 0) AS BIGINT) AS total,
+  list_filter(['director', 'actor', 'writer'], lambda r, i: [coalesce(directed, 0), coalesce(acted, 0),
+    coalesce(wrote, 0)][i] > 0) AS roles,
+  first_year, last_year
+FROM people
+"""
+_YEAR_STATS_BODY = f"""
+  count(*) AS films, avg(coalesce(rating, 0)) AS mean_rating, avg(coalesce(minutes, 0)) AS mean_minutes,
+  sum(coalesce(gross, 0)) AS total_gross, sum(coalesce(budget, 0)) AS total_budget,
+  sum(coalesce(wins, 0)) AS total_wins
+"""
+YEAR_STATS_SQL = _FILM_DOCS_SQL + (
+    f"SELECT year, {_YEAR_STATS_BODY} FROM film_docs WHERE {_has('year')} GROUP BY year")
+VIEW_BY_ROI_CLASS_SQL = _FILM_DOCS_SQL + _keyed_count(
+    "SELECT CASE WHEN gross / budget < 1 THEN 'loss' WHEN gross / budget < 2 THEN 'low' "
+    "WHEN gross / budget < 5 THEN 'medium' ELSE 'high' END AS class, doc_id, title, gross / budget AS ratio, "
+    f"budget, gross FROM film_docs WHERE {_has('budget')} AND {_has('gross')}", "class", "films")
+YEAR_OVERVIEW_SQL = _FILM_DOCS_SQL + """
+SELECT year, count(*) AS films, avg(coalesce(rating, 0)) AS mean_rating, sum(coalesce(gross, 0)) AS total_gross,
+  list_sort(list(doc_id)) AS film_keys
+FROM film_docs WHERE year = 2020 GROUP BY year
+"""
+TOP_DIRECTORS_SQL = _FILM_DOCS_SQL + """
+SELECT c.name AS director, count(*) AS films FROM (SELECT unnest(cr) AS c FROM credits) WHERE c.role = 'director'
+GROUP BY c.name ORDER BY films DESC, director LIMIT 10
+"""
+DECADE_TRENDS_SQL = _FILM_DOCS_SQL + f"""
+SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS films,
+  avg(coalesce(rating, 0)) AS mean_rating, avg(coalesce(minutes, 0)) AS mean_minutes,
+  sum(coalesce(gross, 0)) AS total_gross, sum(coalesce(wins, 0)) AS total_wins
+FROM film_docs WHERE {_has('year')} GROUP BY 1
+"""
+SEARCH_TITLES_SQL = _FILM_DOCS_SQL + (
+    "SELECT doc_id, title, year, rating, genres FROM film_docs WHERE regexp_matches(title, 'station', 'i')")
+FIND_TOP_RATED_SQL = _FILM_DOCS_SQL + """
+SELECT doc_id, title, year, rating, genres, director_names AS directors FROM film_docs WHERE rating >= 8.0
+ORDER BY rating DESC, title, doc_id LIMIT 10
+"""
+SEARCH_PEOPLE_SQL = _PEOPLE_SQL + (
+    "SELECT doc_id, name, total_credits, first_year, last_year FROM people WHERE regexp_matches(name, '^lena ', 'i')")
+BOX_OFFICE_LEADERS_SQL = _FILM_DOCS_SQL + (
+    "SELECT doc_id, title, year, gross, gross_domestic, gross_opening, budget FROM film_docs WHERE gross >= 100000000")
+FIND_BY_YEAR_SQL = _FILM_DOCS_SQL + "SELECT doc_id, title, year, rating, genres, gross FROM film_docs WHERE year = 2020"
+FIND_BY_GENRE_SQL = _FILM_DOCS_SQL + (
+    "SELECT doc_id, title, year, rating, gross FROM film_docs WHERE list_contains(genres, 'Drama')")
+FIND_BY_DECADE_SQL = _FILM_DOCS_SQL + (
+    "SELECT doc_id, title, year, rating, genres FROM film_docs WHERE year BETWEEN 2000 AND 2009")
+GENRE_STATISTICS_SQL = _FILM_DOCS_SQL + (
+    "SELECT genre, count(*) AS films FROM (SELECT unnest(genres) AS genre FROM film_docs) GROUP BY genre")
+FLAT_BY_YEAR_SQL = _FLAT_DOCS_SQL + f"SELECT doc_id, title, year, rating, gross FROM flat WHERE {_has('year')}"
+FLAT_BY_GENRE_SQL = _FLAT_DOCS_SQL + "SELECT unnest(genres) AS genre, doc_id, title, year, rating FROM flat"
+FLAT_BY_ACTOR_SQL = _FLAT_DOCS_SQL + """
+SELECT star_names[i] AS actor, doc_id, title, year, star_orders[i] AS credit_order, rating, gross
+FROM (SELECT *, unnest(range(1, len(star_names) + 1)) AS i FROM flat)
+"""
+FLAT_BY_DIRECTOR_SQL = _FLAT_DOCS_SQL + (
+    "SELECT unnest(directors) AS director, doc_id, title, year, rating, gross FROM flat")
+FLAT_BY_COMPANY_SQL = _FLAT_DOCS_SQL + "SELECT unnest(companies) AS company, doc_id, title, year, gross, budget FROM flat"
+FLAT_BY_COUNTRY_SQL = _FLAT_DOCS_SQL + "SELECT unnest(countries) AS country, doc_id, title, year, rating FROM flat"
+FLAT_BY_GROSS_SQL = _FLAT_DOCS_SQL + f"SELECT doc_id, title, year, gross, budget FROM flat WHERE {_has('gross')}"
+FLAT_BY_RATING_SQL = _FLAT_DOCS_SQL + f"SELECT doc_id, title, year, rating, votes FROM flat WHERE {_has('rating')}"
+GROSS_PER_YEAR_SQL = _FLAT_DOCS_SQL + (
+    f"SELECT year, sum(gross) AS total_gross FROM flat WHERE {_has('year')} AND {_has('gross')} GROUP BY year")
+FILMS_PER_GENRE_SQL = _FLAT_DOCS_SQL + (
+    "SELECT genre, count(*) AS films FROM (SELECT unnest(genres) AS genre FROM flat) GROUP BY genre")
+RATING_STATS_PER_YEAR_SQL = _FLAT_DOCS_SQL + f"""
+SELECT year, sum(rating) AS sum, count(*) AS count, min(rating) AS min, max(rating) AS max,
+  sum(rating * rating) AS sumsqr
+FROM flat WHERE {_has('year')} AND {_has('rating')} GROUP BY year
+"""
+WINS_PER_ACTOR_SQL = _FLAT_DOCS_SQL + f"""
+SELECT actor, sum(share) AS wins FROM (
+  SELECT unnest(star_names) AS actor, wins / len(star_names) AS share FROM flat
+  WHERE {_has('wins')} AND len(star_names) > 0)
+GROUP BY actor
+"""
+READ_DOCUMENTS_SQL = """
+WITH live AS (SELECT doc_id, rev, body FROM doc_store WHERE NOT deleted AND json_valid(body))
+SELECT doc_id, rev, json_extract_string(body, '$.titulo') AS name,
+  TRY_CAST(json_extract(body, '$.ano_lancamento') AS INTEGER) AS year
+FROM live WHERE json_extract_string(body, '$.type') = 'filme'
+"""
