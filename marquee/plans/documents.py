@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.text import slug
-from marquee.plans.catalog import FilmModel, model_of
+from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, _sql_trim, model_of
 from marquee.session import scratch_path
 from marquee.sources import documents as D
 
@@ -375,3 +375,73 @@ def run_backup_documents(spark, folder):
     backup = D.read_store(spark, f"{folder.rstrip('/')}/doc_backup.parquet")
     return backup_documents(store, backup, scratch_path(spark, "document-backup")).select(
         "doc_id", "rev", "body", "deleted", "copied")
+
+
+# ---- the document builders stated in plain SQL over the film model (DuckDB dialect) ----
+
+_DOC_KEYS_SQL = FILM_MODEL_SQL.rstrip().rstrip(")") + f"""),
+keys AS (
+  SELECT 'film' AS kind, film_id AS id,
+    'film:' || CASE WHEN regexp_matches(coalesce(link, ''), 'tt[0-9]+') THEN regexp_extract(link, 'tt[0-9]+', 0)
+                    ELSE CAST(film_id AS VARCHAR) END AS doc_id
+  FROM accepted
+  UNION ALL
+  SELECT 'person', member_id, 'person:' || regexp_replace(lower({_sql_trim('name')}), '[^a-z0-9_]', '_', 'g')
+  FROM members WHERE dimension = 'person'
+),
+doc_keys AS (SELECT *, count(*) OVER (PARTITION BY kind, doc_id) > 1 AS collides FROM keys),
+kept_films AS (
+  SELECT f.*, k.doc_id FROM accepted f JOIN doc_keys k ON k.kind = 'film' AND k.id = f.film_id
+  QUALIFY row_number() OVER (PARTITION BY k.doc_id ORDER BY f.film_id) = 1
+),
+named_links AS (
+  SELECT l.relation, l.film_id, l.position, m.member_id, m.name FROM links l
+  JOIN members m ON m.member_id = l.member_id
+   AND m.dimension = CASE WHEN l.relation IN ('cast', 'director', 'writer') THEN 'person' ELSE l.relation END
+),
+film_docs AS (
+  SELECT f.doc_id, f.film_id, f.title, f.year, f.gross,
+    coalesce((SELECT list(name ORDER BY name, member_id) FROM named_links n
+              WHERE n.relation = 'genre' AND n.film_id = f.film_id), []) AS genres,
+    coalesce((SELECT list(name ORDER BY name, member_id) FROM named_links n
+              WHERE n.relation = 'country' AND n.film_id = f.film_id), []) AS countries,
+    coalesce((SELECT list(name ORDER BY name, member_id) FROM named_links n
+              WHERE n.relation = 'company' AND n.film_id = f.film_id), []) AS companies,
+    coalesce((SELECT list(name ORDER BY name, member_id) FROM named_links n
+              WHERE n.relation = 'language' AND n.film_id = f.film_id), []) AS languages,
+    coalesce((SELECT list(name ORDER BY position, name, member_id) FROM named_links n
+              WHERE n.relation = 'cast' AND n.film_id = f.film_id), []) AS actor_names,
+    coalesce((SELECT list(name ORDER BY name, member_id) FROM named_links n
+              WHERE n.relation = 'director' AND n.film_id = f.film_id), []) AS director_names
+  FROM kept_films f
+)
+"""
+DOCUMENT_KEYS_SQL = _DOC_KEYS_SQL + "SELECT kind, id, doc_id, collides FROM doc_keys"
+FILM_DOCUMENTS_SQL = _DOC_KEYS_SQL + (
+    "SELECT doc_id, title, year, genres, countries, companies, languages, actor_names, director_names FROM film_docs")
+FLAT_FILM_DOCUMENTS_SQL = _DOC_KEYS_SQL + (
+    "SELECT doc_id, title, year, gross, actor_names AS star_names, director_names AS directors FROM film_docs")
+PERSON_DOCUMENTS_SQL = _DOC_KEYS_SQL + """
+, person_credits AS (
+  SELECT l.member_id AS person_id, l.relation, f.year FROM links l JOIN accepted f ON f.film_id = l.film_id
+  WHERE l.relation IN ('cast', 'director', 'writer')
+)
+SELECT k.doc_id, m.name,
+  count(*) FILTER (WHERE c.relation = 'director') AS directed,
+  count(*) FILTER (WHERE c.relation = 'cast') AS acted,
+  count(*) FILTER (WHERE c.relation = 'writer') AS wrote,
+  count(*) AS total_credits,
+  min(CASE WHEN c.year <> 0 THEN c.year END) AS first_year, max(CASE WHEN c.year <> 0 THEN c.year END) AS last_year
+FROM person_credits c
+JOIN members m ON m.dimension = 'person' AND m.member_id = c.person_id
+JOIN doc_keys k ON k.kind = 'person' AND k.id = c.person_id
+WHERE c.person_id = (SELECT min(id) FROM doc_keys k2 WHERE k2.kind = 'person' AND k2.doc_id = k.doc_id)
+GROUP BY k.doc_id, m.name
+"""
+AGGREGATE_DOCUMENTS_SQL = _DOC_KEYS_SQL + """
+SELECT 'genres' AS subtype, g.name, count(DISTINCT d.doc_id) AS films, list_sort(list(DISTINCT d.doc_id)) AS film_keys,
+  avg(CAST(f.rating AS DOUBLE)) AS mean_rating, CAST(sum(f.gross) AS DECIMAL(25,2)) AS total_gross,
+  CAST(sum(f.wins) AS BIGINT) AS total_wins
+FROM film_docs d JOIN kept_films f ON f.film_id = d.film_id, unnest(d.genres) AS g(name)
+GROUP BY g.name
+"""
