@@ -505,7 +505,7 @@ kept AS (
   WHERE {_sql_dec("year")} >= 2000 AND contains(lower(language), 'english')
 ),
 typed AS (
-  SELECT id AS source_id, title, link, {_sql_dec("year")} AS dec_year,
+  SELECT id AS source_id, title, link, duration, {_sql_dec("year")} AS dec_year,
     CASE WHEN coalesce(TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)h', 1), '') AS DECIMAL(38,0)), 0) * 60
               + coalesce(TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)m', 1), '') AS DECIMAL(38,0)), 0)
               BETWEEN 1 AND 2147483647
@@ -571,3 +571,47 @@ FILM_CAST_SQL = FILM_MODEL_SQL + (
     "SELECT film_id, member_id AS person_id, position AS credit_order FROM links WHERE relation = 'cast'"
 )
 FILM_LINKS_SQL = FILM_MODEL_SQL + "SELECT relation, film_id, member_id, position FROM links WHERE relation <> 'cast'"
+
+# Single load steps, stated over the same prefix.
+
+
+def _sql_split_all(c: str) -> str:
+    """List of struct(position, value) of every trimmed entry, blanks included."""
+    return f"list_transform(string_split({c}, ','), lambda e, i: {{'position': i, 'value': {_sql_trim('e')}}})"
+
+
+FILTER_CATALOG_SQL = FILM_MODEL_SQL + "SELECT id AS source_id, year, language FROM kept"
+PROFILE_CATALOG_SQL = FILM_MODEL_SQL + f"""
+SELECT DISTINCT language,
+  (SELECT CAST(trunc(min({_sql_dec("year")})) AS INTEGER) FROM kept) AS min_year,
+  (SELECT CAST(trunc(max({_sql_dec("year")})) AS INTEGER) FROM kept) AS max_year
+FROM kept WHERE language IS NOT NULL
+"""
+CLEAN_RUNTIMES_SQL = FILM_MODEL_SQL.replace("FROM kept\n),\nstaged AS", "FROM nulled\n),\nstaged AS") + (
+    "SELECT source_id, duration, minutes FROM typed")
+CLEAN_MEASURES_SQL = FILM_MODEL_SQL.replace("FROM kept\n),\nstaged AS", "FROM nulled\n),\nstaged AS") + (
+    f"SELECT source_id, {', '.join(NUMERIC_SOURCES)} FROM typed")
+EXPLODE_LIST_SQL = FILM_MODEL_SQL + """
+SELECT id AS source_id, e.position AS position, e.value AS value
+FROM (SELECT id, unnest(""" + _sql_split_all("star") + """) AS e FROM nulled) WHERE e.value <> ''
+"""
+_CREW_SQL = FILM_MODEL_SQL + " UNION ALL ".join(
+    f"SELECT id AS source_id, unnest({_sql_split_all(col)}).value AS name, '{role}' AS role FROM kept"
+    for role, col in (("director", "director"), ("writer", "writer"), ("actor", "star"))
+)
+FILM_CREW_SQL = _CREW_SQL
+ROLE_TABLES_SQL = f"SELECT DISTINCT role, source_id, name FROM ({_CREW_SQL})"
+FILM_LOCATIONS_SQL = FILM_MODEL_SQL.rstrip().rstrip(")") + f"""),
+location_entries AS (
+  SELECT film_id, e.position AS position, e.value AS name, {_sql_key('e.value')} AS key
+  FROM (SELECT film_id, unnest(locations) AS e FROM accepted)
+),
+locations AS (
+  SELECT key, arg_min(name, (film_id, position)) AS name,
+         row_number() OVER (ORDER BY min((film_id, position))) AS location_id
+  FROM location_entries GROUP BY key
+)
+SELECT e.film_id, l.location_id, l.name, CAST(min(e.position) AS INTEGER) AS position
+FROM location_entries e JOIN locations l USING (key)
+GROUP BY e.film_id, l.location_id, l.name
+"""

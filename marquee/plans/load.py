@@ -265,3 +265,61 @@ def run_role_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_film_crew(spark: SparkSession, folder: str) -> DataFrame:
     return film_crew(_raw(spark, folder))
+
+
+# ---- the load's counts, get-or-create and deletion stated in plain SQL (DuckDB dialect) ----
+
+_LOCATIONS_CTE = C.FILM_LOCATIONS_SQL[:C.FILM_LOCATIONS_SQL.rindex("SELECT e.film_id")].rstrip()
+_MODEL_TABLES_SQL = _LOCATIONS_CTE + """,
+film_location AS (
+  SELECT e.film_id, l.location_id, CAST(min(e.position) AS INTEGER) AS position
+  FROM location_entries e JOIN locations l USING (key) GROUP BY e.film_id, l.location_id
+),
+table_counts AS (
+  SELECT 'films' AS t, count(*) AS n FROM accepted
+  UNION ALL SELECT 'people', count(*) FROM members WHERE dimension = 'person'
+  UNION ALL SELECT 'genres', count(*) FROM members WHERE dimension = 'genre'
+  UNION ALL SELECT 'countries', count(*) FROM members WHERE dimension = 'country'
+  UNION ALL SELECT 'companies', count(*) FROM members WHERE dimension = 'company'
+  UNION ALL SELECT 'languages', count(*) FROM members WHERE dimension = 'language'
+  UNION ALL SELECT 'locations', count(*) FROM locations
+  UNION ALL SELECT 'film_cast', count(*) FROM links WHERE relation = 'cast'
+  UNION ALL SELECT 'film_director', count(*) FROM links WHERE relation = 'director'
+  UNION ALL SELECT 'film_writer', count(*) FROM links WHERE relation = 'writer'
+  UNION ALL SELECT 'film_genre', count(*) FROM links WHERE relation = 'genre'
+  UNION ALL SELECT 'film_country', count(*) FROM links WHERE relation = 'country'
+  UNION ALL SELECT 'film_company', count(*) FROM links WHERE relation = 'company'
+  UNION ALL SELECT 'film_language', count(*) FROM links WHERE relation = 'language'
+  UNION ALL SELECT 'film_location', count(*) FROM film_location
+)
+"""
+LOAD_SUMMARY_SQL = _MODEL_TABLES_SQL + """,
+heads AS (SELECT (SELECT count(*) FROM staged) AS rd, (SELECT count(*) FROM accepted) AS ld,
+                 (SELECT count(*) FROM rejects) AS fl)
+SELECT 'rows_read' AS measure, CAST(rd AS DOUBLE) AS value FROM heads
+UNION ALL SELECT 'rows_loaded', ld FROM heads
+UNION ALL SELECT 'rows_failed', fl FROM heads
+UNION ALL SELECT 'success_percent',
+  CASE WHEN rd > 0 THEN CAST((1000 * ld + rd // 2) // rd AS DOUBLE) / 10 END FROM heads
+UNION ALL SELECT 'rows_' || t, n FROM table_counts
+"""
+EXTEND_PEOPLE_SQL = C.FILM_MODEL_SQL.rstrip().rstrip(")") + f"""),
+existing AS (
+  SELECT person_id, name FROM loaded_people WHERE name IS NOT NULL AND {C._sql_trim('name')} <> ''
+),
+fresh AS (
+  SELECT member_id, name FROM members m WHERE dimension = 'person'
+  AND key NOT IN (SELECT {C._sql_key(C._sql_trim('name'))} FROM existing)
+)
+SELECT person_id, name, false AS is_new FROM existing
+UNION ALL
+SELECT (SELECT coalesce(max(person_id), 0) FROM existing) + row_number() OVER (ORDER BY member_id), name, true
+FROM fresh
+"""
+CASCADE_DELETE_SQL = _MODEL_TABLES_SQL + """
+SELECT relation, film_id, member_id FROM links
+WHERE film_id NOT IN (SELECT film_id FROM accepted WHERE year = 2001)
+UNION ALL
+SELECT 'location', film_id, location_id FROM film_location
+WHERE film_id NOT IN (SELECT film_id FROM accepted WHERE year = 2001)
+"""
