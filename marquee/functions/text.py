@@ -18,6 +18,16 @@ MISSING_TOKENS = (
 # (no-break space, the en/em spaces, ideographic space, line and paragraph separators).
 WHITESPACE_CLASS = r"[\s\x{0B}\x{85}\p{Z}]"
 
+# The Unicode White_Space characters, which the same class matches: tab to carriage
+# return, space, next line, no-break space, ogham space mark, the en quad to hair
+# space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Collation under which two names are the same member: case and accents ignored.
 NAME_COLLATION = "UNICODE_CI_AI"
 
@@ -33,8 +43,11 @@ def missing_to_null(c, tokens=MISSING_TOKENS) -> Column:
 
 
 def utrim(c) -> Column:
-    """Strip leading and trailing Unicode white space (Spark's trim only strips ASCII spaces)."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Strip leading and trailing Unicode white space (Spark's plain trim strips only spaces).
+
+    A character-set trim rather than a regular expression: no pattern is run per value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def sanitize_utf8(c) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +40,18 @@ def assign_ids(
     checkpoint_dir(spark)
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds are sampled by a job of their own; keeping the input persisted
+    # until the checkpoint is written stops that job from computing it twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     staged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+    )
+    df.unpersist()
+    staged = (
+        staged
         .withColumn("_part", F.shiftright("_mono", _SEQ_BITS))
         .withColumn("_seq", F.col("_mono").bitwiseAND(F.lit((1 << _SEQ_BITS) - 1)))
     )

@@ -29,6 +29,7 @@ from marquee.functions.numbers import (
 )
 from marquee.functions.text import name_key, utrim
 from marquee.operators.ids import assign_ids
+from marquee.session import checkpoint_dir
 from marquee.functions.text import MISSING_TOKENS
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
 
@@ -294,13 +295,17 @@ class FilmModel:
 
     @cached_property
     def links(self) -> DataFrame:
-        """All link rows: relation, film_id, member_id, position (first occurrence)."""
+        """All link rows: relation, film_id, member_id, position (first occurrence).
+
+        Checkpointed once: every bridge table and most reports read it.
+        """
         joined = self.entries.join(
             self.members.select("dimension", "key", "member_id"), ["dimension", "key"]
         )
+        checkpoint_dir(self.staged.sparkSession)
         return joined.groupBy("relation", "film_id", "member_id").agg(
             F.min("position").cast("int").alias("position")
-        )
+        ).checkpoint(eager=True)
 
     def dimension(self, dim: str, id_col: str | None = None) -> DataFrame:
         id_col = id_col or f"{dim}_id"
