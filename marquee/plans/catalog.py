@@ -631,3 +631,26 @@ SELECT e.film_id, l.location_id, l.name, CAST(min(e.position) AS INTEGER) AS pos
 FROM location_entries e JOIN locations l USING (key)
 GROUP BY e.film_id, l.location_id, l.name
 """
+
+_MODEL_CTES = ("nulled", "kept", "typed", "staged", "accepted", "rejects", "entries", "first_seen", "members", "links")
+
+
+def film_model_ctes(source: str, carry: tuple[str, ...] = (), suffix: str = "") -> str:
+    """The CTEs of FILM_MODEL_SQL (without the leading WITH) over another catalogue table.
+
+    ``carry`` names columns of ``source`` kept on every staged row and put first
+    in the numbering order (a delivery's chunk, say); ``suffix`` is appended to
+    every CTE name so that two models can share one statement.
+    """
+    import re
+
+    body = FILM_MODEL_SQL.strip()[len("WITH"):]
+    body = body.replace("FROM film_rows", f"FROM {source}")
+    if carry:
+        cols = ", ".join(carry)
+        body = body.replace("nulled AS (\n  SELECT ", f"nulled AS (\n  SELECT {cols}, ", 1)
+        body = body.replace("SELECT id AS source_id, ", f"SELECT {cols}, id AS source_id, ", 1)
+        body = body.replace("ORDER BY source_id NULLS FIRST", f"ORDER BY {cols}, source_id NULLS FIRST", 1)
+    if suffix:
+        body = re.sub(r"\b(" + "|".join(_MODEL_CTES) + r")\b", lambda m: m.group(1) + suffix, body)
+    return body

@@ -2,7 +2,9 @@
 
 The model folder holds one Parquet table per kind of row -- ``films``,
 ``members``, ``links``, ``rejects`` and ``doc_feed`` -- each partitioned by
-``batch_id``.  The initial model is written as batch -1.  Every micro-batch is
+``batch_id``, plus ``tops``: the largest film id and member id per dimension as
+of each batch, a handful of rows that spare every micro-batch a scan of the
+whole films and members tables.  The initial model is written as batch -1.  Every micro-batch is
 cleaned, filtered and rejected exactly as a full load; each accepted row appends
 one new film whose id continues after the largest earlier id, in order of
 (chunk, arrived_at, source_id); names not yet known get member ids after the
@@ -39,6 +41,12 @@ def _write(df: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def _tops(films: DataFrame, members: DataFrame) -> DataFrame:
+    """name ('film' or a dimension) and the largest id among the given rows."""
+    return films.agg(F.max("film_id").alias("top")).select(F.lit("film").alias("name"), "top").unionByName(
+        members.groupBy(F.col("dimension").alias("name")).agg(F.max("member_id").alias("top")))
+
+
 def _feed(films: DataFrame) -> DataFrame:
     tt = F.regexp_extract("link", "tt[0-9]+", 0)
     doc_id = F.concat(F.lit("film:"), F.when(tt != "", tt).otherwise(F.col("film_id").cast("string")))
@@ -64,6 +72,7 @@ def write_initial_model(model: C.FilmModel, loaded_people: DataFrame, target: st
     _write(members.select("*", base), f"{target}/members")
     _write(links.select("*", base), f"{target}/links")
     _write(model.rejects.withColumn("chunk", F.lit(None).cast("bigint")).select("*", base), f"{target}/rejects")
+    _write(_tops(films, members).select("*", base), f"{target}/tops")
     keys = document_keys(model).where(F.col("kind") == "film")
     first = keys.groupBy("doc_id").agg(F.min("id").alias("film_id"))
     _write(_feed(model.films.join(first.select("film_id"), "film_id", "left_semi")).select("*", base),
@@ -83,8 +92,11 @@ class UpdateBatchWriter:
         t = self.target
         earlier = lambda name: spark.read.parquet(f"{t}/{name}").where(F.col("batch_id") < batch_id)
         staged = C.stage(batch, self.min_year, self.language, carry=("chunk", "arrived_at"))
-        numbered = assign_ids(staged, [F.col("reason").isNotNull(), "chunk", "arrived_at", "source_id"], "batch_seq")
-        top_film = earlier("films").agg(F.coalesce(F.max("film_id"), F.lit(0)).alias("_top"))
+        numbered = assign_ids(staged, [F.col("reason").isNotNull(), "chunk", "arrived_at", *C.NUMBERING_ORDER],
+                              "batch_seq")
+        tops = earlier("tops").groupBy("name").agg(F.max("top").alias("_top"))
+        top_film = tops.where(F.col("name") == "film").select("_top").unionByName(
+            spark.range(1).select(F.lit(0).cast("bigint").alias("_top"))).agg(F.max("_top").alias("_top"))
         accepted = (numbered.where(F.col("reason").isNull()).crossJoin(F.broadcast(top_film))
                     .withColumn("film_id", F.col("_top") + F.col("batch_seq")).drop("_top", "batch_seq", "reason"))
         model = C.FilmModel(staged)
@@ -97,8 +109,8 @@ class UpdateBatchWriter:
                  .agg(F.min(F.struct("film_id", "role_rank", "position", "name")).alias("first"))
                  .join(old_keys, ["dimension", "key"], "left_anti").select("dimension", "key", "first.*"))
         fresh = assign_ids(fresh, ["film_id", "role_rank", "position"], id_col="_rank", groups=["dimension"])
-        tops = old_members.groupBy("dimension").agg(F.max("member_id").alias("_top"))
-        new_members = fresh.join(F.broadcast(tops), "dimension", "left").select(
+        member_tops = tops.select(F.col("name").alias("dimension"), "_top")
+        new_members = fresh.join(F.broadcast(member_tops), "dimension", "left").select(
             "dimension", (F.coalesce("_top", F.lit(0)) + F.col("_rank")).alias("member_id"),
             F.col("name").cast("string").alias("name"), "key")
         ids = old_keys.unionByName(new_members.select("dimension", "key", "member_id"))
@@ -112,6 +124,8 @@ class UpdateBatchWriter:
         _write(numbered.where(F.col("reason").isNotNull()).select("source_id", "title", "reason", "chunk", b),
                f"{t}/rejects")
         _write(_feed(films).select("*", b), f"{t}/doc_feed")
+        _write(_tops(films, new_members).unionByName(tops.select("name", F.col("_top").alias("top")))
+               .groupBy("name").agg(F.max("top").alias("top")).select("*", b), f"{t}/tops")
 
 
 def stream_path(path: str) -> str:
@@ -162,3 +176,13 @@ def stream_catalog_updates(spark: SparkSession, folder: str, target: str | None
 
 def run_stream_catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
     return stream_catalog_updates(spark, folder)
+
+
+# The appended films stated in plain SQL (DuckDB dialect): the base model over
+# film_rows, the deliveries staged and numbered by chunk, arrival and source id,
+# and their ids continuing after the base's largest.
+_DELIVERIES_CTES = C.film_model_ctes("film_updates", ("chunk", "arrived_at"), "_u")
+STREAM_CATALOG_UPDATES_SQL = C.FILM_MODEL_SQL.rstrip().rstrip(")") + "),\n" + _DELIVERIES_CTES + """
+SELECT (SELECT coalesce(max(film_id), 0) FROM accepted) + film_id AS film_id, chunk, source_id, title, year, rating, gross
+FROM accepted_u
+"""

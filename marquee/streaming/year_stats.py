@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.plans import catalog as C
+from marquee.plans import documents as D
 from marquee.session import scratch_path
 from marquee.streaming.catalog_updates import stream_catalog_updates
 
@@ -54,9 +56,17 @@ def finish(state: DataFrame) -> DataFrame:
     )
 
 
-def refresh_year_stats(spark: SparkSession, feed: str, target: str, checkpoint: str) -> DataFrame:
-    """Stream the document feed at ``feed`` into per-year statistics at ``target``; returns them."""
-    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+def refresh_year_stats(spark: SparkSession, feed: str, target: str, checkpoint: str,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the document feed at ``feed`` into per-year statistics at ``target``; returns them.
+
+    Each trigger takes every file that has arrived unless ``files_per_trigger``
+    bounds it; the state is one row per year either way.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(feed)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
@@ -73,3 +83,19 @@ def run_refresh_year_stats(spark: SparkSession, folder: str) -> DataFrame:
     stream_catalog_updates(spark, folder, model_dir)
     return refresh_year_stats(spark, f"{model_dir}/doc_feed", scratch_path(spark, "year-stats"),
                               scratch_path(spark, "year-stats-checkpoint"))
+
+
+# The statistics stated in plain SQL (DuckDB dialect): one document per film key
+# of the base model plus every appended film, reduced per year.
+REFRESH_YEAR_STATS_SQL = D._DOC_KEYS_SQL.rstrip() + ",\n" + C.film_model_ctes(
+    "film_updates", ("chunk", "arrived_at"), "_u") + """,
+docs AS (
+  SELECT year, rating, minutes, gross, budget, wins FROM kept_films
+  UNION ALL SELECT year, rating, minutes, gross, budget, wins FROM accepted_u
+)
+SELECT year, count(*) AS films, avg(CAST(coalesce(rating, 0) AS DOUBLE)) AS mean_rating,
+  avg(CAST(coalesce(minutes, 0) AS DOUBLE)) AS mean_minutes,
+  CAST(sum(coalesce(gross, 0)) AS DECIMAL(25,2)) AS total_gross,
+  CAST(sum(coalesce(budget, 0)) AS DECIMAL(25,2)) AS total_budget, CAST(sum(coalesce(wins, 0)) AS BIGINT) AS total_wins
+FROM docs WHERE year IS NOT NULL AND year <> 0 GROUP BY year
+"""
