@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.text import slug
 from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, _sql_trim, model_of
-from marquee.session import scratch_path
+from marquee.session import checkpoint_dir, scratch_path
 from marquee.sources import documents as D
 
 FILM_PREFIX = "film:"
@@ -295,10 +295,12 @@ def insert_documents(existing: DataFrame | None, bodies: DataFrame, target: str)
     doc_id and kind of what was written.
     """
     new = bodies if existing is None else bodies.join(existing.select("doc_id"), "doc_id", "left_anti")
-    new = new.cache()
+    checkpoint_dir(new.sparkSession)
+    # Built once and kept on reliable storage: the write and the returned listing
+    # read the same rows, and neither depends on the store after it has grown.
+    new = new.checkpoint(eager=True)
     _store_rows(new).write.mode("append").parquet(target)
-    out = new.select("doc_id", "kind")
-    return out
+    return new.select("doc_id", "kind")
 
 
 def migrate_to_documents(spark: SparkSession, folder: str, target: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -315,9 +317,10 @@ def migrate_to_documents(spark: SparkSession, folder: str, target: str, as_of: s
         existing = None
     bodies = films.unionByName(people)
     new = bodies if existing is None else bodies.join(existing, "doc_id", "left_anti")
+    checkpoint_dir(spark)
+    new = new.checkpoint(eager=True)
     _store_rows(new).write.mode("append").parquet(target)
-    saved = spark.read.parquet(target).join(new.select("doc_id", "kind"), "doc_id").groupBy("kind").agg(
-        F.count("*").alias("saved"))
+    saved = new.groupBy("kind").agg(F.count("*").alias("saved"))
     keys = document_keys(model)
     collisions = keys.groupBy("kind").agg(
         (F.count("*") - F.countDistinct("doc_id")).alias("collisions"))
@@ -445,3 +448,34 @@ SELECT 'genres' AS subtype, g.name, count(DISTINCT d.doc_id) AS films, list_sort
 FROM film_docs d JOIN kept_films f ON f.film_id = d.film_id, unnest(d.genres) AS g(name)
 GROUP BY g.name
 """
+
+_LIVE_SQL = """
+WITH live AS (SELECT doc_id, rev, body FROM doc_store WHERE NOT deleted AND json_valid(body))
+"""
+GET_FILM_SQL = _LIVE_SQL + """
+SELECT doc_id, body FROM live WHERE json_extract_string(body, '$.type') = 'filme'
+ORDER BY doc_id LIMIT 1
+"""
+GET_PERSON_SQL = GET_FILM_SQL.replace("'filme'", "'pessoa'")
+WRITE_DOCUMENTS_SQL = _DOC_KEYS_SQL + """
+SELECT doc_id, 'film' AS kind FROM film_docs WHERE doc_id NOT IN (SELECT doc_id FROM doc_store)
+"""
+MIGRATE_TO_DOCUMENTS_SQL = _DOC_KEYS_SQL + """,
+person_docs AS (
+  SELECT DISTINCT k.doc_id FROM doc_keys k
+  WHERE k.kind = 'person' AND k.id IN (SELECT member_id FROM links WHERE relation IN ('cast', 'director', 'writer'))
+    AND k.id = (SELECT min(id) FROM doc_keys k2 WHERE k2.kind = 'person' AND k2.doc_id = k.doc_id)
+)
+SELECT kind, CASE WHEN kind = 'film' THEN (SELECT count(*) FROM film_docs) ELSE (SELECT count(*) FROM person_docs) END
+         AS saved,
+       count(*) - count(DISTINCT doc_id) AS collisions
+FROM doc_keys GROUP BY kind
+"""
+BACKUP_DOCUMENTS_SQL = """
+SELECT coalesce(s.doc_id, b.doc_id) AS doc_id,
+  CASE WHEN s.rev IS NOT NULL AND (b.rev IS NULL OR s.rev <> b.rev) THEN s.rev ELSE b.rev END AS rev,
+  CASE WHEN s.rev IS NOT NULL AND (b.rev IS NULL OR s.rev <> b.rev) THEN s.body ELSE b.body END AS body,
+  CASE WHEN s.rev IS NOT NULL AND (b.rev IS NULL OR s.rev <> b.rev) THEN s.deleted ELSE b.deleted END AS deleted,
+  s.rev IS NOT NULL AND (b.rev IS NULL OR s.rev <> b.rev) AS copied
+FROM doc_store s FULL OUTER JOIN doc_backup b ON s.doc_id = b.doc_id
+"""

@@ -323,3 +323,51 @@ UNION ALL
 SELECT 'location', film_id, location_id FROM film_location
 WHERE film_id NOT IN (SELECT film_id FROM accepted WHERE year = 2001)
 """
+
+SANITIZE_TEXT_SQL = "SELECT id, title, director, star FROM film_rows"
+
+_DIMENSION_SQL = {
+    "people": "SELECT member_id AS id, name FROM members WHERE dimension = 'person'",
+    "genres": "SELECT member_id AS id, name FROM members WHERE dimension = 'genre'",
+    "countries": "SELECT member_id AS id, name FROM members WHERE dimension = 'country'",
+    "companies": "SELECT member_id AS id, name FROM members WHERE dimension = 'company'",
+    "languages": "SELECT member_id AS id, name FROM members WHERE dimension = 'language'",
+    "locations": "SELECT location_id AS id, name FROM locations",
+}
+_BRIDGE_SQL = {
+    "film_cast": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'cast'", "people"),
+    "film_director": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'director'", "people"),
+    "film_writer": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'writer'", "people"),
+    "film_genre": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'genre'", "genres"),
+    "film_country": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'country'", "countries"),
+    "film_company": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'company'", "companies"),
+    "film_language": ("SELECT film_id, member_id AS id FROM links WHERE relation = 'language'", "languages"),
+    "film_location": ("SELECT film_id, location_id AS id FROM film_location", "locations"),
+}
+
+
+def _dup_rows(source: str, keys: str) -> str:
+    return f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM ({source}) GROUP BY {keys} HAVING count(*) > 1))"
+
+
+_CHECKS = [
+    ("films", "primary_key", _dup_rows("SELECT film_id FROM accepted", "film_id")),
+    ("films", "required", "(SELECT count(*) FROM accepted WHERE title IS NULL)"),
+]
+for _t, _q in _DIMENSION_SQL.items():
+    _CHECKS += [
+        (_t, "primary_key", _dup_rows(_q, "id")),
+        (_t, "required", f"(SELECT count(*) FROM ({_q}) WHERE name IS NULL)"),
+        (_t, "unique_name", _dup_rows(f"SELECT {C._sql_key('name')} AS k FROM ({_q}) WHERE name IS NOT NULL", "k")),
+    ]
+for _t, (_q, _parent) in _BRIDGE_SQL.items():
+    _CHECKS += [
+        (_t, "primary_key", _dup_rows(_q, "film_id, id")),
+        (_t, "foreign_key", f"((SELECT count(*) FROM ({_q}) WHERE film_id NOT IN (SELECT film_id FROM accepted)) + "
+                            f"(SELECT count(*) FROM ({_q}) WHERE id NOT IN (SELECT id FROM ({_DIMENSION_SQL[_parent]}))))"),
+    ]
+_CHECKS.append(("film_crew", "role", "(SELECT count(*) FROM crew WHERE role IS NULL OR role NOT IN "
+                                     "('actor', 'director', 'writer'))"))
+CHECK_INTEGRITY_SQL = _MODEL_TABLES_SQL + ",\ncrew AS (" + C.FILM_CREW_SQL[len(C.FILM_MODEL_SQL):] + ")\n" + (
+    " UNION ALL ".join(f"SELECT '{t}' AS \"table\", '{r}' AS rule, CAST({q} AS BIGINT) AS violations"
+                       for t, r, q in _CHECKS))

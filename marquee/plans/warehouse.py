@@ -419,3 +419,21 @@ chosen AS (SELECT member FROM country_facts GROUP BY member ORDER BY sum(nominat
 SELECT year, member AS country, CAST(sum(nominations) AS BIGINT) AS nominations, count(DISTINCT film_sk) AS films
 FROM country_facts WHERE member IN (SELECT member FROM chosen) AND year IS NOT NULL GROUP BY year, member
 """
+
+HIERARCHY_ROLLUP_SQL = _STAR_SQL + """
+SELECT CAST(GROUPING(year) + GROUPING(quarter) + GROUPING(month) + GROUPING(month_name) + GROUPING(date) AS INTEGER)
+         * -1 + 5 AS level,
+  CASE 5 - (GROUPING(year) + GROUPING(quarter) + GROUPING(month) + GROUPING(month_name) + GROUPING(date))
+    WHEN 1 THEN year WHEN 2 THEN quarter WHEN 3 THEN month WHEN 4 THEN month_name WHEN 5 THEN date END AS member,
+  CAST(sum(gross) AS DECIMAL(25,2)) AS gross, CAST(sum(rating) AS DECIMAL(20,1)) AS rating,
+  CAST(sum(oscars) AS BIGINT) AS oscars, count(rating) AS rated_films
+FROM (
+  SELECT CAST(t.year AS VARCHAR) AS year, CAST(t.quarter AS VARCHAR) AS quarter, CAST(t.month AS VARCHAR) AS month,
+    t.month_name, CAST(t.date AS VARCHAR) AS date, f.gross, f.rating, f.oscars
+  FROM fact f LEFT JOIN (
+    SELECT DISTINCT CAST(year AS BIGINT) * 10000 + 101 AS time_sk, year, 1 AS quarter, 1 AS month,
+      'January' AS month_name, make_date(year, 1, 1) AS date FROM accepted WHERE year IS NOT NULL
+  ) t ON t.time_sk = f.time_sk
+)
+GROUP BY ROLLUP (year, quarter, month, month_name, date)
+"""
