@@ -434,6 +434,11 @@ def run_flat_lookups(spark, folder, year: int = 2020, actor: str = "Lena R. Urqu
     return flat_lookups(_flat(spark, folder), year, actor, genre)
 
 
+def run_invalid_documents(spark, folder):
+    """Live store documents whose body is not valid JSON, set aside for repair."""
+    return D.invalid_bodies(_store(spark, folder))
+
+
 def run_read_documents(spark, folder, kind: str = "filme"):
     return D.read_documents(_store(spark, folder), kind)
 
@@ -624,3 +629,5 @@ SELECT doc_id, rev, json_extract_string(body, '$.titulo') AS name,
   TRY_CAST(json_extract(body, '$.ano_lancamento') AS INTEGER) AS year
 FROM live WHERE json_extract_string(body, '$.type') = 'filme'
 """
+INVALID_DOCUMENTS_SQL = (
+    "SELECT doc_id, rev, body, updated_at FROM doc_store WHERE NOT deleted AND NOT json_valid(body)")
