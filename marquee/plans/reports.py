@@ -247,6 +247,16 @@ def run_runtime_bands(spark: SparkSession, folder: str) -> DataFrame:
     return runtime_bands(model_of(spark, folder))
 
 
+def _exact_mean_sql(col: str, scale: int, digits: int) -> str:
+    """Mean of a decimal column with ``scale`` places, rounded half up to ``digits`` places, in integers."""
+    k = digits - scale
+    up, down = 10 ** max(k, 0), 10 ** max(-k, 0)
+    total = f"CAST(sum({col} * {10 ** scale}) AS HUGEINT)"
+    n = f"count({col})"
+    return (f"(CASE WHEN {n} > 0 THEN CAST(sign({total}) * ((2 * abs({total}) * {up} + {n} * {down}) "
+            f"// (2 * {n} * {down})) AS DOUBLE) / {10 ** digits} END)")
+
+
 def _exact_shares_sql(name: str, source: str, keys: str, den: str, values: tuple[str, ...]) -> str:
     """CTEs ending in ``name``: per ``keys``, each value's sum of value / den rounded half up to cents,
     computed with integers over the least common multiple of the group's denominators."""
@@ -276,14 +286,14 @@ people AS (SELECT member_id AS person_id, name FROM members WHERE dimension = 'p
 """ + _exact_shares_sql("actor_awards", "actor_films", "person_id", "cast_size", ("wins", "nominations", "oscars")) + """,
 metrics_base AS (
   SELECT a.person_id, p.name, count(*) AS films,
-    round(sum(credit_order) / count(credit_order), 2) AS mean_credit,
-    round(sum(gross) / count(gross), 2) AS mean_gross,
+    """ + _exact_mean_sql("credit_order", 0, 2) + """ AS mean_credit,
+    """ + _exact_mean_sql("gross", 2, 2) + """ AS mean_gross,
     CAST(sum(gross) AS DECIMAL(25,2)) AS total_gross,
     round(sum(CASE WHEN budget > 0 AND gross IS NOT NULL THEN (gross - budget) / budget * 100 END)
           / count(CASE WHEN budget > 0 AND gross IS NOT NULL THEN 1 END), 2) AS roi_percent,
-    round(sum(rating) / count(rating), 2) AS mean_rating,
+    """ + _exact_mean_sql("rating", 1, 2) + """ AS mean_rating,
     round(stddev_pop(CAST(rating AS DOUBLE)), 2) AS rating_stddev,
-    round(sum(votes) / count(votes), 0) AS mean_votes,
+    """ + _exact_mean_sql("votes", 0, 0) + """ AS mean_votes,
     min(year) AS first_year, max(year) AS last_year, max(year) - min(year) AS span
   FROM actor_films a JOIN people p ON p.person_id = a.person_id
   GROUP BY a.person_id, p.name
