@@ -29,6 +29,7 @@ from marquee.functions.numbers import (
 )
 from marquee.functions.text import name_key, utrim
 from marquee.operators.ids import assign_ids
+from marquee.operators.layout import spread
 from marquee.session import checkpoint_dir
 from marquee.functions.text import MISSING_TOKENS
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
@@ -65,17 +66,6 @@ FILM_COLUMNS = (
 )
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """The raw rows over at least as many partitions as the cluster has cores.
-
-    Parsing is CPU-bound; a scan of a few large row groups yields fewer tasks than
-    cores, so such input is dealt out round-robin first.  A scan that already has
-    enough partitions (any large catalogue) is left as it is, with no shuffle.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
-
-
 def filter_rows(raw: DataFrame, min_year: int = 2000, language: str = "English") -> DataFrame:
     """Rows (missing tokens nulled) whose year is a number >= min_year and whose language mentions the term."""
     rows = null_missing(raw)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.layout import spread
+
 PERSON_REF = "array<struct<nome:string,id_pessoa:string>>"
 ACTOR_REF = "array<struct<nome:string,id_pessoa:string,ordem_credito:int>>"
 STAR_REF = "array<struct<nome:string,ordem_credito:int>>"
@@ -30,7 +32,7 @@ def _get(v: Column, path: str, typ: str) -> Column:
 
 def parsed(store: DataFrame) -> DataFrame:
     """Live (not deleted) documents with their parsed body ``v``; null ``v`` marks invalid JSON."""
-    return store.where(~F.col("deleted")).withColumn("v", F.try_parse_json("body"))
+    return spread(store.where(~F.col("deleted"))).withColumn("v", F.try_parse_json("body"))
 
 
 def invalid_bodies(store: DataFrame) -> DataFrame:
