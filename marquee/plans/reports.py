@@ -16,6 +16,8 @@ from marquee.functions.text import name_key
 from marquee.operators.shares import share_sums
 from marquee.operators.topk import ranked_text, sorted_names, top_k
 from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, model_of
+from marquee.session import checkpoint_dir, scratch_path
+from marquee.sources.catalog import write_csv
 
 SHARE = "decimal(38,18)"  # exact enough for per-film shares summed over any number of films
 
@@ -214,9 +216,22 @@ def runtime_bands(model: FilmModel) -> DataFrame:
     )
 
 
+def export_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as CSV with a header to ``path``; returns the report, computed once.
+
+    The report is checkpointed first, so the export and the returned rows are the
+    same rows and the aggregation behind them runs once.
+    """
+    checkpoint_dir(report.sparkSession)
+    done = report.checkpoint(eager=True)
+    write_csv(done, path)
+    return done
+
+
 def run_awards_by_company_country(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """The report as scheduled: films from 2000 up to the current year."""
-    return awards_by_company_country(model_of(spark, folder), 2000, _dt.date.today().year, n=n)
+    """The report as scheduled: films from 2000 up to the current year, exported as CSV."""
+    report = awards_by_company_country(model_of(spark, folder), 2000, _dt.date.today().year, n=n)
+    return export_report(report, scratch_path(spark, "awards-by-company-country"))
 
 
 def run_actor_metrics(spark: SparkSession, folder: str) -> DataFrame:

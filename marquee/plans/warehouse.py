@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.topk import top_k
 from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, model_of
+from marquee.session import scratch_path
 
 MEASURES = ("gross", "gross_domestic", "gross_opening", "budget", "rating", "votes", "wins", "nominations", "oscars")
 BRIDGED = {"genre": "genre", "company": "company", "country": "country", "star": "cast", "writer": "writer"}
@@ -298,7 +299,11 @@ def _star(spark, folder) -> Star:
     return build_star(model_of(spark, folder))
 
 
-def run_build_star(spark, folder): return _star(spark, folder).fact
+def run_build_star(spark, folder):
+    """Builds and writes the star schema (fact, nine dimensions, five bridges); returns the written fact."""
+    target = scratch_path(spark, "star")
+    write_star(_star(spark, folder), target)
+    return spark.read.parquet(f"{target}/fact_film")
 def run_time_dimension(spark, folder): return time_dimension(model_of(spark, folder).films)
 def run_dimension_members(spark, folder, dim: str = "genre"): return dimension_members(_star(spark, folder), dim)
 def run_directors_by_genre(spark, folder, genre=None, k: int = 3): return directors_by_genre(_star(spark, folder), genre, k)

@@ -85,3 +85,19 @@ def test_lookups_order_and_limits(spark):
     assert [r.film_id for r in L.films_of_genre(m, "DRAMA").collect()] == [1, 2]
     assert sorted(r.film_id for r in L.films_of_actor(m, "ZOE").collect()) == [1, 2]
     assert [(r.genre, r.films) for r in L.genre_film_counts(m).collect()] == [("Drama", 2), ("Comedy", 1)]
+
+
+def test_export_report_writes_csv_with_header_and_returns_the_same_rows(spark, scratch):
+    from decimal import Decimal
+
+    from marquee.plans.reports import export_report
+
+    report = spark.createDataFrame(
+        [("Studio A", "Brazil", 2, Decimal("1.50")), ("Studio, B", None, 1, Decimal("0.33"))],
+        "company string, country string, films bigint, wins decimal(20,2)",
+    )
+    out = export_report(report, f"{scratch}/report")
+    back = spark.read.option("header", True).option("escape", '"').csv(f"{scratch}/report")
+    assert back.columns == ["company", "country", "films", "wins"]
+    assert sorted(tuple(r) for r in back.collect()) == [("Studio A", "Brazil", "2", "1.50"), ("Studio, B", None, "1", "0.33")]
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in report.collect())
