@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_dir
@@ -32,7 +32,8 @@ def assign_ids(
     """Add ``id_col`` numbering rows start, start+1, ... by ``order``, restarting per ``groups``.
 
     ``groups`` must have few distinct values (a handful of dimensions, say): the
-    offset table holds one row per partition and group and is broadcast.
+    offset table holds one row per partition and group; it is gathered to the
+    driver (like ``zipWithIndex`` gathers partition sizes) and broadcast.
     Ties in ``order`` are broken by the range layout; make ``order`` unique for
     fully repeatable ids.
     """
@@ -56,14 +57,23 @@ def assign_ids(
         .withColumn("_seq", F.col("_mono").bitwiseAND(F.lit((1 << _SEQ_BITS) - 1)))
     )
     group_cols = list(groups)
+    # One row per partition (and group): its row count and first sequence number.
+    # The table is as small as the partition count, so it is gathered once and the
+    # running offsets go back out as a broadcast; later uses of the ids rescan nothing.
     counts = staged.groupBy("_part", *group_cols).agg(
         F.count("*").alias("_n"), F.min("_seq").alias("_first")
+    ).collect()
+    running: dict = {}
+    rows = []
+    for r in sorted(counts, key=lambda r: (tuple((v is None, v) for v in (r[g] for g in group_cols)), r["_part"])):
+        g = tuple(r[c] for c in group_cols)
+        rows.append((r["_part"], *g, r["_first"], running.get(g, 0)))
+        running[g] = running.get(g, 0) + r["_n"]
+    key_fields = [f"`{c}` {staged.schema[c].dataType.simpleString()}" for c in group_cols]
+    schema = ", ".join(["_part long", *key_fields, "_first long", "_offset long"])
+    offsets = spark.createDataFrame(rows, schema)
+    join_on = [staged["_part"] == offsets["_part"]] + [staged[c].eqNullSafe(offsets[c]) for c in group_cols]
+    out = staged.join(F.broadcast(offsets), join_on).select(
+        staged["*"], (offsets["_offset"] + staged["_seq"] - offsets["_first"] + F.lit(start)).cast("long").alias(id_col)
     )
-    w = Window.partitionBy(*group_cols).orderBy("_part") if group_cols else Window.orderBy("_part")
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_n")
-    out = staged.join(F.broadcast(offsets), ["_part", *group_cols]).withColumn(
-        id_col, (F.col("_offset") + F.col("_seq") - F.col("_first") + F.lit(start)).cast("long")
-    )
-    return out.drop("_mono", "_part", "_seq", "_first", "_offset")
+    return out.drop("_mono", "_part", "_seq")

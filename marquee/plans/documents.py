@@ -27,7 +27,13 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 
 def document_keys(model: FilmModel) -> DataFrame:
-    """kind, id, doc_id and whether another row of the same kind has the same doc_id."""
+    """kind, id, doc_id and whether another row of the same kind has the same doc_id.
+
+    Built once per model and checkpointed: every document builder joins it.
+    """
+    cached = model._cache.get("document_keys")
+    if cached is not None:
+        return cached
     tt = F.regexp_extract("link", "tt[0-9]+", 0)
     films = model.films.select(
         F.lit("film").alias("kind"), F.col("film_id").alias("id"),
@@ -39,9 +45,12 @@ def document_keys(model: FilmModel) -> DataFrame:
     )
     keys = films.unionByName(people)
     counts = keys.groupBy("kind", "doc_id").agg(F.count("*").alias("_n"))
-    return keys.join(counts, ["kind", "doc_id"]).select(
+    out = keys.join(counts, ["kind", "doc_id"]).select(
         "kind", "id", "doc_id", (F.col("_n") > 1).alias("collides")
     )
+    checkpoint_dir(model.films.sparkSession)
+    model._cache["document_keys"] = out.checkpoint(eager=True)
+    return model._cache["document_keys"]
 
 
 def _keys(model: FilmModel, kind: str, id_col: str) -> DataFrame:
