@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "overwrite") -> None:
+def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "overwrite", parallel: int = 4) -> None:
     """Write each table to ``target``/<name>; "overwrite" is a full refresh, "append" adds rows.
 
     Parents are written before link tables, so a reader never finds links whose
-    films or members are not yet there.
+    films or members are not yet there.  Within each wave up to ``parallel``
+    tables are written at once as concurrent Spark jobs, so a small table's
+    write does not leave the cluster idle.
     """
-    order = sorted(tables, key=lambda name: (name.startswith("film_"), name))
-    for name in order:
+    parents = sorted(n for n in tables if not n.startswith("film_"))
+    links = sorted(n for n in tables if n.startswith("film_"))
+
+    def write(name: str) -> None:
         tables[name].write.mode(mode).parquet(f"{target.rstrip('/')}/{name}")
 
+    for wave in (parents, links):
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(write, wave))
+
 
 def read_tables(spark: SparkSession, source: str, names, schemas: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Read the named tables; a missing table reads as empty when its schema is given."""
