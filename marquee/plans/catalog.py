@@ -86,11 +86,10 @@ def profile_catalog(raw: DataFrame, min_year: int = 2000, language: str = "Engli
     kept = filter_rows(raw, min_year, language).select(
         "language", parse_decimal("year").alias("y")
     )
-    bounds = kept.agg(
-        F.min("y").cast("int").alias("min_year"), F.max("y").cast("int").alias("max_year")
-    )
+    first = kept.agg(F.min("y").cast("int")).scalar()
+    last = kept.agg(F.max("y").cast("int")).scalar()
     langs = kept.where(F.col("language").isNotNull()).select("language").distinct()
-    return langs.crossJoin(F.broadcast(bounds))
+    return langs.select("language", first.alias("min_year"), last.alias("max_year"))
 
 
 NUMERIC_SOURCES = {

@@ -43,24 +43,17 @@ def _measure(name: str, value):
 
 def load_summary(model: C.FilmModel) -> DataFrame:
     """One row per measure: rows read, loaded and failed, success percent, then rows per table."""
-    read = model.staged.agg(F.count("*").alias("n"))
-    loaded = model.films.agg(F.count("*").alias("n"))
-    failed = model.rejects.agg(F.count("*").alias("n"))
-    head = (
-        read.select(F.col("n").alias("read"))
-        .crossJoin(loaded.select(F.col("n").alias("loaded")))
-        .crossJoin(failed.select(F.col("n").alias("failed")))
-        .select(
-            F.inline(F.array(
-                _measure("rows_read", F.col("read")),
-                _measure("rows_loaded", F.col("loaded")),
-                _measure("rows_failed", F.col("failed")),
-                _measure(
-                    "success_percent",
-                    F.round(F.try_divide(F.col("loaded").cast("decimal(30,10)") * 100, F.col("read")), 1),
-                ),
-            ))
-        )
+    read = model.numbered.agg(F.count("*")).scalar()
+    loaded = model.films.agg(F.count("*")).scalar()
+    failed = model.rejects.agg(F.count("*")).scalar()
+    head = model.films.sparkSession.range(1).select(
+        F.inline(F.array(
+            _measure("rows_read", read),
+            _measure("rows_loaded", loaded),
+            _measure("rows_failed", failed),
+            _measure("success_percent",
+                     F.round(F.try_divide(loaded.cast("decimal(30,10)") * 100, read), 1)),
+        ))
     )
     per_table = [
         df.agg(F.count("*").cast("double").alias("value")).select(F.lit(f"rows_{name}").alias("measure"), "value")
@@ -128,9 +121,9 @@ def extend_people(existing: DataFrame, model: C.FilmModel) -> DataFrame:
     known_keys = known.select(name_key("name").alias("key")).distinct()
     fresh = model.people.withColumn("key", name_key("name")).join(known_keys, "key", "left_anti")
     numbered = assign_ids(fresh.select(F.col("person_id").alias("_order"), "name"), ["_order"], id_col="_rank")
-    top = known.agg(F.coalesce(F.max("person_id"), F.lit(0)).alias("_max"))
-    new_rows = numbered.crossJoin(F.broadcast(top)).select(
-        (F.col("_max") + F.col("_rank")).alias("person_id"), F.col("name").cast("string").alias("name"),
+    top = known.agg(F.coalesce(F.max("person_id"), F.lit(0))).scalar()
+    new_rows = numbered.select(
+        (top + F.col("_rank")).alias("person_id"), F.col("name").cast("string").alias("name"),
         F.lit(True).alias("is_new"),
     )
     return known.select("person_id", "name", F.lit(False).alias("is_new")).unionByName(new_rows)

@@ -168,19 +168,18 @@ def top_stars(star: Star, n: int = 20) -> DataFrame:
 
 def impute_median(df: DataFrame, column: str, out: str, fallback: float = 0.1) -> DataFrame:
     """Fill nulls of ``column`` with the exact median of the rows given (``fallback`` if all are null)."""
-    med = df.agg(F.median(column).alias("_median"))
-    return df.crossJoin(F.broadcast(med)).withColumn(
-        out, F.coalesce(F.col(column), F.col("_median"), F.lit(fallback))
-    ).drop("_median")
+    med = df.agg(F.median(column)).scalar()
+    return df.withColumn(out, F.coalesce(F.col(column), med, F.lit(fallback)))
 
 
 def min_max_scale(df: DataFrame, column: str, out: str, low: float = 5, high: float = 40,
                   constant: float = 12) -> DataFrame:
     """Linear rescale of ``column`` onto [low, high]; ``constant`` when every value is equal."""
-    bounds = df.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-    scaled = F.when(F.col("_hi") == F.col("_lo"), F.lit(float(constant))).otherwise(
-        F.lit(float(low)) + F.lit(float(high - low)) * (F.col(column) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
-    return df.crossJoin(F.broadcast(bounds)).withColumn(out, scaled).drop("_lo", "_hi")
+    lo = df.agg(F.min(column)).scalar()
+    hi = df.agg(F.max(column)).scalar()
+    scaled = F.when(hi == lo, F.lit(float(constant))).otherwise(
+        F.lit(float(low)) + F.lit(float(high - low)) * (F.col(column) - lo) / (hi - lo))
+    return df.withColumn(out, scaled)
 
 
 def studio_productivity(star: Star, n: int = 20) -> DataFrame:

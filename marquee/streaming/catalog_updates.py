@@ -95,10 +95,9 @@ class UpdateBatchWriter:
         numbered = assign_ids(staged, [F.col("reason").isNotNull(), "chunk", "arrived_at", *C.NUMBERING_ORDER],
                               "batch_seq")
         tops = earlier("tops").groupBy("name").agg(F.max("top").alias("_top"))
-        top_film = tops.where(F.col("name") == "film").select("_top").unionByName(
-            spark.range(1).select(F.lit(0).cast("bigint").alias("_top"))).agg(F.max("_top").alias("_top"))
-        accepted = (numbered.where(F.col("reason").isNull()).crossJoin(F.broadcast(top_film))
-                    .withColumn("film_id", F.col("_top") + F.col("batch_seq")).drop("_top", "batch_seq", "reason"))
+        top_film = F.coalesce(tops.where(F.col("name") == "film").agg(F.max("_top")).scalar(), F.lit(0))
+        accepted = (numbered.where(F.col("reason").isNull())
+                    .withColumn("film_id", top_film + F.col("batch_seq")).drop("batch_seq", "reason"))
         model = C.FilmModel(staged)
         model.__dict__["accepted"] = accepted
         entries = model.entries
