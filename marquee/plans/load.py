@@ -63,14 +63,16 @@ def load_summary(model: C.FilmModel) -> DataFrame:
 
 
 def load_catalog(spark: SparkSession, source: str, target: str, min_year: int = 2000,
-                 language: str = "English", split_locations: bool = True) -> DataFrame:
+                 language: str = "English", split_locations: bool = True,
+                 model: C.FilmModel | None = None) -> DataFrame:
     """The whole load: read, filter, clean, reject and write the model; returns the written films.
 
     ``target`` receives one folder per table plus ``rejected_rows`` and
-    ``load_summary``; earlier contents are replaced.
+    ``load_summary``; earlier contents are replaced.  ``model``, when given, is
+    the model already built from ``source`` with the same parameters, reused.
     """
-    raw = read_catalog(spark, source)
-    model = C.build_model(raw, min_year, language, split_locations)
+    if model is None:
+        model = C.build_model(read_catalog(spark, source), min_year, language, split_locations)
     target = target.rstrip("/")
     write_tables(model.tables(), target, mode="overwrite")
     model.rejects.write.mode("overwrite").parquet(f"{target}/rejected_rows")
@@ -182,8 +184,12 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load of ``folder``/film_rows.parquet into a fresh folder under the checkpoint folder."""
-    return load_catalog(spark, f"{folder.rstrip('/')}/film_rows.parquet", scratch_path(spark, "film-model"))
+    """Full load of ``folder``/film_rows.parquet into a fresh folder under the checkpoint folder.
+
+    The session's model of the folder is reused when it has already been built.
+    """
+    return load_catalog(spark, f"{folder.rstrip('/')}/film_rows.parquet", scratch_path(spark, "film-model"),
+                        model=C.model_of(spark, folder))
 
 
 def run_reject_rows(spark: SparkSession, folder: str) -> DataFrame:
