@@ -41,8 +41,12 @@ def _measure(name: str, value):
     return F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
 
 
-def load_summary(model: C.FilmModel) -> DataFrame:
-    """One row per measure: rows read, loaded and failed, success percent, then rows per table."""
+def load_summary(model: C.FilmModel, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per measure: rows read, loaded and failed, success percent, then rows per table.
+
+    ``tables`` are the tables to count (by default the model's own); a load passes
+    the tables it has just written, which Parquet counts from file footers.
+    """
     read = model.numbered.agg(F.count("*")).scalar()
     loaded = model.films.agg(F.count("*")).scalar()
     failed = model.rejects.agg(F.count("*")).scalar()
@@ -57,7 +61,7 @@ def load_summary(model: C.FilmModel) -> DataFrame:
     )
     per_table = [
         df.agg(F.count("*").cast("double").alias("value")).select(F.lit(f"rows_{name}").alias("measure"), "value")
-        for name, df in model.tables().items()
+        for name, df in (tables or model.tables()).items()
     ]
     return functools.reduce(DataFrame.unionByName, [head, *per_table])
 
@@ -74,9 +78,11 @@ def load_catalog(spark: SparkSession, source: str, target: str, min_year: int =
     if model is None:
         model = C.build_model(read_catalog(spark, source), min_year, language, split_locations)
     target = target.rstrip("/")
-    write_tables(model.tables(), target, mode="overwrite")
+    written = model.tables()
+    write_tables(written, target, mode="overwrite")
     model.rejects.write.mode("overwrite").parquet(f"{target}/rejected_rows")
-    load_summary(model).write.mode("overwrite").parquet(f"{target}/load_summary")
+    counted = {name: spark.read.parquet(f"{target}/{name}") for name in written}
+    load_summary(model, counted).write.mode("overwrite").parquet(f"{target}/load_summary")
     return spark.read.parquet(f"{target}/films")
 
 
