@@ -115,3 +115,23 @@ def test_role_tables_and_crew(spark):
     assert crew == sorted([("actor", "A"), ("actor", ""), ("actor", "A"), ("director", "D"), ("actor", "A")])
     roles = sorted((r.role, r.name) for r in role_tables(raw).collect())
     assert roles == [("actor", ""), ("actor", "A"), ("director", "D")]
+
+
+def test_full_load_writes_every_table_and_a_summary_that_counts_them(spark, scratch):
+    from marquee.plans.load import load_catalog
+
+    rows = [film(1, star="Ana, Bo", genre="Drama", filming_location="Rua A, Lisboa"),
+            film(2, star="ANA", director="Cy", writer="Dee", production_company="Studio"),
+            film(3, title=None)]
+    model = build(spark, rows)
+    films = load_catalog(spark, "unused", f"{scratch}/model", model=model)
+    assert films.count() == 2
+    tables = {name: spark.read.parquet(f"{scratch}/model/{name}").count() for name in model.tables()}
+    summary = {r.measure: r.value for r in spark.read.parquet(f"{scratch}/model/load_summary").collect()}
+    assert {k[len("rows_"):]: int(v) for k, v in summary.items() if k.startswith("rows_")
+            and k[len("rows_"):] in tables} == tables
+    assert (summary["rows_read"], summary["rows_loaded"], summary["rows_failed"]) == (3.0, 2.0, 1.0)
+    assert spark.read.parquet(f"{scratch}/model/rejected_rows").collect()[0].reason == "null_title"
+    # a second full load replaces the first one's rows instead of adding to them
+    load_catalog(spark, "unused", f"{scratch}/model", model=model)
+    assert spark.read.parquet(f"{scratch}/model/films").count() == 2
