@@ -99,3 +99,56 @@ def test_decade_trends_equal_weighted_year_stats(spark, data_dir):
     a = {r.decade: (r.films, round(r.mean_rating, 9)) for r in combined.collect()}
     b = {r.decade: (r.films, round(r.mean_rating, 9)) for r in V.decade_trends(docs).collect()}
     assert a == b
+
+
+def flat(i, **kw):
+    d = {"_id": f"filme_tt{i}", "tipo": "filme", "titulo": f"F{i}", "ano_lancamento": 2000 + i % 3,
+         "nota_imdb": 5.0 + i % 4, "bilheteria_mundial": 1000.0 * (i % 5), "generos": ["Drama"] if i % 2 else ["Comedy"],
+         "estrelas": [{"nome": "Ana", "ordem_credito": 1}] if i % 3 == 0 else []}
+    d.update(kw)
+    return d
+
+
+def test_flat_lookups_match_a_brute_force_reading(spark):
+    docs = [flat(i) for i in range(30)] + [flat(99, generos=["Drama", "Drama"], bilheteria_mundial=None)]
+    got = V.flat_lookups(D.flat_documents(store(spark, docs)), 2001, "Ana", "Drama").collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.lookup, []).append(r)
+    year_ids = sorted(d["_id"] for d in docs if d["ano_lancamento"] == 2001)
+    assert [r.doc_id for r in by["by_year"]] == year_ids
+    actor_ids = sorted(d["_id"] for d in docs if any(s["nome"] == "Ana" for s in d["estrelas"]))
+    assert [r.doc_id for r in by["by_actor"]] == actor_ids
+    drama = sorted(d["_id"] for d in docs for g in d["generos"] if g == "Drama")[:20]
+    assert [r.doc_id for r in by["by_genre"]] == drama
+    grossing = sorted(((d["bilheteria_mundial"], d["_id"]) for d in docs if d["bilheteria_mundial"]), reverse=True)[:10]
+    assert [(r.value, r.doc_id) for r in by["top_gross"]] == grossing
+    counts = {}
+    for d in docs:
+        for g in d["generos"]:
+            counts[g] = counts.get(g, 0) + 1
+    assert [(r.key, r.value) for r in by["genre_counts"]] == sorted(counts.items())[:10]
+
+
+def test_view_rows_by_prefix_and_composite_range(spark):
+    # Credits view keyed on (role, name): a prefix reads one role, a range spans keys in order.
+    docs = [filme(1, pessoas={"diretores": [{"nome": "Cy"}], "atores_principais": [{"nome": "Ana", "ordem_credito": 1},
+                                                                                     {"nome": "Bo", "ordem_credito": 2}],
+                              "roteiristas": [{"nome": "Cy"}]})]
+    view = V.credits_by_role(D.film_documents(store(spark, docs)))
+    assert [r.name for r in view_rows(view, ["role", "name"], prefix="actor").collect()] == ["Ana", "Bo"]
+    span = view_rows(view, ["role", "name"], start=("actor", "Bo"), end=("director", "Cy")).collect()
+    assert [(r.role, r.name) for r in span] == [("actor", "Bo"), ("director", "Cy")]
+    per_role = {r.role: r.value for r in view_totals(view, ["role", "name"], group_level=1).collect()}
+    assert per_role == {"actor": 2, "director": 1, "writer": 1}
+
+
+def test_run_sql_binds_named_parameters(spark):
+    from marquee.plans import catalog as C
+    from marquee.plans.lookups import FILMS_PER_YEAR_SQL, run_sql
+    from tests.conftest import catalog_rows, film as raw_film
+
+    model = C.build_model(catalog_rows(spark, [raw_film(1, year="2001", star="Ana, Bo"), raw_film(2, year="2005"),
+                                               raw_film(3, year="2005", star="Ana")]))
+    got = [tuple(r) for r in run_sql(model, FILMS_PER_YEAR_SQL, {"from_year": 2002}).collect()]
+    assert got == [(2005, 2, 1)]
