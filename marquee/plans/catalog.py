@@ -439,17 +439,17 @@ _NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 
 
-def _sql_trim(x: str) -> str:
+def sql_trim(x: str) -> str:
     return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
 def _sql_dec(x: str) -> str:
-    t = _sql_trim(x)
+    t = sql_trim(x)
     return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DECIMAL(38,18)) END)"
 
 
 def _sql_mag(x: str) -> str:
-    t = _sql_trim(x)
+    t = sql_trim(x)
     return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') THEN abs(TRY_CAST({t} AS DOUBLE)) END)"
 
 
@@ -474,14 +474,14 @@ def _sql_overflow(name: str, src: str) -> str:
 def _sql_split(x: str) -> str:
     """List of struct(position, value) of the trimmed, non-blank entries."""
     return (f"list_filter(list_transform(string_split({x}, ','), lambda e, i: "
-            f"{{'position': i, 'value': {_sql_trim('e')}}}), lambda e: e.value <> '')")
+            f"{{'position': i, 'value': {sql_trim('e')}}}), lambda e: e.value <> '')")
 
 
 def _sql_longer(arr: str, limit: int) -> str:
     return f"coalesce(len(list_filter({arr}, lambda e: length(e.value) > {limit})) > 0, false)"
 
 
-def _sql_key(x: str) -> str:
+def sql_key(x: str) -> str:
     return f"translate(lower(strip_accents(replace({x}, chr(160), ' '))), 'øđłæ', 'odla')"
 
 
@@ -522,8 +522,8 @@ typed AS (
     {", ".join(f"{_sql_split(s)} AS {a}" for a, s in _LIST_ARRAYS.items())},
     {", ".join(f"{s} AS _{a}_text" for a, s in _LIST_ARRAYS.items())},
     {" OR ".join(_sql_overflow(n, s) for n, s in [*NUMERIC_SOURCES.items(), ("year", "year")])} AS overflow,
-    coalesce(length({_sql_trim("title")}) > 255, false) OR coalesce(length({_sql_trim("link")}) > 500, false)
-      OR coalesce(length({_sql_trim("rating_mpa")}) > 20, false) AS long_text
+    coalesce(length({sql_trim("title")}) > 255, false) OR coalesce(length({sql_trim("link")}) > 500, false)
+      OR coalesce(length({sql_trim("rating_mpa")}) > 20, false) AS long_text
   FROM kept
 ),
 staged AS (
@@ -549,7 +549,7 @@ rejects AS (
 entries AS (
   {" UNION ALL ".join(
       f"SELECT '{rel}' AS relation, '{dim}' AS dimension, {rank} AS role_rank, film_id, "
-      f"e.position AS position, e.value AS name, {_sql_key('e.value')} AS key "
+      f"e.position AS position, e.value AS name, {sql_key('e.value')} AS key "
       f"FROM (SELECT film_id, unnest({arr}) AS e FROM accepted)"
       for rel, dim, rank, arr in _ENTRY_RELATIONS)}
 ),
@@ -582,7 +582,7 @@ FILM_LINKS_SQL = FILM_MODEL_SQL + "SELECT relation, film_id, member_id, position
 
 def _sql_split_all(c: str) -> str:
     """List of struct(position, value) of every trimmed entry, blanks included."""
-    return f"list_transform(string_split({c}, ','), lambda e, i: {{'position': i, 'value': {_sql_trim('e')}}})"
+    return f"list_transform(string_split({c}, ','), lambda e, i: {{'position': i, 'value': {sql_trim('e')}}})"
 
 
 FILTER_CATALOG_SQL = FILM_MODEL_SQL + "SELECT id AS source_id, year, language FROM kept"
@@ -608,7 +608,7 @@ FILM_CREW_SQL = _CREW_SQL
 ROLE_TABLES_SQL = f"SELECT DISTINCT role, source_id, name FROM ({_CREW_SQL})"
 FILM_LOCATIONS_SQL = FILM_MODEL_SQL.rstrip().rstrip(")") + f"""),
 location_entries AS (
-  SELECT film_id, e.position AS position, e.value AS name, {_sql_key('e.value')} AS key
+  SELECT film_id, e.position AS position, e.value AS name, {sql_key('e.value')} AS key
   FROM (SELECT film_id, unnest(locations) AS e FROM accepted)
 ),
 locations AS (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.text import slug
-from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, _sql_trim, model_of
+from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, sql_trim, model_of
 from marquee.session import checkpoint_dir, scratch_path
 from marquee.sources import documents as D
 
@@ -398,7 +398,7 @@ keys AS (
                     ELSE CAST(film_id AS VARCHAR) END AS doc_id
   FROM accepted
   UNION ALL
-  SELECT 'person', member_id, 'person:' || regexp_replace(lower({_sql_trim('name')}), '[^a-z0-9_]', '_', 'g')
+  SELECT 'person', member_id, 'person:' || regexp_replace(lower({sql_trim('name')}), '[^a-z0-9_]', '_', 'g')
   FROM members WHERE dimension = 'person'
 ),
 doc_keys AS (SELECT *, count(*) OVER (PARTITION BY kind, doc_id) > 1 AS collides FROM keys),

@@ -310,11 +310,11 @@ UNION ALL SELECT 'rows_' || t, n FROM table_counts
 """
 EXTEND_PEOPLE_SQL = C.FILM_MODEL_SQL.rstrip().rstrip(")") + f"""),
 existing AS (
-  SELECT person_id, name FROM loaded_people WHERE name IS NOT NULL AND {C._sql_trim('name')} <> ''
+  SELECT person_id, name FROM loaded_people WHERE name IS NOT NULL AND {C.sql_trim('name')} <> ''
 ),
 fresh AS (
   SELECT member_id, name FROM members m WHERE dimension = 'person'
-  AND key NOT IN (SELECT {C._sql_key(C._sql_trim('name'))} FROM existing)
+  AND key NOT IN (SELECT {C.sql_key(C.sql_trim('name'))} FROM existing)
 )
 SELECT person_id, name, false AS is_new FROM existing
 UNION ALL
@@ -363,7 +363,7 @@ for _t, _q in _DIMENSION_SQL.items():
     _CHECKS += [
         (_t, "primary_key", _dup_rows(_q, "id")),
         (_t, "required", f"(SELECT count(*) FROM ({_q}) WHERE name IS NULL)"),
-        (_t, "unique_name", _dup_rows(f"SELECT {C._sql_key('name')} AS k FROM ({_q}) WHERE name IS NOT NULL", "k")),
+        (_t, "unique_name", _dup_rows(f"SELECT {C.sql_key('name')} AS k FROM ({_q}) WHERE name IS NOT NULL", "k")),
     ]
 for _t, (_q, _parent) in _BRIDGE_SQL.items():
     _CHECKS += [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import name_key
-from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, _sql_key, model_of
+from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, sql_key, model_of
 
 
 def _by_key(dim: DataFrame, name: str) -> DataFrame:
@@ -150,13 +150,13 @@ FILMS_OF_ACTOR_SQL = FILM_MODEL_SQL + f"""
 SELECT film_id, title, year, rating FROM accepted
 WHERE film_id IN (
   SELECT l.film_id FROM links l JOIN members m ON m.dimension = 'person' AND m.member_id = l.member_id
-  WHERE l.relation = 'cast' AND m.key = {_sql_key("'" + LOOKUP_ACTOR + "'")})
+  WHERE l.relation = 'cast' AND m.key = {sql_key("'" + LOOKUP_ACTOR + "'")})
 """
 FILMS_OF_GENRE_SQL = FILM_MODEL_SQL + f"""
 SELECT film_id, title, year, rating FROM accepted
 WHERE film_id IN (
   SELECT l.film_id FROM links l JOIN members m ON m.dimension = 'genre' AND m.member_id = l.member_id
-  WHERE l.relation = 'genre' AND m.key = {_sql_key("'" + LOOKUP_GENRE + "'")})
+  WHERE l.relation = 'genre' AND m.key = {sql_key("'" + LOOKUP_GENRE + "'")})
 ORDER BY rating DESC NULLS LAST, title, film_id LIMIT 20
 """
 TOP_GROSSING_SQL = FILM_MODEL_SQL + """
