@@ -46,3 +46,29 @@ def test_directors_by_genre_ranks(spark):
     ]))
     out = [(r.director, int(r.gross), r.films, r.rank) for r in W.directors_by_genre(W.build_star(m), "Drama", 1).collect()]
     assert out == [("X", 35, 2, 1)]
+
+
+def test_film_cube_matches_a_brute_force_grouping_with_slicing(spark):
+    rows = [film(1, year="2001", director="X", language="English", gross_world_wide="10", oscar="1"),
+            film(2, year="2001", director="Y", language="English, French", gross_world_wide="20"),
+            film(3, year="2002", director="X", language="English", gross_world_wide="5", oscar="2"),
+            film(4, year="2002", director=None, language="English", gross_world_wide=None, oscar="1")]
+    star = W.build_star(C.build_model(catalog_rows(spark, rows)))
+    cube = W.film_cube(star, {"time": "year", "director": "director"}, where=F.col("language") == "English")
+    got = {(r.year, r.director, r.grouping_id): (r.gross, r.oscars) for r in cube.collect()}
+    # Film 2 lists English first, so its fact language is English; it has no oscar value (null).
+    facts = [(2001, "X", 10, 1), (2001, "Y", 20, None), (2002, "X", 5, 2), (2002, None, None, 1)]
+
+    def add(a, b):  # a sum that skips nulls and stays null when every value is null
+        return b if a is None else (a if b is None else a + b)
+
+    want = {}
+    for year_on in (True, False):
+        for director_on in (True, False):
+            gid = (0 if year_on else 2) + (0 if director_on else 1)
+            for y, d, g, o in facts:
+                key = (y if year_on else None, d if director_on else None, gid)
+                gross, oscars = want.get(key, (None, None))
+                want[key] = (add(gross, g), add(oscars, o))
+    assert {k: (None if v[0] is None else float(v[0]), v[1]) for k, v in got.items()} == \
+        {k: (None if v[0] is None else float(v[0]), v[1]) for k, v in want.items()}
