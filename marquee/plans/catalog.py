@@ -30,6 +30,7 @@ from marquee.functions.numbers import (
 from marquee.functions.text import name_key, utrim
 from marquee.operators.ids import assign_ids
 from marquee.operators.layout import spread
+from marquee.operators.skew import hot_keys, salted_join
 from marquee.session import checkpoint_dir
 from marquee.functions.text import MISSING_TOKENS
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
@@ -44,6 +45,9 @@ COUNTRY_MAX = 150
 LANGUAGE_MAX = 150
 GENRE_MAX = 100
 
+# Most tasks one hot member's list entries are spread over when they are given member ids.
+SALT_BUCKETS = 64
+
 # Largest magnitudes the typed columns hold: decimal(3,1) ratings and decimal(15,2) money.
 RATING_LIMIT = 100
 MONEY_LIMIT = 10**13
@@ -287,22 +291,29 @@ class FilmModel:
     def members(self) -> DataFrame:
         """All five dimensions: dimension, member_id, name (first spelling), key."""
         first = self.entries.groupBy("dimension", "key").agg(
-            F.min(F.struct("film_id", "role_rank", "position", "name")).alias("first")
+            F.min(F.struct("film_id", "role_rank", "position", "name")).alias("first"),
+            F.count("*").alias("_entries"),
         )
-        flat = first.select("dimension", "key", "first.*")
+        flat = first.select("dimension", "key", "_entries", "first.*")
         ided = assign_ids(flat, ["film_id", "role_rank", "position"], id_col="member_id", groups=["dimension"])
-        return ided.select("dimension", "member_id", "name", "key")
+        return ided.select("dimension", "member_id", "name", "key", "_entries")
 
     @cached_property
     def links(self) -> DataFrame:
         """All link rows: relation, film_id, member_id, position (first occurrence).
 
-        Checkpointed once: every bridge table and most reports read it.
+        Checkpointed once: every bridge table and most reports read it.  Entries of
+        a hot member (a studio credited on a large share of films, say) are spread
+        over several tasks instead of meeting their member id in one.
         """
-        joined = self.entries.join(
-            self.members.select("dimension", "key", "member_id"), ["dimension", "key"]
+        spark = self.staged.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = hot_keys(self.members, ["dimension", "key"], "_entries", partitions)
+        joined = salted_join(
+            self.entries, self.members.select("dimension", "key", "member_id"), ["dimension", "key"], hot,
+            buckets=min(partitions, SALT_BUCKETS), spread_by=["relation", "film_id", "position"],
         )
-        checkpoint_dir(self.staged.sparkSession)
+        checkpoint_dir(spark)
         return joined.groupBy("relation", "film_id", "member_id").agg(
             F.min("position").cast("int").alias("position")
         ).checkpoint(eager=True)
