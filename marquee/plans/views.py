@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.views import has, view_rows, view_totals, with_key_count
+from marquee.session import checkpoint_dir
 from marquee.sources import documents as D
 
 
@@ -346,16 +347,35 @@ def flat_lookups(flat: DataFrame, year: int, actor: str, genre: str) -> DataFram
 
 # ---- jobs over a store folder ---------------------------------------------------------
 
+_PARSED: dict = {}
+
+
+def _parsed_once(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
+    """One kind of document of ``folder``'s store, parsed and typed once per session.
+
+    Bodies are parsed from JSON a single time and the typed rows checkpointed, so
+    the many views and searches over the same store read typed columns instead
+    of parsing every body again.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
+    docs = _PARSED.get(key)
+    if docs is None:
+        checkpoint_dir(spark)
+        docs = build(_store(spark, folder)).checkpoint(eager=True)
+        _PARSED[key] = docs
+    return docs
+
+
 def _films(spark, folder):
-    return D.film_documents(_store(spark, folder))
+    return _parsed_once(spark, folder, "film", D.film_documents)
 
 
 def _flat(spark, folder):
-    return D.flat_documents(_store(spark, folder))
+    return _parsed_once(spark, folder, "flat", D.flat_documents)
 
 
 def _people(spark, folder):
-    return D.person_documents(_store(spark, folder))
+    return _parsed_once(spark, folder, "person", D.person_documents)
 
 
 def run_view_by_year(spark, folder): return view_by_year(_films(spark, folder))
