@@ -135,3 +135,21 @@ def test_full_load_writes_every_table_and_a_summary_that_counts_them(spark, scra
     # a second full load replaces the first one's rows instead of adding to them
     load_catalog(spark, "unused", f"{scratch}/model", model=model)
     assert spark.read.parquet(f"{scratch}/model/films").count() == 2
+
+
+def test_model_does_not_depend_on_partition_count(spark, data_dir):
+    from marquee.sources.catalog import read_catalog
+
+    def snapshot(partitions):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            m = C.build_model(read_catalog(spark, f"{data_dir}/sf0.001/film_rows.parquet"))
+            films = sorted(tuple(r) for r in m.films.select("film_id", "source_id", "title").collect())
+            members = sorted(tuple(r) for r in C.catalog_members(m).collect())
+            links = sorted(tuple(r) for r in m.links.collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+        return films, members, links
+
+    assert snapshot(3) == snapshot(11)
