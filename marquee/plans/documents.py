@@ -20,6 +20,7 @@ from marquee.functions.text import slug
 from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, sql_trim, model_of
 from marquee.session import checkpoint_dir, scratch_path
 from marquee.sources import documents as D
+from marquee.sources.catalog import write_csv
 
 FILM_PREFIX = "film:"
 PERSON_PREFIX = "person:"
@@ -362,7 +363,11 @@ def backup_documents(store: DataFrame, backup: DataFrame | None, target: str) ->
 # ---- jobs ------------------------------------------------------------------------------
 
 def run_document_keys(spark, folder): return document_keys(model_of(spark, folder))
-def run_film_documents(spark, folder): return film_documents(model_of(spark, folder))
+def run_film_documents(spark, folder):
+    """The film documents of ``folder``'s catalogue; the colliding keys are exported as a CSV report."""
+    model = model_of(spark, folder)
+    write_csv(colliding_keys(model), scratch_path(spark, "colliding-document-keys"))
+    return film_documents(model)
 def run_person_documents(spark, folder): return person_documents(model_of(spark, folder))
 def run_flat_film_documents(spark, folder): return flat_film_documents(film_documents(model_of(spark, folder)))
 
