@@ -13,5 +13,10 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin first.  A scan that already has enough partitions (any large
     input) is left as it is, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A session without RDD access (Spark Connect) cannot tell; keep the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
