@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.text import name_key
 from marquee.operators.ids import assign_ids
+from marquee.operators.skew import hot_keys, salted_join
 from marquee.plans import catalog as C
 from marquee.plans.documents import document_keys
 from marquee.plans.load import extend_people
@@ -113,7 +114,12 @@ class UpdateBatchWriter:
             "dimension", (F.coalesce("_top", F.lit(0)) + F.col("_rank")).alias("member_id"),
             F.col("name").cast("string").alias("name"), "key")
         ids = old_keys.unionByName(new_members.select("dimension", "key", "member_id"))
-        links = entries.join(ids, ["dimension", "key"]).groupBy("relation", "film_id", "member_id").agg(
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counts = entries.groupBy("dimension", "key").agg(F.count("*").alias("_entries"))
+        hot = hot_keys(counts, ["dimension", "key"], "_entries", partitions)
+        joined = salted_join(entries, ids, ["dimension", "key"], hot, buckets=min(partitions, C.SALT_BUCKETS),
+                             spread_by=["relation", "film_id", "position"])
+        links = joined.groupBy("relation", "film_id", "member_id").agg(
             F.min("position").cast("int").alias("position"))
         b = F.lit(batch_id).alias("batch_id")
         films = accepted.select(*C.FILM_COLUMNS, "chunk")
