@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 #: Words known to a task at a time; the memory is emptied when full.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 #: Longer words pass through the buffer and aren't remembered.
 LONG_WORD = 256
 

@@ -30,8 +30,8 @@ WEAK = {
     "endpoint": r"\b(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+",
 }
 #: The part that each kind plays, and the parts that complete each weak kind.
-ROLE = {"assign": "secret", "hex": "secret", "access": "identifier", "user": "identifier", "key": "secret", "endpoint": "endpoint"}
-COMPLETED_BY = {"user": ["secret"], "key": ["identifier"], "endpoint": ["identifier", "secret"]}
+ROLE = {"assign": "secret", "hex": "secret", "access": "identifier", "user": "name", "key": "bare key", "endpoint": "endpoint"}
+COMPLETED_BY = {"user": ["secret", "bare key"], "key": ["identifier", "name"], "endpoint": ["identifier", "secret"]}
 SHORTEST_VALUE = 12
 
 
@@ -44,7 +44,7 @@ def linked(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Both sides are cut into stretches of text of twice the scope's length, so that spans in reach of each
     other share a stretch; the join is on stretches, and compares distances only within one.
-    A strong part completes a weak one, and so do two weak parts each other.
+    A name and a bare key, both weak, complete each other; all else needs a strong part.
     """
     stretch = 2 * scope
     over = lambda margin: F.explode(F.sequence(F.floor((F.col("start") - margin) / stretch), F.floor((F.col("end") + margin) / stretch)))

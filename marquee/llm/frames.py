@@ -25,7 +25,18 @@ def small_side(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
 
 
+#: Rows of long text that go to a Python worker at a time, where the session doesn't say otherwise.
+TEXTS_AT_A_TIME = 1000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A Parquet table of the folder.
+
+    A session that hasn't set the size of its Arrow batches gets one that suits long texts.
+    """
+    if spark.conf.get(_BATCH, None) is None:
+        spark.conf.set(_BATCH, str(TEXTS_AT_A_TIME))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

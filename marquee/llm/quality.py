@@ -25,7 +25,7 @@ EPOCHS = 3
 #: Learning rate, its smoothing, and the two penalties of the updates.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 1e-3, 1e-3
 ACCEPTED = 0.7
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 
 _RUNS = re.compile(r"(.)\1+")
 _OUTLINE = str.maketrans({**dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"), **dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("0123456789", "0")})

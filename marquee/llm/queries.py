@@ -11,11 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, credentials, decontamination, language, quality, simhash
+from marquee.llm import bpe, credentials, decontamination, language, page_text, personal_data, prefix_hashes, quality, simhash, token_counts
 from marquee.llm.frames import digest, read_table, whole_text
+from marquee.llm.neighbours import beside
 from marquee.llm.spans import listed
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
@@ -37,6 +39,39 @@ def _digests(spans: Column, kept: Column) -> list[Column]:
     return [digest(listed(kept)).alias("base_sha256"), listed(spans).alias("spans")]
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text and its length."""
+    found = page_text.main_text(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts per kind, and their places."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("spans"))
+    base = F.filter("spans", lambda s: s.kind.isin(*personal_data.BASE))
+    return found.select("doc_id", *_counts(personal_data.BASE), *_digests(F.col("spans"), base))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words, and of vocabulary pieces in the best split, of each document."""
+    docs = read_table(spark, folder, "documents")
+    counts = token_counts.count_tokens(F.col("text"), tokenizer_file(PIECE_VOCABULARY))
+    return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint beside those of an edited copy and of the next document.
+
+    Documents without an id have no place in the order and are followed by themselves.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", whole_text().alias("text"))
+    ordered = beside(docs.where("doc_id is not null"), F.col("doc_id"), F.col("text"), {"following": F.col("text")}, ring=True)
+    rows = ordered.unionByName(docs.where("doc_id is null").withColumn("following", F.col("text")))
+    compared = prefix_hashes.compared(F.col("text"), F.col("following"))
+    return rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), compared.alias("c")).select("doc_id", "n_chars", "c.*")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and the text decoded from them, as digests."""
     path = tokenizer_file()

@@ -140,17 +140,20 @@ def near_links(fingerprints: DataFrame, distance: int = DISTANCE, blocks: int =
 
 
 def duplicate_groups(rows: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """The group of each fingerprint: (fingerprint, component_id), from rows of (doc_id, fingerprint).
+    """The group of each fingerprint: (fingerprint, root, component_id), from rows of (doc_id, fingerprint).
 
+    ``root`` is one fingerprint of the group and names it.
     ``component_id`` is the smallest doc_id of the group; it is null only if all are null.
     """
     each = settled(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     roots = components(near_links(each.select("fingerprint"), distance))
     linked = settled(roots.join(each, roots.node == each.fingerprint).select("fingerprint", "root", "least"))
     groups = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = linked.join(groups, "root").select("fingerprint", "component_id")
-    return each.join(named.withColumn("linked", F.lit(True)), "fingerprint", "left").select(
-        "fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("least")).alias("component_id")
+    named = linked.join(groups, "root").select("fingerprint", "root", "component_id")
+    return each.join(named, "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("root", "fingerprint").alias("root"),
+        F.when(F.col("root").isNotNull(), F.col("component_id")).otherwise(F.col("least")).alias("component_id"),
     )
 
 
@@ -171,12 +174,10 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
     """
     rows = settled(docs.select("doc_id", text_key().alias("text_key"), fingerprint(F.col("text"), shingle).alias("fingerprint")))
     groups = duplicate_groups(rows, distance)
-    # rows without any id are grouped by their fingerprint
-    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("other"))
-    grouped = settled(rows.join(groups, "fingerprint").select("doc_id", "text_key", group.alias("group")))
+    grouped = settled(rows.join(groups, "fingerprint").select("doc_id", "text_key", "root"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    heads = grouped.groupBy("group").agg(F.min(order).alias("head"))
-    dropped = settled(grouped.join(heads, "group").where(order != F.col("head")).select("doc_id", "text_key").distinct())
+    heads = grouped.groupBy("root").agg(F.min(order).alias("head"))
+    dropped = settled(grouped.join(heads, "root").where(order != F.col("head")).select("doc_id", "text_key").distinct())
     repeated = settled(grouped.groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key"))
 
     docs = docs.alias("docs")
