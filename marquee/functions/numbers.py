@@ -36,10 +36,10 @@ def parse_decimal(c) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(WIDE_DECIMAL))
 
 
-def parse_magnitude(c) -> Column:
-    """Absolute value of number text as a double (finite for any exponent), null for non-numbers."""
+def parse_double(c) -> Column:
+    """Nearest double of number text of any size, null for non-numbers."""
     t = utrim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), F.abs(t.try_cast("double")))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def round_count(dec: Column) -> Column:
@@ -59,7 +59,8 @@ def parse_minutes(c) -> Column:
     c = _col(c)
     hours = F.regexp_extract(c, r"([0-9]+)h", 1)
     mins = F.regexp_extract(c, r"([0-9]+)m", 1)
-    h = F.coalesce(F.nullif(hours, F.lit("")).try_cast("decimal(38,0)"), F.lit(0))
-    m = F.coalesce(F.nullif(mins, F.lit("")).try_cast("decimal(38,0)"), F.lit(0))
+    # doubles are exact over the whole range that a runtime can take, and never overflow
+    h = F.coalesce(F.nullif(hours, F.lit("")).try_cast("double"), F.lit(0.0))
+    m = F.coalesce(F.nullif(mins, F.lit("")).try_cast("double"), F.lit(0.0))
     total = h * 60 + m
     return F.when(c.isNotNull() & (total > 0) & (total <= INT_MAX), total.cast("int"))

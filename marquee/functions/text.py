@@ -51,9 +51,17 @@ def utrim(c) -> Column:
 
 
 def sanitize_utf8(c) -> Column:
-    """Drop invalid UTF-8 byte sequences, leaving valid text (and nulls) untouched."""
+    """Drop invalid UTF-8 byte sequences, leaving valid text (and nulls) untouched.
+
+    The repair marks invalid bytes with the replacement character; one that the text already
+    holds is spelled out beforehand, with a noncharacter as the escape, and restored after.
+    """
     c = _col(c)
-    repaired = F.regexp_replace(F.make_valid_utf8(c), "�", "")
+    escape, mark = "\ufdd0", "\ufffd"
+    swap = lambda text, old, new: F.replace(text, F.lit(old), F.lit(new))
+    spelled = swap(swap(c, escape, escape + "e"), mark, escape + "m")
+    dropped = swap(F.make_valid_utf8(spelled), mark, "")
+    repaired = swap(swap(dropped, escape + "m", mark), escape + "e", escape)
     return F.when(F.is_valid_utf8(c), c).otherwise(repaired)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -16,7 +17,7 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # A session without RDD access (Spark Connect) cannot tell; keep the scan as it is.
         return df
     return df.repartition(cores) if partitions < cores else df

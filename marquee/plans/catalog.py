@@ -24,6 +24,7 @@ from marquee.functions.numbers import (
     INT_MIN,
     NUMBER_PATTERN,
     parse_decimal,
+    parse_double,
     parse_minutes,
     round_count,
 )
@@ -34,6 +35,7 @@ from marquee.operators.skew import hot_keys, salted_join
 from marquee.session import checkpoint_dir
 from marquee.functions.text import MISSING_TOKENS
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
+from marquee.sources.state import input_state
 
 # Column length limits of the relational schema, in characters after trimming.
 TITLE_MAX = 255
@@ -73,9 +75,10 @@ FILM_COLUMNS = (
 def filter_rows(raw: DataFrame, min_year: int = 2000, language: str = "English") -> DataFrame:
     """Rows (missing tokens nulled) whose year is a number >= min_year and whose language mentions the term."""
     rows = null_missing(raw)
-    year = parse_decimal("year")
+    # a year too large for an exact decimal is still a number, and rejected later
+    year = F.coalesce(parse_decimal("year") >= min_year, parse_double("year") >= min_year)
     return rows.where(
-        (year >= F.lit(min_year)) & F.lower(F.col("language")).contains(language.lower())
+        year & F.lower(F.col("language")).contains(language.lower())
     )
 
 
@@ -86,12 +89,15 @@ def filter_catalog(raw: DataFrame, min_year: int = 2000, language: str = "Englis
 
 
 def profile_catalog(raw: DataFrame, min_year: int = 2000, language: str = "English") -> DataFrame:
-    """Earliest and latest parsed year of the kept rows, next to each distinct unsplit language text."""
+    """Earliest and latest parsed year of the kept rows, next to each distinct unsplit language text.
+
+    Years beyond the 32-bit range, which the load rejects, don't count.
+    """
     kept = filter_rows(raw, min_year, language).select(
-        "language", parse_decimal("year").alias("y")
+        "language", parse_decimal("year").try_cast("int").alias("y")
     )
-    first = kept.agg(F.min("y").cast("int")).scalar()
-    last = kept.agg(F.max("y").cast("int")).scalar()
+    first = kept.agg(F.min("y")).scalar()
+    last = kept.agg(F.max("y")).scalar()
     langs = kept.where(F.col("language").isNotNull()).select("language").distinct()
     return langs.select("language", first.alias("min_year"), last.alias("max_year"))
 
@@ -410,13 +416,14 @@ _MODELS: dict = {}
 
 def model_of(spark: SparkSession, folder: str, min_year: int = 2000, language: str = "English",
              split_locations: bool = True) -> FilmModel:
-    """The film model of ``folder``/film_rows.parquet, built once per session and reused."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), min_year, language, split_locations)
-    model = _MODELS.get(key)
-    if model is None:
-        raw = read_catalog(spark, f"{folder.rstrip('/')}/film_rows.parquet")
-        model = build_model(raw, min_year, language, split_locations)
-        _MODELS[key] = model
+    """The film model of ``folder``/film_rows.parquet, reused in a session while the files there stay the same."""
+    path = f"{folder.rstrip('/')}/film_rows.parquet"
+    key = (spark.sparkContext.applicationId, path, min_year, language, split_locations)
+    state = input_state(spark, path)
+    seen, model = _MODELS.get(key, (None, None))
+    if seen != state:
+        model = build_model(read_catalog(spark, path), min_year, language, split_locations)
+        _MODELS[key] = state, model
     return model
 
 

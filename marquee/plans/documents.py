@@ -323,7 +323,9 @@ def migrate_to_documents(spark: SparkSession, folder: str, target: str, as_of: s
     people = person_bodies(person_documents(model, as_of))
     try:
         existing = spark.read.parquet(target).select("doc_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a damaged store isn't an empty one
         existing = None
     bodies = films.unionByName(people)
     new = bodies if existing is None else bodies.join(existing, "doc_id", "left_anti")

@@ -18,7 +18,7 @@ from marquee.operators.ids import assign_ids
 from marquee.plans import catalog as C
 from marquee.session import scratch_path
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
-from marquee.sources.tables import write_tables
+from marquee.sources.tables import read_tables, write_tables
 
 BRIDGES = {
     "film_cast": ("person_id", "people"),
@@ -110,9 +110,9 @@ def check_integrity(tables: dict[str, DataFrame], crew: DataFrame | None = None)
     for name, (key, parent) in BRIDGES.items():
         link = tables[name]
         add(name, "primary_key", dup_keys(link, ["film_id", key]))
-        orphans = link.join(films.select("film_id"), "film_id", "left_anti").unionByName(
-            link.join(tables[parent].select(key), key, "left_anti")
-        )
+        known = lambda table, column: table.select(column).distinct().withColumn(f"_{column}_known", F.lit(True))
+        linked = link.join(known(films, "film_id"), "film_id", "left").join(known(tables[parent], key), key, "left")
+        orphans = linked.where(F.col("_film_id_known").isNull() | F.col(f"_{key}_known").isNull())
         add(name, "foreign_key", orphans)
     if crew is not None:
         add("film_crew", "role", crew.where(~F.col("role").isin(*CREW_ROLES) | F.col("role").isNull()))
@@ -223,9 +223,12 @@ def run_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_check_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the model into a fresh folder under the checkpoint folder and audits the tables as written."""
     model = C.model_of(spark, folder)
-    crew = film_crew(_raw(spark, folder))
-    return check_integrity(model.tables(), crew)
+    target = scratch_path(spark, "film-model")
+    names = model.tables()
+    write_tables(names, target)
+    return check_integrity(read_tables(spark, target, names), film_crew(_raw(spark, folder)))
 
 
 def run_extend_people(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,10 +237,12 @@ def run_extend_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cascade_delete(spark: SparkSession, folder: str, year: int = 2001) -> DataFrame:
-    """Deletes the films of one year (by default 2001) and returns the links that remain."""
+    """Deletes the films of one year (by default 2001), writes the films and links that remain, and returns the links."""
     model = C.model_of(spark, folder)
-    _, links = cascade_delete(model, model.films.where(F.col("year") == year).select("film_id"))
-    return links
+    films, links = cascade_delete(model, model.films.where(F.col("year") == year).select("film_id"))
+    target = scratch_path(spark, "after-delete")
+    write_tables({"films": films, "film_links": links}, target)
+    return spark.read.parquet(f"{target}/film_links")
 
 
 def run_filter_catalog(spark: SparkSession, folder: str) -> DataFrame:

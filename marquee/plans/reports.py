@@ -109,14 +109,20 @@ def actor_metrics(model: FilmModel) -> DataFrame:
     )
 
 
-def _actor_member_lists(model: FilmModel, relation: str, count_col: str) -> DataFrame:
-    actors = model.film_cast.select("person_id").distinct()
+def _casting(model: FilmModel, people: DataFrame | None) -> DataFrame:
+    """Who plays in which film, for all actors or for ``people`` (with a person_id)."""
+    cast = model.film_cast.select("person_id", "film_id")
+    return cast if people is None else cast.join(people.select("person_id"), "person_id", "left_semi")
+
+
+def _actor_member_lists(model: FilmModel, relation: str, count_col: str, people: DataFrame | None) -> DataFrame:
+    casting = _casting(model, people)
+    actors = casting.select("person_id").distinct()
     dim = {"genre": model.genres, "country": model.countries}[relation].withColumnRenamed(
         f"{relation}_id", "member_id"
     )
     pairs = (
-        model.film_cast.select("person_id", "film_id")
-        .join(model.bridge(relation).select("film_id", "member_id"), "film_id")
+        casting.join(model.bridge(relation).select("film_id", "member_id"), "film_id")
         .select("person_id", "member_id")
         .distinct()
         .join(dim, "member_id")
@@ -129,14 +135,14 @@ def _actor_member_lists(model: FilmModel, relation: str, count_col: str) -> Data
     )
 
 
-def actor_genres(model: FilmModel) -> DataFrame:
+def actor_genres(model: FilmModel, people: DataFrame | None = None) -> DataFrame:
     """Per actor: the number of distinct genres of their films and the names, sorted, joined by ', '."""
-    return _actor_member_lists(model, "genre", "genres")
+    return _actor_member_lists(model, "genre", "genres", people)
 
 
-def actor_countries(model: FilmModel) -> DataFrame:
+def actor_countries(model: FilmModel, people: DataFrame | None = None) -> DataFrame:
     """Per actor: the number of distinct countries of their films and the names, sorted, joined by ', '."""
-    return _actor_member_lists(model, "country", "countries")
+    return _actor_member_lists(model, "country", "countries", people)
 
 
 def _top_partners(pairs: DataFrame, k: int, alias: str, people: DataFrame) -> DataFrame:
@@ -151,20 +157,20 @@ def _top_partners(pairs: DataFrame, k: int, alias: str, people: DataFrame) -> Da
     return ranked_text(best, ["person_id"], "rank", text, "; ", alias)
 
 
-def actor_top_directors(model: FilmModel, k: int = 3) -> DataFrame:
+def actor_top_directors(model: FilmModel, k: int = 3, people: DataFrame | None = None) -> DataFrame:
     """Per actor: the k directors sharing most films, as 'Name (n)' joined by '; '."""
     pairs = (
-        model.film_cast.select("person_id", "film_id")
+        _casting(model, people)
         .join(model.bridge("director").select("film_id", F.col("member_id").alias("partner_id")), "film_id")
         .distinct()
     )
     return _top_partners(pairs, k, "top_directors", model.people)
 
 
-def actor_top_costars(model: FilmModel, k: int = 3) -> DataFrame:
+def actor_top_costars(model: FilmModel, k: int = 3, people: DataFrame | None = None) -> DataFrame:
     """Per actor: the k other actors sharing most films, as 'Name (n)' joined by '; '."""
     cast = model.film_cast.select("person_id", "film_id")
-    pairs = cast.join(
+    pairs = _casting(model, people).join(
         cast.select("film_id", F.col("person_id").alias("partner_id")), "film_id"
     ).where(F.col("person_id") != F.col("partner_id"))
     return _top_partners(pairs, k, "top_costars", model.people)
@@ -172,23 +178,29 @@ def actor_top_costars(model: FilmModel, k: int = 3) -> DataFrame:
 
 def actor_profile(model: FilmModel, min_films: int = 3, min_debut: int | None = None,
                   min_rating: float | None = None, n: int = 50) -> DataFrame:
-    """Actor metrics with genres, top directors and top co-stars attached, filtered and ranked."""
+    """Actor metrics with genres, top directors and top co-stars attached, filtered and ranked.
+
+    The actors are chosen first, so the lists are built only for those returned.
+    """
     m = actor_metrics(model).where(F.col("films") >= min_films)
     if min_debut is not None:
         m = m.where(F.col("first_year") >= min_debut)
     if min_rating is not None:
         m = m.where(F.col("mean_rating") >= min_rating)
-    g = actor_genres(model).withColumnRenamed("names", "genre_names")
-    out = (
+    order = [F.desc_nulls_last("oscars"), F.desc_nulls_last("total_gross"), F.desc("films"), "name", "person_id"]
+    if n and n > 0:
+        m = m.orderBy(*order).limit(n)
+    checkpoint_dir(m.sparkSession)
+    m = m.checkpoint()
+    g = actor_genres(model, m).withColumnRenamed("names", "genre_names")
+    return (
         m.join(g, "person_id", "left")
-        .join(actor_top_directors(model), "person_id", "left")
-        .join(actor_top_costars(model), "person_id", "left")
+        .join(actor_top_directors(model, people=m), "person_id", "left")
+        .join(actor_top_costars(model, people=m), "person_id", "left")
         .select("person_id", "name", "films", "total_gross", "mean_rating", "oscars", "first_year",
                 "genres", "genre_names", "top_directors", "top_costars")
-        .orderBy(F.desc_nulls_last("oscars"), F.desc_nulls_last("total_gross"), F.desc("films"),
-                 "name", "person_id")
+        .orderBy(*order)
     )
-    return out.limit(n) if n and n > 0 else out
 
 
 def runtime_bands(model: FilmModel) -> DataFrame:

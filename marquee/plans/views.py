@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators.views import has, view_rows, view_totals, with_key_count
 from marquee.session import checkpoint_dir
 from marquee.sources import documents as D
+from marquee.sources.state import input_state
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,18 +352,19 @@ _PARSED: dict = {}
 
 
 def _parsed_once(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
-    """One kind of document of ``folder``'s store, parsed and typed once per session.
+    """One kind of document of ``folder``'s store, parsed and typed once while the store's files stay the same.
 
     Bodies are parsed from JSON a single time and the typed rows checkpointed, so
     the many views and searches over the same store read typed columns instead
     of parsing every body again.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
-    docs = _PARSED.get(key)
-    if docs is None:
+    state = input_state(spark, f"{folder.rstrip('/')}/doc_store.parquet")
+    seen, docs = _PARSED.get(key, (None, None))
+    if seen != state:
         checkpoint_dir(spark)
         docs = build(_store(spark, folder)).checkpoint(eager=True)
-        _PARSED[key] = docs
+        _PARSED[key] = state, docs
     return docs
 
 

@@ -37,13 +37,20 @@ class Star:
     bridges: dict[str, DataFrame]
 
 
+#: The last year that a date can have.
+LAST_YEAR = 999_999_999
+
+
 def time_dimension(films: DataFrame) -> DataFrame:
-    """One row per distinct non-null film year, dated 1 January; time_sk is the date as yyyymmdd."""
+    """One row per distinct non-null film year, dated 1 January; time_sk is the date as yyyymmdd.
+
+    A year that no date can have gets a row without one.
+    """
     years = films.where(F.col("year").isNotNull()).select("year").distinct()
     return years.select(
         (F.col("year").cast("bigint") * 10000 + 101).alias("time_sk"), "year",
         F.lit(1).alias("quarter"), F.lit(1).alias("month"), F.lit("January").alias("month_name"),
-        F.make_date("year", F.lit(1), F.lit(1)).alias("date"),
+        F.when(F.col("year").between(-LAST_YEAR, LAST_YEAR), F.make_date("year", F.lit(1), F.lit(1))).alias("date"),
     )
 
 
@@ -63,16 +70,22 @@ def build_star(model: FilmModel) -> Star:
             "year", *MEASURES,
         )
     )
+
+    def credited(relation: str, key: str) -> DataFrame:
+        """The people who hold a role in some film."""
+        people = model.people.select(F.col("person_id").alias(key), "name")
+        return people.join(model.bridge(relation).select(F.col("member_id").alias(key)), key, "left_semi")
+
     dims = {
         "film": films.select(F.col("film_id").alias("film_sk"), "title", "link", "mpa", "minutes"),
         "time": time_dimension(films),
-        "director": model.people.select(F.col("person_id").alias("director_sk"), "name"),
+        "director": credited("director", "director_sk"),
         "language": model.languages.select(F.col("language_id").alias("language_sk"), "name"),
         "genre": model.genres.select(F.col("genre_id").alias("member_sk"), "name"),
         "company": model.companies.select(F.col("company_id").alias("member_sk"), "name"),
         "country": model.countries.select(F.col("country_id").alias("member_sk"), "name"),
-        "star": model.people.select(F.col("person_id").alias("member_sk"), "name"),
-        "writer": model.people.select(F.col("person_id").alias("member_sk"), "name"),
+        "star": credited("cast", "member_sk"),
+        "writer": credited("writer", "member_sk"),
     }
     bridges = {
         dim: model.bridge(rel).select(F.col("film_id").alias("film_sk"), F.col("member_id").alias("member_sk"),

@@ -34,8 +34,8 @@ def read_tables(spark: SparkSession, source: str, names, schemas: dict[str, str]
         path = f"{source.rstrip('/')}/{name}"
         try:
             out[name] = spark.read.parquet(path)
-        except AnalysisException:
-            if not schemas or name not in schemas:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or not schemas or name not in schemas:
                 raise
             out[name] = spark.createDataFrame([], schemas[name])
     return out
