@@ -16,8 +16,8 @@ def beside(rows: DataFrame, key: Column, ties: Column, next_of: dict[str, Column
     previous_of = previous_of or {}
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(key.alias("key")).repartitionByRange(parts, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    keys = keys.orderBy("low").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("blocks"))  # one entry per partition
-    rows = rows.withColumn("order_key", key).withColumn("order_ties", ties).join(F.broadcast(keys))
+    blocks = keys.agg(F.array_sort(F.collect_list(F.struct("low", "high")))).scalar()  # one entry per partition
+    rows = rows.withColumn("order_key", key).withColumn("order_ties", ties).withColumn("blocks", blocks)
     count = F.size("blocks")
     block = F.size(F.filter("blocks", lambda b: b.low <= F.col("order_key")))
     rows = rows.withColumn("block", block)
