@@ -17,7 +17,7 @@ def beside(rows: DataFrame, key: Column, ties: Column, next_of: dict[str, Column
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(key.alias("key")).repartitionByRange(parts, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("low"), F.max("key").alias("high"))
     blocks = keys.agg(F.array_sort(F.collect_list(F.struct("low", "high")))).scalar()  # one entry per partition
-    rows = rows.withColumn("order_key", key).withColumn("order_ties", ties).withColumn("blocks", blocks)
+    rows = rows.withColumn("order_key", key).withColumn("blocks", blocks)
     count = F.size("blocks")
     block = F.size(F.filter("blocks", lambda b: b.low <= F.col("order_key")))
     rows = rows.withColumn("block", block)
@@ -29,6 +29,6 @@ def beside(rows: DataFrame, key: Column, ties: Column, next_of: dict[str, Column
     if previous_of:
         places.append(F.when((edge.high == F.col("order_key")) & later.isNotNull(), F.struct(later.alias("block"), F.lit(-1).alias("side"))))
     dealt = rows.withColumn("place", F.explode(F.array_compact(F.array(*places)))).drop("blocks", "block")
-    order = Window.partitionBy("place.block").orderBy("place.side", "order_key", "order_ties")
+    order = Window.partitionBy("place.block").orderBy("place.side", "order_key", ties)
     near = {name: F.lead(c).over(order) for name, c in next_of.items()} | {name: F.lag(c).over(order) for name, c in previous_of.items()}
-    return dealt.withColumns(near).where("place.side = 0").drop("place", "order_key", "order_ties")
+    return dealt.withColumns(near).where("place.side = 0").drop("place", "order_key")
