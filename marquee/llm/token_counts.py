@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Nodes held by a task; the trie starts anew when it is full.
-NODES = 400_000
+NODES = 1_000_000
 #: Longer words are computed without the trie.
 LONG_WORD = 64
 
@@ -38,14 +38,21 @@ class Pieces(dict):
 
     def step(self, word: str, end: int, best: list[tuple[float, int]]) -> tuple[float, int]:
         """Best score of the first ``end`` characters, and the fewest tokens that reach it, given those of all shorter prefixes."""
-        size = len(word[end - 1].encode())
-        score, count = best[end - 1]
-        found = (score + size * self.byte, -count - size)
+        piece_of = self.get
+        top, fewest = None, 0
         for start in range(max(0, end - self.longest), end):
-            if (piece := self.get(word[start:end])) is not None:
+            if (piece := piece_of(word[start:end])) is not None:
                 score, count = best[start]
-                found = max(found, (score + piece, -count - 1))
-        return found[0], -found[1]
+                score += piece
+                if top is None or score > top or score == top and count < fewest:
+                    top, fewest = score, count
+        if piece is None:  # the last character alone is no piece
+            size = len(word[end - 1].encode())
+            score, count = best[end - 1]
+            score += size * self.byte
+            if top is None or score > top or score == top and count + size - 1 < fewest:
+                top, fewest = score, count + size - 1
+        return top, fewest + 1
 
 
 class Trie:
