@@ -55,20 +55,22 @@ class Pieces(dict):
         return top, fewest + 1
 
 
-class Trie:
-    """Words seen so far; a node is [best score and count of its prefix, children]."""
+class Trie(dict):
+    """Number of tokens of each word seen so far, with the space before it.
+
+    A node of the trie behind it is [best score and count of its prefix, children].
+    """
 
     def __init__(self, pieces: Pieces):
+        super().__init__()
         self.pieces = pieces
         self.clear()
 
     def clear(self) -> None:
-        self.root, self.size, self.words = [(0.0, 0), {}], 0, {}
+        super().clear()
+        self.root, self.size = [(0.0, 0), {}], 0
 
-    def count(self, word: str) -> int:
-        """Number of tokens of a word, with the space before it."""
-        if (known := self.words.get(word)) is not None:
-            return known
+    def __missing__(self, word: str) -> int:
         marked = SPACE + word
         best = [(0.0, 0)]
         if len(word) > LONG_WORD:
@@ -84,7 +86,7 @@ class Trie:
                 self.size += 1
             node = child
             best.append(node[0])
-        self.words[word] = best[-1][1]
+        self[word] = best[-1][1]
         return best[-1][1]
 
 
@@ -103,7 +105,7 @@ def count_tokens(text: Column, vocabulary: str) -> Column:
         trie = _trie(vocabulary)
         for batch in batches:
             words = [(t.as_py() or "").split() for t in batch]
-            n_words, n_tokens = [len(w) for w in words], [sum(map(trie.count, w)) for w in words]
+            n_words, n_tokens = [len(w) for w in words], [sum(map(trie.__getitem__, w)) for w in words]
             yield pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())], ["n_words", "n_tokens"])
 
     counts.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
