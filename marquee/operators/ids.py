@@ -3,7 +3,7 @@
 A global ``row_number()`` over an unpartitioned window moves every row into a
 single partition.  Instead rows are range-partitioned and sorted on the
 ordering, numbered inside each partition, and shifted by the row counts of the
-partitions before them.  The sorted data is checkpointed first so that a
+partitions before them.  The sorted data is stored first so that a
 recomputation after a lost executor sees the same partitions and the same
 numbers.
 """
@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_dir
+from marquee.session import stored
 
 _SEQ_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -38,17 +38,16 @@ def assign_ids(
     fully repeatable ids.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds are sampled by a job of their own; keeping the input persisted
-    # until the checkpoint is written stops that job from computing it twice.
+    # until the sorted rows are written stops that job from computing it twice.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    staged = (
+    staged = stored(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "numbered",
     )
     df.unpersist()
     staged = (

@@ -32,10 +32,11 @@ from marquee.functions.text import name_key, utrim
 from marquee.operators.ids import assign_ids
 from marquee.operators.layout import spread
 from marquee.operators.skew import hot_keys, salted_join
-from marquee.session import checkpoint_dir
+from marquee.session import stored
 from marquee.functions.text import MISSING_TOKENS
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
 from marquee.sources.state import input_state
+from marquee.sources.tables import read_tables
 
 # Column length limits of the relational schema, in characters after trimming.
 TITLE_MAX = 255
@@ -64,6 +65,11 @@ RELATIONS = {
     "company": ("production_company", "company", 0),
     "language": ("language", "language", 0),
 }
+# Table of each dimension and of each relation in a written model, and the id column of a dimension.
+DIMENSION_TABLES = {"person": "people", "genre": "genres", "country": "countries", "company": "companies",
+                    "language": "languages"}
+BRIDGE_TABLES = {relation: f"film_{relation}" for relation in RELATIONS}
+ID_COLUMNS = {dimension: f"{dimension}_id" for dimension in DIMENSION_TABLES}
 DIMENSIONS = ("genre", "country", "company", "language", "person")
 
 FILM_COLUMNS = (
@@ -235,7 +241,7 @@ def reject_rows(model: "FilmModel") -> DataFrame:
 class FilmModel:
     """The normalized film model, built lazily from a staged catalogue.
 
-    ``films`` and the member dimensions rest on checkpoints, so every table
+    ``films`` and the member dimensions rest on stored Parquet rows, so every table
     derived from them is repeatable and cheap to recompute.
     """
 
@@ -243,9 +249,34 @@ class FilmModel:
     split_locations: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, source: str) -> "FilmModel":
+        """The model last published at ``source``, with every delivery since; nothing is parsed or built again.
+
+        Each table is read lazily, so a lookup scans only its own tables and columns.
+        The steps of the load itself (staged, numbered and rejected rows) aren't part of it.
+        """
+        t = read_tables(spark, source, ["films", "locations", "film_location", *DIMENSION_TABLES.values(), *BRIDGE_TABLES.values()])
+        model = cls(t["films"])
+        members = [t[table].select(F.lit(dim).alias("dimension"), F.col(ID_COLUMNS[dim]).alias("member_id"), "name")
+                   for dim, table in DIMENSION_TABLES.items()]
+        order = lambda relation: "credit_order" if relation == "cast" else "position"
+        links = [t[table].select(F.lit(relation).alias("relation"), "film_id",
+                                 F.col(ID_COLUMNS[RELATIONS[relation][1]]).alias("member_id"),
+                                 F.col(order(relation)).alias("position"))
+                 for relation, table in BRIDGE_TABLES.items()]
+        model.__dict__ |= {
+            "films": t["films"],
+            "members": functools.reduce(DataFrame.unionByName, members).withColumn("key", name_key("name")),
+            "links": functools.reduce(DataFrame.unionByName, links),
+            "locations": t["locations"].withColumn("key", name_key("name")),
+            "film_location": t["film_location"],
+        }
+        return model
+
     @cached_property
     def numbered(self) -> DataFrame:
-        """Every kept row, checkpointed once: accepted rows first, numbered 1..n by source id.
+        """Every kept row, stored once: accepted rows first, numbered 1..n by source id.
 
         Rejected rows are numbered after the accepted ones; their numbers mean nothing.
         Filtering the wide staged projection directly would make the optimizer push the
@@ -308,7 +339,7 @@ class FilmModel:
     def links(self) -> DataFrame:
         """All link rows: relation, film_id, member_id, position (first occurrence).
 
-        Checkpointed once: every bridge table and most reports read it.  Entries of
+        Stored once: every bridge table and most reports read it.  Entries of
         a hot member (a studio credited on a large share of films, say) are spread
         over several tasks instead of meeting their member id in one.
         """
@@ -319,10 +350,9 @@ class FilmModel:
             self.entries, self.members.select("dimension", "key", "member_id"), ["dimension", "key"], hot,
             buckets=min(partitions, SALT_BUCKETS), spread_by=["relation", "film_id", "position"],
         )
-        checkpoint_dir(spark)
-        return joined.groupBy("relation", "film_id", "member_id").agg(
+        return stored(joined.groupBy("relation", "film_id", "member_id").agg(
             F.min("position").cast("int").alias("position")
-        ).checkpoint(eager=True)
+        ), "film-links")
 
     def dimension(self, dim: str, id_col: str | None = None) -> DataFrame:
         id_col = id_col or f"{dim}_id"

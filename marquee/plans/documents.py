@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.text import slug
-from marquee.plans.catalog import FILM_MODEL_SQL, FilmModel, sql_trim, model_of
-from marquee.session import checkpoint_dir, scratch_path
+from marquee.plans.catalog import FILM_MODEL_SQL, RELATIONS, FilmModel, model_of, sql_trim
+from marquee.session import checkpoint_dir, scratch_path, stored
 from marquee.sources import documents as D
 from marquee.sources.catalog import write_csv
 
@@ -30,7 +30,7 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 def document_keys(model: FilmModel) -> DataFrame:
     """kind, id, doc_id and whether another row of the same kind has the same doc_id.
 
-    Built once per model and checkpointed: every document builder joins it.
+    Built once per model and stored: every document builder joins it.
     """
     cached = model._cache.get("document_keys")
     if cached is not None:
@@ -49,8 +49,7 @@ def document_keys(model: FilmModel) -> DataFrame:
     out = keys.join(counts, ["kind", "doc_id"]).select(
         "kind", "id", "doc_id", (F.col("_n") > 1).alias("collides")
     )
-    checkpoint_dir(model.films.sparkSession)
-    model._cache["document_keys"] = out.checkpoint(eager=True)
+    model._cache["document_keys"] = stored(out, "document-keys")
     return model._cache["document_keys"]
 
 
@@ -63,32 +62,31 @@ def _first_per_doc(keys: DataFrame, id_col: str) -> DataFrame:
     return keys.groupBy("doc_id").agg(F.min(id_col).alias(id_col))
 
 
-def _names_by_film(model: FilmModel, relation: str, alias: str) -> DataFrame:
-    dim = model.dimension({"genre": "genre", "country": "country", "company": "company",
-                           "language": "language"}[relation], "member_id")
-    rows = model.bridge(relation).join(dim, "member_id").select(
-        "film_id", F.struct(F.col("name").cast("string").alias("name"), "member_id").alias("m")
-    )
-    return rows.groupBy("film_id").agg(
-        F.transform(F.array_sort(F.collect_list("m")), lambda e: e["name"]).alias(alias)
-    )
+def _members_by_film(model: FilmModel, person_keys: DataFrame) -> DataFrame:
+    """One row per film with its seven member arrays, from one join and one grouping of the links.
 
-
-def _people_by_film(model: FilmModel, relation: str, alias: str, person_keys: DataFrame) -> DataFrame:
-    people = model.people.join(person_keys, "person_id").select(
-        "person_id", F.col("name").cast("string").alias("name"), F.col("doc_id").alias("person_doc_id")
-    )
-    link = model.film_cast.withColumnRenamed("credit_order", "position") if relation == "cast" \
-        else model.bridge(relation, "person_id")
-    rows = link.join(people, "person_id")
-    if relation == "cast":
-        item = F.struct(F.col("position").alias("credit_order"), "name", "person_id", "person_doc_id")
-        shape = lambda e: F.struct(e["name"].alias("name"), e["person_doc_id"].alias("person_doc_id"),
-                                   e["credit_order"].alias("credit_order"))
-    else:
-        item = F.struct("name", "person_id", "person_doc_id")
-        shape = lambda e: F.struct(e["name"].alias("name"), e["person_doc_id"].alias("person_doc_id"))
-    return rows.groupBy("film_id").agg(F.transform(F.array_sort(F.collect_list(item)), shape).alias(alias))
+    Actors are in credit order, all other members by name.
+    """
+    keyed = person_keys.select(F.lit("person").alias("dimension"), F.col("person_id").alias("member_id"),
+                               F.col("doc_id").alias("person_doc_id"))
+    members = model.members.select("dimension", "member_id", F.col("name").cast("string").alias("name")).join(
+        keyed, ["dimension", "member_id"], "left")
+    dimension = F.create_map(*[F.lit(x) for relation, (_, dim, _) in RELATIONS.items() for x in (relation, dim)])
+    rows = model.links.withColumn("dimension", dimension[F.col("relation")]).join(members, ["dimension", "member_id"])
+    credit = F.when(F.col("relation") == "cast", F.col("position")).otherwise(0)
+    entry = F.struct(credit.alias("credit_order"), "name", "member_id", "person_doc_id")
+    shapes = {
+        "directors": ("director", lambda e: F.struct(e["name"].alias("name"), e["person_doc_id"].alias("person_doc_id"))),
+        "writers": ("writer", lambda e: F.struct(e["name"].alias("name"), e["person_doc_id"].alias("person_doc_id"))),
+        "actors": ("cast", lambda e: F.struct(e["name"].alias("name"), e["person_doc_id"].alias("person_doc_id"),
+                                              e["credit_order"].alias("credit_order"))),
+        "genres": ("genre", lambda e: e["name"]), "countries": ("country", lambda e: e["name"]),
+        "companies": ("company", lambda e: e["name"]), "languages": ("language", lambda e: e["name"]),
+    }
+    return rows.groupBy("film_id").agg(*[
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("relation") == relation, entry))), shape).alias(alias)
+        for alias, (relation, shape) in shapes.items()
+    ])
 
 
 def _empty(alias: str, typ: str) -> Column:
@@ -110,16 +108,7 @@ def film_documents(model: FilmModel, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     kept = _first_per_doc(keys, "film_id")
     person_keys = _keys(model, "person", "person_id")
     films = model.films.join(kept, "film_id")
-    parts = [
-        _people_by_film(model, "director", "directors", person_keys),
-        _people_by_film(model, "cast", "actors", person_keys),
-        _people_by_film(model, "writer", "writers", person_keys),
-        _names_by_film(model, "genre", "genres"),
-        _names_by_film(model, "country", "countries"),
-        _names_by_film(model, "company", "companies"),
-        _names_by_film(model, "language", "languages"),
-    ]
-    docs = functools.reduce(lambda acc, p: acc.join(p, "film_id", "left"), parts, films)
+    docs = films.join(_members_by_film(model, person_keys), "film_id", "left")
     stamp = F.to_timestamp(F.lit(as_of))
     return docs.select(
         "doc_id", "film_id", "title", "link", "year", "minutes", "mpa", "rating", "votes",
@@ -228,8 +217,8 @@ def aggregate_documents(film_docs: DataFrame, subtype: str = "genres", period: t
     else:
         rows = docs.select(F.explode(AGGREGATE_SUBTYPES[subtype]).alias("name"), "*")
     return rows.groupBy("name").agg(
-        F.countDistinct("doc_id").alias("films"),
-        F.array_sort(F.collect_set("doc_id")).alias("film_keys"),
+        F.count("*").alias("films"),
+        F.array_sort(F.collect_list("doc_id")).alias("film_keys"),
         F.avg(F.col("rating").cast("double")).alias("mean_rating"),
         F.sum(F.col("finance.box_office.world")).cast("decimal(25,2)").alias("total_gross"),
         F.sum(F.col("awards.wins")).cast("bigint").alias("total_wins"),
@@ -365,10 +354,10 @@ def backup_documents(store: DataFrame, backup: DataFrame | None, target: str) ->
 # ---- jobs ------------------------------------------------------------------------------
 
 def run_document_keys(spark, folder): return document_keys(model_of(spark, folder))
-def run_film_documents(spark, folder):
-    """The film documents of ``folder``'s catalogue; the colliding keys are exported as a CSV report."""
+def run_film_documents(spark, folder, report: str | None = None):
+    """The film documents of ``folder``'s catalogue; colliding keys are exported as CSV to ``report`` (by default a new folder)."""
     model = model_of(spark, folder)
-    write_csv(colliding_keys(model), scratch_path(spark, "colliding-document-keys"))
+    write_csv(colliding_keys(model), report or scratch_path(spark, "colliding-document-keys"))
     return film_documents(model)
 def run_person_documents(spark, folder): return person_documents(model_of(spark, folder))
 def run_flat_film_documents(spark, folder): return flat_film_documents(film_documents(model_of(spark, folder)))
@@ -378,21 +367,22 @@ def run_aggregate_documents(spark, folder, subtype: str = "genres", period=None)
     return aggregate_documents(film_documents(model_of(spark, folder)), subtype, period)
 
 
-def run_migrate_to_documents(spark, folder):
-    return migrate_to_documents(spark, folder, scratch_path(spark, "document-store"))
+def run_migrate_to_documents(spark, folder, target: str | None = None):
+    return migrate_to_documents(spark, folder, target or scratch_path(spark, "document-store"))
 
 
-def run_write_documents(spark, folder):
-    """Inserts the catalogue's film documents into a copy-on-write segment of the given store."""
-    store = D.read_store(spark, f"{folder.rstrip('/')}/doc_store.parquet")
+def run_write_documents(spark, folder, target: str | None = None):
+    """Inserts the catalogue's film documents into a store at ``target`` that starts as a copy of the given one."""
+    target = target or scratch_path(spark, "document-store")
+    D.read_store(spark, f"{folder.rstrip('/')}/doc_store.parquet").write.parquet(target)
     bodies = film_bodies(film_documents(model_of(spark, folder)))
-    return insert_documents(store, bodies, scratch_path(spark, "document-store-append"))
+    return insert_documents(D.read_store(spark, target), bodies, target)
 
 
-def run_backup_documents(spark, folder):
+def run_backup_documents(spark, folder, target: str | None = None):
     store = D.read_store(spark, f"{folder.rstrip('/')}/doc_store.parquet")
     backup = D.read_store(spark, f"{folder.rstrip('/')}/doc_backup.parquet")
-    return backup_documents(store, backup, scratch_path(spark, "document-backup")).select(
+    return backup_documents(store, backup, target or scratch_path(spark, "document-backup")).select(
         "doc_id", "rev", "body", "deleted", "copied")
 
 

@@ -18,7 +18,7 @@ from marquee.operators.ids import assign_ids
 from marquee.plans import catalog as C
 from marquee.session import scratch_path
 from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
-from marquee.sources.tables import read_tables, write_tables
+from marquee.sources.tables import new_load, publish, read_tables, write_tables
 
 BRIDGES = {
     "film_cast": ("person_id", "people"),
@@ -71,19 +71,20 @@ def load_catalog(spark: SparkSession, source: str, target: str, min_year: int =
                  model: C.FilmModel | None = None) -> DataFrame:
     """The whole load: read, filter, clean, reject and write the model; returns the written films.
 
-    ``target`` receives one folder per table plus ``rejected_rows`` and
-    ``load_summary``; earlier contents are replaced.  ``model``, when given, is
+    ``target`` receives a new folder with the tables, ``rejected_rows`` and
+    ``load_summary``, published last: a load that fails midway leaves the earlier
+    model in force.  ``FilmModel.from_tables`` reads the model back.  ``model``, when given, is
     the model already built from ``source`` with the same parameters, reused.
     """
     if model is None:
         model = C.build_model(read_catalog(spark, source), min_year, language, split_locations)
-    target = target.rstrip("/")
-    written = model.tables()
-    write_tables(written, target, mode="overwrite")
-    model.rejects.write.mode("overwrite").parquet(f"{target}/rejected_rows")
-    counted = {name: spark.read.parquet(f"{target}/{name}") for name in written}
-    load_summary(model, counted).write.mode("overwrite").parquet(f"{target}/load_summary")
-    return spark.read.parquet(f"{target}/films")
+    load = new_load()
+    tables = model.tables()
+    write_tables(tables | {"rejected_rows": model.rejects}, target, load)
+    counted = read_tables(spark, target, tables, (load, 0))
+    write_tables({"load_summary": load_summary(model, counted)}, target, load)
+    publish(spark, target, load)
+    return read_tables(spark, target, ["films"])["films"]
 
 
 def check_integrity(tables: dict[str, DataFrame], crew: DataFrame | None = None) -> DataFrame:
@@ -153,6 +154,20 @@ def cascade_delete(model: C.FilmModel, film_ids) -> tuple[DataFrame, DataFrame]:
     return films, links
 
 
+def delete_members(model: C.FilmModel, dimension: str, member_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove people, genres, countries, companies or languages and exactly their link rows.
+
+    ``member_ids`` has a ``member_id`` column.  Returns (remaining members of all
+    dimensions, remaining links); films stay.
+    """
+    gone = member_ids.select(F.lit(dimension).alias("dimension"), "member_id").distinct()
+    members = model.members.select("dimension", "member_id", "name").join(gone, ["dimension", "member_id"], "left_anti")
+    relations = [relation for relation, (_, dim, _) in C.RELATIONS.items() if dim == dimension]
+    touched = F.col("relation").isin(relations)
+    links = model.links.where(touched).join(gone, "member_id", "left_anti").unionByName(model.links.where(~touched))
+    return members, links
+
+
 def _people_lists(raw: DataFrame, min_year: int, language: str) -> DataFrame:
     rows = C.filter_rows(raw, min_year, language)
     lists = {"actor": "star", "director": "director", "writer": "writer"}
@@ -189,12 +204,12 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_catalog(spark, f"{folder.rstrip('/')}/film_rows.parquet")
 
 
-def run_load_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load of ``folder``/film_rows.parquet into a fresh folder under the checkpoint folder.
+def run_load_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Full load of ``folder``/film_rows.parquet into ``target`` (by default a new folder under the checkpoint folder).
 
     The session's model of the folder is reused when it has already been built.
     """
-    return load_catalog(spark, f"{folder.rstrip('/')}/film_rows.parquet", scratch_path(spark, "film-model"),
+    return load_catalog(spark, f"{folder.rstrip('/')}/film_rows.parquet", target or scratch_path(spark, "film-model"),
                         model=C.model_of(spark, folder))
 
 
@@ -224,11 +239,9 @@ def run_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the model into a fresh folder under the checkpoint folder and audits the tables as written."""
-    model = C.model_of(spark, folder)
     target = scratch_path(spark, "film-model")
-    names = model.tables()
-    write_tables(names, target)
-    return check_integrity(read_tables(spark, target, names), film_crew(_raw(spark, folder)))
+    run_load_catalog(spark, folder, target)
+    return check_integrity(C.FilmModel.from_tables(spark, target).tables(), film_crew(_raw(spark, folder)))
 
 
 def run_extend_people(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,13 +249,15 @@ def run_extend_people(spark: SparkSession, folder: str) -> DataFrame:
     return extend_people(existing, C.model_of(spark, folder))
 
 
-def run_cascade_delete(spark: SparkSession, folder: str, year: int = 2001) -> DataFrame:
+def run_cascade_delete(spark: SparkSession, folder: str, year: int = 2001, target: str | None = None) -> DataFrame:
     """Deletes the films of one year (by default 2001), writes the films and links that remain, and returns the links."""
     model = C.model_of(spark, folder)
     films, links = cascade_delete(model, model.films.where(F.col("year") == year).select("film_id"))
-    target = scratch_path(spark, "after-delete")
-    write_tables({"films": films, "film_links": links}, target)
-    return spark.read.parquet(f"{target}/film_links")
+    target = target or scratch_path(spark, "after-delete")
+    load = new_load()
+    write_tables({"films": films, "film_links": links}, target, load)
+    publish(spark, target, load)
+    return read_tables(spark, target, ["film_links"])["film_links"]
 
 
 def run_filter_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -240,10 +240,10 @@ def export_report(report: DataFrame, path: str) -> DataFrame:
     return done
 
 
-def run_awards_by_company_country(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+def run_awards_by_company_country(spark: SparkSession, folder: str, n: int = 20, target: str | None = None) -> DataFrame:
     """The report as scheduled: films from 2000 up to the current year, exported as CSV."""
     report = awards_by_company_country(model_of(spark, folder), 2000, _dt.date.today().year, n=n)
-    return export_report(report, scratch_path(spark, "awards-by-company-country"))
+    return export_report(report, target or scratch_path(spark, "awards-by-company-country"))
 
 
 def run_actor_metrics(spark: SparkSession, folder: str) -> DataFrame:

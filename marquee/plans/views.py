@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.views import has, view_rows, view_totals, with_key_count
-from marquee.session import checkpoint_dir
+from marquee.session import scratch_path
 from marquee.sources import documents as D
-from marquee.sources.state import input_state
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,36 +347,16 @@ def flat_lookups(flat: DataFrame, year: int, actor: str, genre: str) -> DataFram
 
 # ---- jobs over a store folder ---------------------------------------------------------
 
-_PARSED: dict = {}
-
-
-def _parsed_once(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
-    """One kind of document of ``folder``'s store, parsed and typed once while the store's files stay the same.
-
-    Bodies are parsed from JSON a single time and the typed rows checkpointed, so
-    the many views and searches over the same store read typed columns instead
-    of parsing every body again.
-    """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
-    state = input_state(spark, f"{folder.rstrip('/')}/doc_store.parquet")
-    seen, docs = _PARSED.get(key, (None, None))
-    if seen != state:
-        checkpoint_dir(spark)
-        docs = build(_store(spark, folder)).checkpoint(eager=True)
-        _PARSED[key] = state, docs
-    return docs
-
-
 def _films(spark, folder):
-    return _parsed_once(spark, folder, "film", D.film_documents)
+    return D.film_documents(_store(spark, folder))
 
 
 def _flat(spark, folder):
-    return _parsed_once(spark, folder, "flat", D.flat_documents)
+    return D.flat_documents(_store(spark, folder))
 
 
 def _people(spark, folder):
-    return _parsed_once(spark, folder, "person", D.person_documents)
+    return D.person_documents(_store(spark, folder))
 
 
 def run_view_by_year(spark, folder): return view_by_year(_films(spark, folder))
@@ -461,7 +440,9 @@ def run_invalid_documents(spark, folder):
     return D.invalid_bodies(_store(spark, folder))
 
 
-def run_read_documents(spark, folder, kind: str = "filme"):
+def run_read_documents(spark, folder, kind: str = "filme", quarantine: str | None = None):
+    """Documents of one kind; live ones whose body isn't valid JSON are written to ``quarantine`` (by default a new folder)."""
+    D.invalid_bodies(_store(spark, folder)).write.parquet(quarantine or scratch_path(spark, "invalid-documents"))
     return D.read_documents(_store(spark, folder), kind)
 
 

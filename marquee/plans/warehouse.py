@@ -311,9 +311,9 @@ def _star(spark, folder) -> Star:
     return build_star(model_of(spark, folder))
 
 
-def run_build_star(spark, folder):
+def run_build_star(spark, folder, target: str | None = None):
     """Builds and writes the star schema (fact, nine dimensions, five bridges); returns the written fact."""
-    target = scratch_path(spark, "star")
+    target = target or scratch_path(spark, "star")
     write_star(_star(spark, folder), target)
     return spark.read.parquet(f"{target}/fact_film")
 def run_time_dimension(spark, folder): return time_dimension(model_of(spark, folder).films)

@@ -1,11 +1,11 @@
-"""Session helpers: the shared checkpoint folder and fresh output folders beneath it."""
+"""Session helpers: the shared checkpoint folder, and fresh outputs and stored rows beneath it."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder, for job outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, computed once into Parquet under the checkpoint folder and read back from there.
+
+    Like a checkpoint this cuts the lineage and survives lost executors; later
+    reads also take only the columns and row groups that they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

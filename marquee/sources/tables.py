@@ -1,41 +1,67 @@
-"""The normalized model as a folder of Parquet tables, one subfolder per table."""
+"""The normalized model as Parquet tables: each full load in a folder of its own, grown by deliveries.
+
+Rows lie at ``<target>/<load>/<table>/delivery=<n>``; a full load is delivery 0.
+``<target>/published`` gains one row after everything of a load or delivery is
+written, and readers see only what is published.  A job that fails midway thus
+changes nothing, and its retry replaces the rows that it left.  One job at a
+time may write to a target.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
+
+PUBLISHED_SCHEMA = "version long, load string, delivery long"
 
 
-def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "overwrite", parallel: int = 4) -> None:
-    """Write each table to ``target``/<name>; "overwrite" is a full refresh, "append" adds rows.
+def new_load() -> str:
+    """An unused folder name for a full load."""
+    return f"load-{uuid.uuid4().hex}"
 
-    Parents are written before link tables, so a reader never finds links whose
-    films or members are not yet there.  Within each wave up to ``parallel``
-    tables are written at once as concurrent Spark jobs, so a small table's
-    write does not leave the cluster idle.
-    """
-    parents = sorted(n for n in tables if not n.startswith("film_"))
-    links = sorted(n for n in tables if n.startswith("film_"))
 
+def write_tables(tables: dict[str, DataFrame], target: str, load: str, delivery: int = 0, parallel: int = 4) -> None:
+    """Write each table's rows of one delivery; up to ``parallel`` tables are written at once as concurrent jobs."""
     def write(name: str) -> None:
-        tables[name].write.mode(mode).parquet(f"{target.rstrip('/')}/{name}")
-
-    for wave in (parents, links):
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            list(pool.map(write, wave))
-
-
-def read_tables(spark: SparkSession, source: str, names, schemas: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Read the named tables; a missing table reads as empty when its schema is given."""
-    out = {}
-    for name in names:
-        path = f"{source.rstrip('/')}/{name}"
-        try:
-            out[name] = spark.read.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND" or not schemas or name not in schemas:
-                raise
-            out[name] = spark.createDataFrame([], schemas[name])
-    return out
+        tables[name].write.mode("overwrite").parquet(f"{target.rstrip('/')}/{load}/{name}/delivery={delivery}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, tables))
+
+
+def published(spark: SparkSession, target: str) -> tuple[str, int] | None:
+    """The load in force at ``target`` and its last delivery; None where nothing has been published."""
+    try:
+        log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{target.rstrip('/')}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a damaged log isn't an empty one
+        return None
+    last = log.orderBy(F.desc("version")).first()
+    return last and (last["load"], last["delivery"])
+
+
+def publish(spark: SparkSession, target: str, load: str, delivery: int = 0) -> None:
+    """Put what has been written into force."""
+    path = f"{target.rstrip('/')}/published"
+    version = 1 if published(spark, target) is None else \
+        spark.read.schema(PUBLISHED_SCHEMA).parquet(path).agg(F.max("version")).first()[0] + 1
+    spark.createDataFrame([(version, load, delivery)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def read_tables(spark: SparkSession, target: str, names: Iterable[str],
+                state: tuple[str, int] | None = None) -> dict[str, DataFrame]:
+    """The named tables as published at ``target``, or as of ``state`` (a load and its last delivery)."""
+    state = state or published(spark, target)
+    if state is None:
+        raise FileNotFoundError(f"no published model at {target}")
+    load, last = state
+    return {
+        name: spark.read.parquet(f"{target.rstrip('/')}/{load}/{name}").where(F.col("delivery") <= last).drop("delivery")
+        for name in names
+    }

@@ -1,22 +1,20 @@
 """Load delivered catalogue chunks into an existing film model as a restartable stream.
 
-The model folder holds one Parquet table per kind of row -- ``films``,
-``members``, ``links``, ``rejects`` and ``doc_feed`` -- each partitioned by
-``batch_id``, plus ``tops``: the largest film id and member id per dimension as
-of each batch, a handful of rows that spare every micro-batch a scan of the
-whole films and members tables.  The initial model is written as batch -1.  Every micro-batch is
-cleaned, filtered and rejected exactly as a full load; each accepted row appends
-one new film whose id continues after the largest earlier id, in order of
-(chunk, arrived_at, source_id); names not yet known get member ids after the
-largest one.  Partitions are written with dynamic overwrite, so a micro-batch
-replayed after a failure replaces its own rows instead of adding them twice, and
-the stream's checkpoint makes a restart resume after the last committed batch.
+The stream grows the very tables of a full load, so every lookup and report over
+``FilmModel.from_tables`` sees delivered films too.  Three tables more are kept:
+``film_delivery`` (the chunk of each delivered film), ``rejected_rows`` and
+``doc_feed`` (what yearly statistics need of each film document).
+
+Each micro-batch is cleaned, filtered and rejected exactly as in a full load.
+Every accepted row appends one new film whose id continues after the largest
+earlier one, in order of (chunk, arrived_at, source_id); names not yet known get
+ids after the largest of their dimension.  A micro-batch is one delivery of the
+model: it is published after all its tables are written.  A replay of an
+unpublished one replaces its rows, and a replay of a published one does nothing.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +25,9 @@ from marquee.operators.skew import hot_keys, salted_join
 from marquee.plans import catalog as C
 from marquee.plans.documents import document_keys
 from marquee.plans.load import extend_people
-from marquee.session import scratch_path
+from marquee.session import scratch_path, stored
 from marquee.sources.catalog import CATALOG_COLUMNS
+from marquee.sources.tables import new_load, publish, published, read_tables, write_tables
 
 UPDATE_SCHEMA = T.StructType(
     [T.StructField("chunk", T.LongType()), T.StructField("arrived_at", T.TimestampType())]
@@ -37,47 +36,43 @@ UPDATE_SCHEMA = T.StructType(
 FEED_COLUMNS = ("doc_id", "film_id", "year", "rating", "minutes", "gross", "budget", "wins")
 
 
-def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def _tops(films: DataFrame, members: DataFrame) -> DataFrame:
-    """name ('film' or a dimension) and the largest id among the given rows."""
-    return films.agg(F.max("film_id").alias("top")).select(F.lit("film").alias("name"), "top").unionByName(
-        members.groupBy(F.col("dimension").alias("name")).agg(F.max("member_id").alias("top")))
-
-
 def _feed(films: DataFrame) -> DataFrame:
     tt = F.regexp_extract("link", "tt[0-9]+", 0)
     doc_id = F.concat(F.lit("film:"), F.when(tt != "", tt).otherwise(F.col("film_id").cast("string")))
     return films.select(doc_id.alias("doc_id"), *FEED_COLUMNS[1:])
 
 
+def _grown_by(films: DataFrame, members: DataFrame, links: DataFrame, locations: DataFrame,
+              film_location: DataFrame) -> dict[str, DataFrame]:
+    """The tables of a model made of these rows."""
+    model = C.FilmModel(films)
+    model.__dict__ |= {"films": films, "members": members, "links": links, "locations": locations,
+                       "film_location": film_location}
+    return model.tables()
+
+
 def write_initial_model(model: C.FilmModel, loaded_people: DataFrame, target: str) -> None:
-    """Write the base model as batch -1, with people ids taken from an already loaded dimension."""
-    target = target.rstrip("/")
-    people = extend_people(loaded_people, model)
+    """Publish the base model at ``target``, with people ids taken from an already loaded dimension."""
+    spark = model.films.sparkSession
+    people = stored(extend_people(loaded_people, model), "people")
     people_by_key = people.groupBy(name_key("name").alias("key")).agg(F.min("person_id").alias("new_id"))
     remap = model.people.select("person_id", name_key("name").alias("key")).join(people_by_key, "key").select(
         F.col("person_id").alias("member_id"), "new_id")
-    others = model.members.where(F.col("dimension") != "person").select("dimension", "member_id", "name")
-    members = others.unionByName(
+    members = model.members.where(F.col("dimension") != "person").select("dimension", "member_id", "name").unionByName(
         people.select(F.lit("person").alias("dimension"), F.col("person_id").alias("member_id"), "name"))
-    person_links = model.links.where(F.col("relation").isin("cast", "director", "writer")).join(remap, "member_id")
-    links = model.links.where(~F.col("relation").isin("cast", "director", "writer")).unionByName(
-        person_links.select("relation", "film_id", F.col("new_id").alias("member_id"), "position"))
-    base = F.lit(-1).alias("batch_id")
-    films = model.films.withColumn("chunk", F.lit(None).cast("bigint"))
-    _write(films.select("*", base), f"{target}/films")
-    _write(members.select("*", base), f"{target}/members")
-    _write(links.select("*", base), f"{target}/links")
-    _write(model.rejects.withColumn("chunk", F.lit(None).cast("bigint")).select("*", base), f"{target}/rejects")
-    _write(_tops(films, members).select("*", base), f"{target}/tops")
-    keys = document_keys(model).where(F.col("kind") == "film")
-    first = keys.groupBy("doc_id").agg(F.min("id").alias("film_id"))
-    _write(_feed(model.films.join(first.select("film_id"), "film_id", "left_semi")).select("*", base),
-           f"{target}/doc_feed")
+    of_people = F.col("relation").isin("cast", "director", "writer")
+    person_links = stored(model.links.where(of_people).join(remap, "member_id").select(
+        "relation", "film_id", F.col("new_id").alias("member_id"), "position"), "person-links")
+    tables = _grown_by(model.films, members, model.links.where(~of_people).unionByName(person_links),
+                       model.locations, model.film_location)
+    documents = document_keys(model).where(F.col("kind") == "film").groupBy("doc_id").agg(F.min("id").alias("film_id"))
+    load = new_load()
+    write_tables(tables | {
+        "film_delivery": model.films.select("film_id", F.lit(None).cast("bigint").alias("chunk")).limit(0),
+        "rejected_rows": model.rejects,
+        "doc_feed": _feed(model.films.join(documents.select("film_id"), "film_id", "left_semi")),
+    }, target, load)
+    publish(spark, target, load)
 
 
 class UpdateBatchWriter:
@@ -90,47 +85,61 @@ class UpdateBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        t = self.target
-        earlier = lambda name: spark.read.parquet(f"{t}/{name}").where(F.col("batch_id") < batch_id)
+        load, last = published(spark, self.target)
+        delivery = batch_id + 1
+        if delivery > last:
+            write_tables(self.additions(batch), self.target, load, delivery)
+            publish(spark, self.target, load, delivery)
+
+    def additions(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """The rows that the batch adds to each table of the published model."""
+        spark = batch.sparkSession
+        known = C.FilmModel.from_tables(spark, self.target)
         staged = C.stage(batch, self.min_year, self.language, carry=("chunk", "arrived_at"))
         numbered = assign_ids(staged, [F.col("reason").isNotNull(), "chunk", "arrived_at", *C.NUMBERING_ORDER],
                               "batch_seq")
-        tops = earlier("tops").groupBy("name").agg(F.max("top").alias("_top"))
-        top_film = F.coalesce(tops.where(F.col("name") == "film").agg(F.max("_top")).scalar(), F.lit(0))
-        accepted = (numbered.where(F.col("reason").isNull())
-                    .withColumn("film_id", top_film + F.col("batch_seq")).drop("batch_seq", "reason"))
-        model = C.FilmModel(staged)
-        model.__dict__["accepted"] = accepted
-        entries = model.entries
-        old_members = earlier("members")
-        old_keys = old_members.groupBy("dimension", name_key("name").alias("key")).agg(
-            F.min("member_id").alias("member_id"))
-        fresh = (entries.groupBy("dimension", "key")
-                 .agg(F.min(F.struct("film_id", "role_rank", "position", "name")).alias("first"))
-                 .join(old_keys, ["dimension", "key"], "left_anti").select("dimension", "key", "first.*"))
-        fresh = assign_ids(fresh, ["film_id", "role_rank", "position"], id_col="_rank", groups=["dimension"])
-        member_tops = tops.select(F.col("name").alias("dimension"), "_top")
-        new_members = fresh.join(F.broadcast(member_tops), "dimension", "left").select(
+        top_film = F.coalesce(known.films.agg(F.max("film_id")).scalar(), F.lit(0))
+        new = C.FilmModel(staged)
+        new.__dict__["accepted"] = accepted = (
+            numbered.where(F.col("reason").isNull())
+            .withColumn("film_id", top_film + F.col("batch_seq")).drop("batch_seq", "reason"))
+        places = new.location_entries.select(
+            F.lit("location").alias("relation"), F.lit("location").alias("dimension"), F.lit(0).alias("role_rank"), "*")
+        entries = new.entries.unionByName(places)
+        names = stored(entries.groupBy("dimension", "key").agg(
+            F.min(F.struct("film_id", "role_rank", "position", "name")).alias("first"),
+            F.count("*").alias("_entries")), "delivered-names")
+
+        members = known.members.select("dimension", "member_id", "key").unionByName(known.locations.select(
+            F.lit("location").alias("dimension"), F.col("location_id").alias("member_id"), "key"))
+        found = members.join(names.select("dimension", "key"), ["dimension", "key"], "left_semi").groupBy(
+            "dimension", "key").agg(F.min("member_id").alias("member_id"))
+        unknown = names.join(found, ["dimension", "key"], "left_anti").select("dimension", "key", "first.*")
+        ranked = assign_ids(unknown, ["film_id", "role_rank", "position"], id_col="_rank", groups=["dimension"])
+        tops = members.groupBy("dimension").agg(F.max("member_id").alias("_top"))  # one row per dimension
+        added = stored(ranked.join(F.broadcast(tops), "dimension", "left").select(
             "dimension", (F.coalesce("_top", F.lit(0)) + F.col("_rank")).alias("member_id"),
-            F.col("name").cast("string").alias("name"), "key")
-        ids = old_keys.unionByName(new_members.select("dimension", "key", "member_id"))
+            F.col("name").cast("string").alias("name"), "key"), "delivered-members")
+
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counts = entries.groupBy("dimension", "key").agg(F.count("*").alias("_entries"))
-        hot = hot_keys(counts, ["dimension", "key"], "_entries", partitions)
-        joined = salted_join(entries, ids, ["dimension", "key"], hot, buckets=min(partitions, C.SALT_BUCKETS),
-                             spread_by=["relation", "film_id", "position"])
-        links = joined.groupBy("relation", "film_id", "member_id").agg(
-            F.min("position").cast("int").alias("position"))
-        b = F.lit(batch_id).alias("batch_id")
-        films = accepted.select(*C.FILM_COLUMNS, "chunk")
-        _write(films.select("*", b), f"{t}/films")
-        _write(new_members.select("dimension", "member_id", "name", b), f"{t}/members")
-        _write(links.select("*", b), f"{t}/links")
-        _write(numbered.where(F.col("reason").isNotNull()).select("source_id", "title", "reason", "chunk", b),
-               f"{t}/rejects")
-        _write(_feed(films).select("*", b), f"{t}/doc_feed")
-        _write(_tops(films, new_members).unionByName(tops.select("name", F.col("_top").alias("top")))
-               .groupBy("name").agg(F.max("top").alias("top")).select("*", b), f"{t}/tops")
+        joined = salted_join(
+            entries, found.unionByName(added.select("dimension", "key", "member_id")), ["dimension", "key"],
+            hot_keys(names, ["dimension", "key"], "_entries", partitions), buckets=min(partitions, C.SALT_BUCKETS),
+            spread_by=["relation", "film_id", "position"])
+        links = stored(joined.groupBy("relation", "film_id", "member_id").agg(
+            F.min("position").cast("int").alias("position")), "delivered-links")
+        films = accepted.select(*C.FILM_COLUMNS)
+        place = F.col("dimension") == "location"
+        at_place = F.col("relation") == "location"
+        return _grown_by(
+            films, added.where(~place), links.where(~at_place),
+            added.where(place).select(F.col("member_id").alias("location_id"), "name"),
+            links.where(at_place).select("film_id", F.col("member_id").alias("location_id"), "position"),
+        ) | {
+            "film_delivery": accepted.select("film_id", "chunk"),
+            "rejected_rows": numbered.where(F.col("reason").isNotNull()).select("source_id", "title", "reason"),
+            "doc_feed": _feed(films),
+        }
 
 
 def stream_path(path: str) -> str:
@@ -161,8 +170,9 @@ def load_updates(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def appended_films(spark: SparkSession, target: str) -> DataFrame:
-    """Films appended by the stream (all batches after the initial model)."""
-    return spark.read.parquet(f"{target.rstrip('/')}/films").where(F.col("batch_id") >= 0).select(
+    """Films appended by the stream, with the chunk that brought each."""
+    tables = read_tables(spark, target, ["films", "film_delivery"])
+    return tables["films"].join(tables["film_delivery"], "film_id").select(
         "film_id", "chunk", "source_id", "title", "year", "rating", "gross")
 
 

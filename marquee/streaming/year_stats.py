@@ -2,30 +2,22 @@
 
 The state is one row per year holding the film count and the sums of rating,
 minutes, gross, budget and wins (missing values as 0); means are sums over
-counts, so partial results combine by weight.  Output mode is complete and each
-trigger replaces the result table; the checkpoint lets a stopped query resume.
+counts, so partial results combine by weight.  The stream follows the model's
+published deliveries, each of which is counted once however often it was tried;
+the checkpoint lets a stopped query resume.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.plans import catalog as C
 from marquee.plans import documents as D
 from marquee.session import scratch_path
+from marquee.sources.tables import PUBLISHED_SCHEMA
 from marquee.streaming.catalog_updates import stream_catalog_updates
 
-FEED_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.StringType()), T.StructField("film_id", T.LongType()),
-    T.StructField("year", T.IntegerType()), T.StructField("rating", T.DecimalType(3, 1)),
-    T.StructField("minutes", T.IntegerType()), T.StructField("gross", T.DecimalType(15, 2)),
-    T.StructField("budget", T.DecimalType(15, 2)), T.StructField("wins", T.IntegerType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
-
-
 def _zero(c: str, typ: str):
     return F.coalesce(F.col(c).cast(typ), F.lit(0).cast(typ))
 
@@ -56,33 +48,47 @@ def finish(state: DataFrame) -> DataFrame:
     )
 
 
-def refresh_year_stats(spark: SparkSession, feed: str, target: str, checkpoint: str,
-                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the document feed at ``feed`` into per-year statistics at ``target``; returns them.
+def _merged(states: DataFrame) -> DataFrame:
+    """Partial states added up, one row per year, in the column types of ``year_state``."""
+    sums = [f for f in states.schema.fields if f.name not in ("year", "load")]
+    return states.groupBy("year").agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums])
 
-    Each trigger takes every file that has arrived unless ``files_per_trigger``
-    bounds it; the state is one row per year either way.
-    """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(feed)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+def refresh_year_stats(spark: SparkSession, model: str, target: str, checkpoint: str) -> DataFrame:
+    """Add the film documents of each new delivery to the model at ``model`` to the statistics at ``target``.
 
-    query = (year_state(stream).writeStream.outputMode("complete").foreachBatch(publish)
+    Returns the statistics over everything published so far.  A new full load
+    starts them afresh.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        news = batch.orderBy("version").collect()  # one short row per delivery
+        if not news:
+            return
+        load = news[-1]["load"]
+        documents = spark.read.parquet(f"{model}/{load}/doc_feed").where(
+            F.col("delivery").isin([r["delivery"] for r in news if r["load"] == load]))
+        state = year_state(documents)
+        if batch_id > 0:
+            state = state.unionByName(latest(batch_id).where(F.col("load") == load).select(*state.columns))
+        _merged(state).withColumn("load", F.lit(load)).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    def latest(before: int | None = None) -> DataFrame:
+        states = spark.read.parquet(target)
+        if before is not None:
+            states = states.where(F.col("batch") < before)
+        return states.where(F.col("batch") == states.agg(F.max("batch")).scalar())
+
+    query = (spark.readStream.schema(PUBLISHED_SCHEMA).parquet(f"{model}/published").writeStream.foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return finish(spark.read.parquet(target))
+    return finish(latest())
 
 
 def run_refresh_year_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics over the documents of film_rows and of every film the update stream appends."""
-    model_dir = scratch_path(spark, "film-model-stream")
-    stream_catalog_updates(spark, folder, model_dir)
-    return refresh_year_stats(spark, f"{model_dir}/doc_feed", scratch_path(spark, "year-stats"),
-                              scratch_path(spark, "year-stats-checkpoint"))
+    model = scratch_path(spark, "film-model-stream")
+    stream_catalog_updates(spark, folder, model)
+    return refresh_year_stats(spark, model, scratch_path(spark, "year-stats"), scratch_path(spark, "year-stats-checkpoint"))
 
 
 # The statistics stated in plain SQL (DuckDB dialect): one document per film key

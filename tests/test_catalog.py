@@ -1,7 +1,11 @@
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import catalog as C
 from marquee.plans.load import check_integrity, extend_people, film_crew, load_summary, role_tables
+from marquee.sources.tables import read_tables
 from tests.conftest import catalog_rows, film
 
 
@@ -126,15 +130,50 @@ def test_full_load_writes_every_table_and_a_summary_that_counts_them(spark, scra
     model = build(spark, rows)
     films = load_catalog(spark, "unused", f"{scratch}/model", model=model)
     assert films.count() == 2
-    tables = {name: spark.read.parquet(f"{scratch}/model/{name}").count() for name in model.tables()}
-    summary = {r.measure: r.value for r in spark.read.parquet(f"{scratch}/model/load_summary").collect()}
+    written = lambda name: read_tables(spark, f"{scratch}/model", [name])[name]
+    tables = {name: written(name).count() for name in model.tables()}
+    summary = {r.measure: r.value for r in written("load_summary").collect()}
     assert {k[len("rows_"):]: int(v) for k, v in summary.items() if k.startswith("rows_")
             and k[len("rows_"):] in tables} == tables
     assert (summary["rows_read"], summary["rows_loaded"], summary["rows_failed"]) == (3.0, 2.0, 1.0)
-    assert spark.read.parquet(f"{scratch}/model/rejected_rows").collect()[0].reason == "null_title"
+    assert written("rejected_rows").collect()[0].reason == "null_title"
     # a second full load replaces the first one's rows instead of adding to them
     load_catalog(spark, "unused", f"{scratch}/model", model=model)
-    assert spark.read.parquet(f"{scratch}/model/films").count() == 2
+    assert written("films").count() == 2
+    # what is read back is the model that was built
+    rows = lambda m: {name: sorted(map(tuple, df.collect()), key=str) for name, df in m.tables().items()}
+    assert rows(C.FilmModel.from_tables(spark, f"{scratch}/model")) == rows(model)
+
+
+def test_a_failed_load_leaves_the_earlier_model_in_force(spark, scratch, monkeypatch):
+    from marquee.plans import load
+
+    load.load_catalog(spark, "unused", scratch, model=build(spark, [film(1)]))
+    monkeypatch.setattr(load, "load_summary", lambda *args: 1 / 0)  # the load ends after most tables are written
+    with pytest.raises(ZeroDivisionError):
+        load.load_catalog(spark, "unused", scratch, model=build(spark, [film(1), film(2)]))
+    assert C.FilmModel.from_tables(spark, scratch).films.count() == 1
+
+
+def test_a_written_model_is_scanned_only_for_what_a_lookup_needs(spark, scratch):
+    from marquee.plans import load, lookups
+
+    load.load_catalog(spark, "unused", scratch, model=build(spark, [film(1, gross_world_wide="5"), film(2)]))
+    top = lookups.top_grossing(C.FilmModel.from_tables(spark, scratch))
+    assert [r.title for r in top.collect()] == ["Film 1"]
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert len(scans) == 1 and "source_id" not in scans[0] and "budget" not in scans[0]
+
+
+def test_deleting_members_removes_exactly_their_links(spark):
+    from marquee.plans.load import delete_members
+
+    model = build(spark, [film(1, star="Ana, Bo", director="Ana", genre="Drama")])
+    gone = model.people.where("name = 'Ana'").select(F.col("person_id").alias("member_id"))
+    members, links = delete_members(model, "person", gone)
+    assert {r.name for r in members.collect()} == {"Bo", "Drama", "English"}
+    assert {r.relation for r in links.collect()} == {"cast", "genre", "language"} and links.count() == 3
 
 
 def test_model_does_not_depend_on_partition_count(spark, data_dir):
