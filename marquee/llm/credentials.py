@@ -26,7 +26,7 @@ STRONG = {
 #: Kinds reported only beside a part that completes them.
 WEAK = {
     "user": r"""\b(?i:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+    "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
     "endpoint": r"\b(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+",
 }
 #: The part that each kind plays, and the parts that complete each weak kind.
