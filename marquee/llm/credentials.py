@@ -2,8 +2,9 @@
 
 An access identifier, a secret and the endpoint they open are often written near each other.  Labelled
 secrets, access identifiers and long hexadecimal runs are reported wherever they stand.  A user name, a
-bare key-like string or an address with a path is a weak candidate: it is reported only if an
-interval join finds a complementary part within its scope, ``SCOPE`` characters on either side.
+bare key-like string, an address, a short labelled secret or a login inside an address is a weak
+candidate: it is reported only if an interval join finds a complementary part within its scope,
+``SCOPE`` characters on either side.  A login always has its own address to complete it.
 Everything runs as built-in expressions.
 """
 
@@ -23,16 +24,36 @@ STRONG = {
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"(?<![0-9a-f])[0-9a-f]{16,}",
 }
-#: Kinds reported only beside a part that completes them.
+#: Kinds reported only beside a part that completes them.  The last two are read off the matches of others.
 WEAK = {
     "user": r"""\b(?i:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
     "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
-    "endpoint": r"\b(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+",
+    "endpoint": r"\b(?:https?|s?ftps?|postgres(?:ql)?|mysql|mariadb|mongodb|rediss?|amqps?|s3)(?:\+[a-z0-9]+)?://[^\s\"'<>]+",
+    "short": None,
+    "login": None,
 }
 #: The part that each kind plays, and the parts that complete each weak kind.
-ROLE = {"assign": "secret", "hex": "secret", "access": "identifier", "user": "name", "key": "bare key", "endpoint": "endpoint"}
-COMPLETED_BY = {"user": ["secret", "bare key"], "key": ["identifier", "name"], "endpoint": ["identifier", "secret"]}
+ROLE = {
+    "assign": "secret",
+    "hex": "secret",
+    "access": "identifier",
+    "user": "name",
+    "key": "bare key",
+    "endpoint": "endpoint",
+    "short": "weak secret",
+    "login": "weak secret",
+}
+COMPLETED_BY = {
+    "user": ["secret", "bare key", "weak secret"],
+    "key": ["identifier", "name"],
+    "endpoint": ["identifier", "secret", "weak secret"],
+    "short": ["name", "endpoint"],
+    "login": ["name", "endpoint"],
+}
+#: Labelled values of fewer characters are of the kind short.
 SHORTEST_VALUE = 12
+#: The scheme of an address, and the user (may be empty) and password behind it.
+LOGIN = r"^([a-z0-9+]+://)([^\s/?#:@]*:[^\s/?#]+)@"
 
 
 def _choice(values: dict[str, str], column: str) -> Column:
@@ -44,7 +65,8 @@ def linked(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Both sides are cut into stretches of text of twice the scope's length, so that spans in reach of each
     other share a stretch; the join is on stretches, and compares distances only within one.
-    A name and a bare key, both weak, complete each other; all else needs a strong part.
+    Names complete bare keys and weak secrets, and these complete names; endpoints and weak secrets complete
+    each other; all else needs a strong part.
     """
     stretch = 2 * scope
     over = lambda margin: F.explode(F.sequence(F.floor((F.col("start") - margin) / stretch), F.floor((F.col("end") + margin) / stretch)))
@@ -59,6 +81,18 @@ def linked(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     return weak.join(parts, same & near, "left_semi").select("row", "kind", "start", "end").distinct()
 
 
+def _told_apart(found: DataFrame) -> DataFrame:
+    """``found`` (row, kind, start, end, found) with short labelled values and logins inside addresses as kinds of their own."""
+    value = F.regexp_replace("found", "^" + LABEL, "")
+    short = (F.col("kind") == "assign") & (F.length(value) < SHORTEST_VALUE)
+    # a label before an address ("token: https://...") has no value of its own
+    found = found.where(~(short & value.isin("http", "https"))).withColumn("kind", F.when(short, "short").otherwise(F.col("kind")))
+    scheme, login = (F.length(F.regexp_extract("found", LOGIN, group)).cast("long") for group in (1, 2))
+    inside = F.struct(F.lit("login").alias("kind"), (F.col("start") + scheme).alias("start"), (F.col("start") + scheme + login).alias("end"))
+    spans = F.array(F.struct("kind", "start", "end"), F.when((F.col("kind") == "endpoint") & (login > 0), inside))
+    return found.select("row", F.explode(F.array_compact(spans)).alias("span")).select("row", "span.*")
+
+
 def credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Per document: doc_id, text_key and ``spans``, an array of (start, rank, end, kind) in order.
 
@@ -67,12 +101,11 @@ def credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     columns are ignored.
     """
     kinds = {**STRONG, **WEAK}
+    patterns = {kind: pattern for kind, pattern in kinds.items() if pattern}
     text = whole_text()
-    rows = docs.select("doc_id", text_key().alias("text_key"), *[matches(text, p).alias(k) for k, p in kinds.items()])
+    rows = docs.select("doc_id", text_key().alias("text_key"), *[matches(text, p).alias(k) for k, p in patterns.items()])
     rows = settled(rows.withColumn("row", F.monotonically_increasing_id()))
-    value = F.length(F.regexp_replace("found", "^" + LABEL, ""))
-    found = placed(rows, {k: k for k in kinds}, "row").where((F.col("kind") != "assign") | (value >= SHORTEST_VALUE))
-    found = settled(found.drop("found"))
+    found = settled(_told_apart(placed(rows, {k: k for k in patterns}, "row")))
     reported = found.where(F.col("kind").isin(*STRONG)).unionByName(linked(found, scope))
     rank = _choice({k: str(i) for i, k in enumerate(kinds)}, "kind").cast("int")
     spans = reported.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("spans"))
