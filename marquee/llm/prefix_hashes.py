@@ -3,7 +3,8 @@
 The hashes of all prefixes of a text, modulo a prime, give the hash of any span by subtraction.  Spans
 are then compared in constant time, and the longest common extension of two places is found by binary
 search.  A fingerprint keeps the hashes of prefixes and suffixes of growing lengths, so two fingerprints
-show how far their texts agree from either end.
+show how far their texts agree from either end, and the hashes of all pieces between places that the
+content decides, so they show what agrees between changes, too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ BASES = (1_000_003, 1_299_709)
 #: Lengths kept in a fingerprint: all up to the first number, then growing by the ratio.
 DENSE, RATIO = 16, 1.2
 DIGITS = 6
+#: A piece starts where the hash of the next ``WINDOW`` characters is the lowest within ``REACH`` places on either side.
+WINDOW, REACH = 8, 16
 
 
 @functools.lru_cache(8)
@@ -88,14 +91,27 @@ class PrefixHashes:
             low, high = (middle, high) if self.same(start, other, at, middle) else (low, middle - 1)
         return low
 
+    def pieces(self) -> np.ndarray:
+        """Rows of hash and number of characters, one per distinct piece, in order of the hashes; repeated pieces add up."""
+        starts = np.arange(max(self.size - WINDOW + 1, 0))
+        marks = self.spans(starts, starts + WINDOW)
+        lowest = np.pad(marks, (REACH, REACH - 1), constant_values=PRIMES[0])
+        width = 1
+        while width < 2 * REACH:
+            lowest = np.minimum(lowest[:-width], lowest[width:])
+            width *= 2
+        bounds = np.unique(np.concatenate([[0], np.flatnonzero(marks == lowest), [self.size]]))
+        hashes, which = np.unique(self.spans(bounds[:-1], bounds[1:]), return_inverse=True)
+        return np.stack([hashes, np.bincount(which, np.diff(bounds), len(hashes)).astype(np.uint64)], 1)
+
     def fingerprint(self) -> str:
-        """Length and hash of the whole text, then hashes of prefixes and suffixes of growing lengths."""
+        """Length and hash of the whole text, hashes of prefixes and suffixes of growing lengths, and the pieces."""
         lengths = grid(self.bits)
         lengths = lengths[lengths <= self.size]
         ends = np.concatenate([self.spans(np.zeros_like(lengths), lengths), self.spans(self.size - lengths, np.full_like(lengths, self.size))])
         whole = "".join(f"{int(self.spans(0, self.size, w)):08x}" for w in range(len(PRIMES)))
         kept = (ends & np.uint64(16**DIGITS - 1)).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
-        return f"{self.size:x}.{whole}.{kept}"
+        return f"{self.size:x}.{whole}.{kept}.{self.pieces().astype('>u4').tobytes().hex()}"
 
 
 def _agreed(a: str, b: str) -> int:
@@ -108,16 +124,23 @@ def _agreed(a: str, b: str) -> int:
     return low
 
 
+def _common_pieces(a: str, b: str) -> int:
+    """Number of characters in the pieces that two fingerprints share."""
+    (hashes_a, sizes_a), (hashes_b, sizes_b) = (np.frombuffer(bytes.fromhex(p), ">u4").astype(np.int64).reshape(-1, 2).T for p in (a, b))
+    _, at_a, at_b = np.intersect1d(hashes_a, hashes_b, assume_unique=True, return_indices=True)
+    return int(np.minimum(sizes_a[at_a], sizes_b[at_b]).sum())
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text (0 to 1) that two fingerprints show to agree, from the start and from the end."""
+    """Share of the longer text (0 to 1) that two fingerprints show to agree: from both ends, or in pieces if that is more."""
     if a == b:
         return 1.0
-    (size_a, _, kept_a), (size_b, _, kept_b) = a.split("."), b.split(".")
+    (size_a, _, kept_a, pieces_a), (size_b, _, kept_b, pieces_b) = a.split("."), b.split(".")
     longer = max(int(size_a, 16), int(size_b, 16))
     half_a, half_b = len(kept_a) // 2, len(kept_b) // 2
     lengths = np.concatenate([[0], grid(max(10, longer.bit_length()))])
     shared = lengths[_agreed(kept_a[:half_a], kept_b[:half_b])] + lengths[_agreed(kept_a[half_a:], kept_b[half_b:])]
-    return float(min(shared / longer, 1.0))
+    return float(min(max(shared, _common_pieces(pieces_a, pieces_b)) / longer, 1.0))
 
 
 def compared(text: Column, following: Column) -> Column:
