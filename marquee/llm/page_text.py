@@ -1,8 +1,8 @@
 """Main text of web pages, by what they don't share with their neighbours on the same host.
 
 Pages of one host carry the same menus and notices.  Each page is paired with the page of the nearest
-URL path, their lines of text are aligned by their longest common subsequence, and shared lines are
-deleted.  What a page itself marks is trusted first: lines within an article stay even where two
+URL path whose lines differ, their lines of text are aligned by their longest common subsequence, and
+shared lines are deleted.  Pages with the same lines count as one, at the first of their paths.  What a page itself marks is trusted first: lines within an article stay even where two
 addresses serve the same one, and lines within menus, footers, adverts and the like always go.
 """
 
@@ -143,7 +143,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url and ``text``, the lines of its article joined by line ends (empty if none).
 
     Null and empty pages have an empty text.  Pages without a URL, and the only page of a host, have no
-    neighbour and keep all lines that no mark excludes.  Repeated rows stay; other columns are ignored.
+    neighbour and keep all lines that no mark excludes; so do copies of one page without another on their host.  Repeated rows stay; other columns are ignored.
     """
     address = F.coalesce("url", F.lit(""))
     rows = pages.select(
@@ -153,12 +153,15 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(address, r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
         "html",
     )
-    key = F.struct("host", "path", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"))
     rows = rows.withColumn("lines", _lines(F.col("html"))).drop("html")
     rows = rows.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line.text)))
+    rows = rows.withColumn("content", F.xxhash64("host", "hashes"))
+    distinct = rows.groupBy("content").agg(F.first("host").alias("host"), F.min("path").alias("path"), F.first("hashes").alias("hashes"))
     near = {name: F.col(name) for name in ("host", "path", "hashes")}
-    rows = beside(rows, key, F.col("url"), {f"next_{n}": c for n, c in near.items()}, {f"last_{n}": c for n, c in near.items()})
+    distinct = beside(distinct, F.struct("host", "path", "content"), F.col("content"), {f"next_{n}": c for n, c in near.items()}, {f"last_{n}": c for n, c in near.items()})
     own = _own_lines(*map(F.col, ["hashes", "host", "path", "last_host", "last_path", "last_hashes", "next_host", "next_path", "next_hashes"]))
-    rows = rows.select("page_id", "url", "lines", own.alias("own"))
+    # excluded lines only hold their places from here on
+    placed = F.transform("lines", lambda line: F.struct(F.when(line.state >= 0, line.text).alias("text"), line.state.alias("state")))
+    rows = rows.select("page_id", "url", "content", placed.alias("lines")).join(distinct.select("content", own.alias("own")), "content")
     kept = F.filter("lines", lambda line, at: (line.state == 1) | ((line.state == 0) & F.array_contains("own", at)))
     return rows.select("page_id", "url", F.array_join(F.transform(kept, lambda line: line.text), "\n").alias("text"))
