@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Documents per language that a model learns from, at most, and bytes taken of each.
+#: Distinct texts per language that a model learns from, at most, and characters taken of each.
 SAMPLE, SAMPLE_BYTES = 400, 2048
 STRETCH = 96
 HIDDEN = 8
@@ -142,14 +142,17 @@ def learn(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int =
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
-    """Learn from documents with a known ``lang``, at most ``sample`` of each language; None if there are none.
+    """Learn from documents with a known ``lang``, at most ``sample`` distinct texts of each language; None if there are none.
 
-    The languages themselves must be few (they are the classes); documents are picked by a hash of their texts.
+    The languages themselves must be few (they are the classes).  A hash of each text decides whether it is
+    picked, and where in a long text the stretch to learn from starts.
     """
-    known = docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
-    spread = known.withColumn("pick", F.xxhash64("text"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    rows = spread.withColumn("nth", nth).where(F.col("nth") <= sample).select("lang", "text").toArrow()
+    known = docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", F.xxhash64("text").alias("pick"), "text")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    picked = known.select("lang", "pick").distinct().withColumn("nth", nth).where(F.col("nth") <= sample).drop("nth")
+    start = F.pmod("pick", F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1) + 1
+    stretch = F.col("text").substr(start.cast("int"), F.lit(SAMPLE_BYTES))
+    rows = known.join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min(stretch).alias("text")).select("lang", "text").toArrow()
     if not len(rows):
         return None
     rows = rows.sort_by([("lang", "ascending"), ("text", "ascending")])
