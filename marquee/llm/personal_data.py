@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Kinds found wherever they stand, in the order in which equal starts are listed.
 BASE = ("email", "ip", "card", "phone")
 #: Kinds that need the boundaries or cues around them: a card or phone number run together with other
-#: digits, a login inside an address, a bank account behind its name.
+#: digits, a login inside an address, a bank account behind a word that announces it.
 FURTHER = ("account", "number", "login", "iban")
 RANK = {kind: rank for rank, kind in enumerate(BASE + FURTHER)}
 
@@ -31,7 +31,20 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ONE_CARD = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
 _ONE_PHONE = re.compile(r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
-_IBAN = re.compile(r"[\s:=#.]{0,4}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+#: Words that announce a bank account, and what may stand between them and its number.
+ACCOUNT_WORDS = ("iban", "account", "acct", "a/c", "konto", "compte", "cuenta", "conto", "conta", "rekening")
+_NUMBER_WORD = re.compile(r"(?:nummer|\s?(?:number|num|no|nr|n°)\b)?[\s:=#.]{0,4}", re.I)
+_COUNTRY = re.compile(r"[A-Z]{2}(?=[0-9]{2})")
+#: Characters of an international account number, by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 @functools.lru_cache(1)
@@ -39,8 +52,11 @@ def _anchors() -> ahocorasick.Automaton:
     anchors = ahocorasick.Automaton()
     for digit in "0123456789":
         anchors.add_word(digit, "digit")
-    for word, kind in {"@": "at", "+": "plus", "://": "scheme", "IBAN": "iban", "Iban": "iban", "iban": "iban"}.items():
+    for word, kind in {"@": "at", "+": "plus", "://": "scheme"}.items():
         anchors.add_word(word, kind)
+    for word in ACCOUNT_WORDS:
+        for form in (word, word.capitalize(), word.upper()):
+            anchors.add_word(form, "iban")
     anchors.make_automaton()
     return anchors
 
@@ -51,6 +67,21 @@ def luhn(digits: str) -> bool:
     return sum(int(d) for d in digits[::-2]) % 10 == -sum(int(doubled[int(d)]) for d in digits[-2::-2]) % 10
 
 
+def _iban(text: str, start: int) -> int | None:
+    """Where an account number from ``start`` ends, if its check digits are right; other countries' may have any length."""
+    country = _COUNTRY.match(text, start)
+    if not country:
+        return None
+    size = IBAN_SIZES.get(country[0])
+    for length in [size] if size else range(34, 14, -1):
+        match = re.compile(rf"[A-Z0-9](?:\x20?[A-Z0-9]){{{length - 1}}}(?![A-Za-z0-9])").match(text, start)
+        if match:
+            code = match[0].replace(" ", "")
+            if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                return match.end()
+    return None
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if c.isdigit())
 
@@ -99,11 +130,11 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
             if last >= free["login"] and (match := _LOGIN.match(text, last + 1)):
                 add("login", match.start(), match.end())
                 free["login"] = match.end()
-        elif last >= free["iban"] and (match := _IBAN.match(text, last + 1)):
-            free["iban"] = match.end()
-            code = match[1].replace(" ", "")
-            if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
-                add("iban", match.start(1), match.end(1))
+        elif last >= free["iban"]:
+            start = _NUMBER_WORD.match(text, last + 1).end()
+            if end := _iban(text, start):
+                add("iban", start, end)
+                free["iban"] = end
     return sorted(found)
 
 
