@@ -110,7 +110,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     chosen = (
         labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow()  # bounded by ``sample``
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").dropDuplicates(["doc_id", "text"])
+    rows = rows.orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(sample).toArrow()  # ids may repeat with other texts
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return learn(rows["text"].to_pylist(), rows["quality"].to_pylist())
 
