@@ -11,13 +11,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, credentials, decontamination, language, page_text, personal_data, prefix_hashes, quality, simhash, token_counts
+from marquee.llm import (
+    alignment, bpe, credentials, decontamination, language, ngram_trie, page_text, personal_data, prefix_hashes, quality, resampling, simhash, token_counts,
+)
 from marquee.llm.frames import digest, read_table, whole_text
 from marquee.llm.neighbours import beside
 from marquee.llm.spans import listed
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
@@ -121,3 +124,22 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         digest(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark, with every document's weight."""
+    return resampling.resampled(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of the documents outside the held-out tenth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram_trie.train(docs.where(~_held_out(10, 0)))
+    found = docs.select("doc_id", _held_out(10, 0).alias("held_out"), ngram_trie.score(F.col("text"), model).alias("s"))
+    total = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
+    return found.select("doc_id", "held_out", "s.n_tokens", "s.n_known", total, "s.base_score", "s.score")
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document."""
+    return alignment.token_links(read_table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_VOCABULARY))
