@@ -34,7 +34,11 @@ PRIOR = 300.0
 STEPS = 2048
 #: Distinct words or pairs that a task holds before it passes their counts on.
 HELD = 2_000_000
+#: Sums that travel in one row.
+PACKED = 4096
 _U = np.uint64
+#: Turns the order of unsigned numbers into that of signed ones.
+_SIGN = _U(1 << 63)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -59,6 +63,18 @@ def _select(words: np.ndarray, before: np.ndarray, nth: np.ndarray, ones: bool)
     return at * 64 + inside.astype(np.int64)
 
 
+def _window(words: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The 64 bits from each position on."""
+    word, shift = start >> 6, (start & 63).astype(_U)
+    # a shift by 64 is undefined, so the next word moves in two steps
+    return (words[word] >> shift) | ((words[np.minimum(word + 1, len(words) - 1)] << _U(1)) << (_U(63) - shift))
+
+
+def _run(window: np.ndarray) -> np.ndarray:
+    """How many set bits each window begins with."""
+    return np.bitwise_count(window & ~(window + _U(1))).astype(np.int64)
+
+
 class EliasFano:
     """A strictly rising sequence of numbers: the low bits of each as they are, the high bits in unary."""
 
@@ -89,30 +105,45 @@ class EliasFano:
     def _low(self, at: np.ndarray) -> np.ndarray:
         if not self.bits:
             return np.zeros(len(at), np.int64)
-        offset = at * self.bits
-        word, shift = offset >> 6, (offset & 63).astype(_U)
-        # a shift by 64 is undefined, so the next word moves in two steps
-        both = (self.low[word] >> shift) | ((self.low[word + 1] << _U(1)) << (_U(63) - shift))
-        return (both & _U((1 << self.bits) - 1)).astype(np.int64)
+        return (_window(self.low, at * self.bits) & _U((1 << self.bits) - 1)).astype(np.int64)
 
     def get(self, at: np.ndarray) -> np.ndarray:
         """The numbers at these positions."""
         return ((_select(self.high, self.ones, at, True) - at) << self.bits) | self._low(at)
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
-        """Position of the first number that is at least each of ``values``; the length if there is none."""
+    def after(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers at these positions and at the ones behind them."""
+        place = _select(self.high, self.ones, at, True)
+        gap = _run(~_window(self.high, place + 1))
+        beyond = gap >= 64
+        step = np.where(beyond, 0, gap)
+        if beyond.any():
+            step[beyond] = _select(self.high, self.ones, at[beyond] + 1, True) - place[beyond] - 1
+        high = place - at
+        return (high << self.bits) | self._low(at), ((high + step) << self.bits) | self._low(at + 1)
+
+    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position of the first number that is at least each of ``values``, and whether it equals it.
+
+        The position is the length where no number is large enough.
+        """
         if not self.length:
-            return np.zeros(len(values), np.int64)
-        high = np.minimum(values >> self.bits, int(self.zeros[-1]) - 1)
-        start = np.where(high > 0, _select(self.high, self.zeros, np.maximum(high - 1, 0), False) - (high - 1), 0)
-        end = _select(self.high, self.zeros, high, False) - high
-        low = values & ((1 << self.bits) - 1)
-        low = np.where(values >> self.bits > high, 1 << self.bits, low)
+            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+        last = int(self.zeros[-1]) - 1  # no number has such high bits
+        high = np.minimum(values >> self.bits, last)
+        place = np.where(high > 0, _select(self.high, self.zeros, np.maximum(high - 1, 0), False), -1)
+        start = place - high + 1
+        size = _run(_window(self.high, place + 1))  # numbers with these high bits
+        many = size >= 64
+        if many.any():
+            size[many] = _select(self.high, self.zeros, high[many], False) - high[many] - start[many]
+        end = start + size
+        low, stop = values & ((1 << self.bits) - 1), end
         while (open_ := start < end).any():
             middle = (start + end) >> 1
             less = open_ & (self._low(np.minimum(middle, self.length - 1)) < low)
             start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
-        return start
+        return start, (start < stop) & (self._low(np.minimum(start, self.length - 1)) == low)
 
 
 # ---- files of arrays --------------------------------------------------------------------
@@ -166,10 +197,10 @@ class Vocabulary:
     words: int
     total: int
 
-    def ids(self, found: list[bytes]) -> np.ndarray:
-        """The number of each word, -1 for unknown ones."""
-        distinct = dict.fromkeys(found)
-        keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in distinct), _U, len(distinct))
+    def distinct(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each distinct word, -1 for unknown ones, and which of them stands at each place."""
+        places = dict.fromkeys(found)
+        keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in places), _U, len(places))
         out, order = np.full(len(keys), -1), keys.argsort()
         keys = keys[order]
         cuts = np.searchsorted(_part(keys, len(self.files)), np.arange(len(self.files) + 1))
@@ -178,8 +209,8 @@ class Vocabulary:
                 known, asked = _mapped(self.files[shard])["keys"], keys[cuts[shard] : cuts[shard + 1]]
                 at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
                 out[order[cuts[shard] : cuts[shard + 1]]] = np.where(known[at] == asked, self.offsets[shard] + at, -1)
-        numbers = dict(zip(distinct, out.tolist()))
-        return np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+        places = dict(zip(places, range(len(places))))
+        return out, np.fromiter(map(places.__getitem__, found), np.int64, len(found))
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """How often each word stands in the training texts; 0 for -1."""
@@ -216,12 +247,12 @@ def _search(level: dict[str, np.ndarray], context: np.ndarray, word: np.ndarray)
     """log10 of the probability of each pair in its shard, NaN where the pair isn't there."""
     contexts, pointers, successors = (EliasFano(level, name) for name in ("contexts", "pointers", "successors"))
     out = np.full(len(context), np.nan)
-    node = contexts.successor(context)
-    known = np.flatnonzero(contexts.get(np.minimum(node, contexts.length - 1)) == context)
-    start, end = pointers.get(node[known]), pointers.get(node[known] + 1)
+    node, known = contexts.successor(context)
+    known = np.flatnonzero(known)
+    start, end = pointers.after(node[known])
     base = np.where(start > 0, successors.get(np.maximum(start - 1, 0)) + 1, 0)
-    at = successors.successor(base + word[known])
-    hit = (at < end) & (successors.get(np.minimum(at, end - 1)) == base + word[known])
+    at, hit = successors.successor(base + word[known])
+    hit &= at < end
     out[known[hit]] = level["scores"][at[hit]] / -STEPS
     return out
 
@@ -238,74 +269,97 @@ class Model:
         """log10 of each known pair's probability; NaN for unknown pairs."""
         out = np.full(len(context), np.nan)
         asked = np.flatnonzero((context >= 0) & (word >= 0))
-        part = _pair_part(context[asked], word[asked], len(self.files))
-        asked = asked[order := np.lexsort((word[asked], context[asked], part))]
-        cuts = np.searchsorted(part[order], np.arange(len(self.files) + 1))
+        asked = asked[_order(context[asked], word[asked])]
+        new = _changes(context[asked], word[asked])
+        first = asked[new]  # each distinct pair is searched once
+        part, found = _pair_part(context[first], word[first], len(self.files)), np.full(len(first), np.nan)
+        dealt = part.argsort(kind="stable")
+        cuts = np.searchsorted(part[dealt], np.arange(len(self.files) + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
             if self.files[shard]:
-                own = asked[cuts[shard] : cuts[shard + 1]]
-                out[own] = _search(_mapped(self.files[shard]), context[own], word[own])
+                own = dealt[cuts[shard] : cuts[shard + 1]]
+                found[own] = _search(_mapped(self.files[shard]), context[first[own]], word[first[own]])
+        out[asked] = found[new.cumsum() - 1]
         return out
 
-    def token_scores(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's count, and log10 of its probability without and with its context."""
-        counts = self.vocabulary.counts(word)
-        alone = np.log10(self.vocabulary.alone(counts))
-        unseen = alone + np.log10(self.prior / (self.vocabulary.counts(context) + self.prior))
-        known = self.pair_scores(context, word)
-        return counts, alone, np.where(np.isnan(known), unseen, known)
-
-
-def _summed(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows of ``keys`` in rising order, with the sum of their ``n``."""
-    order = np.lexsort(keys[::-1])
-    keys, n = [k[order] for k in keys], n[order]
-    first = np.ones(len(n), bool)
-    first[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    at = np.flatnonzero(first)
-    return [k[at] for k in keys], np.add.reduceat(n, at) if len(at) else n
-
-
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
-    """Sums of each shard from rows (shard, keys, n) that are sorted by shard."""
-    shard, held = -1, []
-
-    def merged():
-        *keys, n = (np.concatenate(c) for c in zip(*held))
-        return _summed(keys, n)
-
+    def token_scores(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token: whether it is known, and log10 of its probability without and with the token before it.
+
+        The first token stands behind an end.
+        """
+        ids, at = self.vocabulary.distinct([*found, END])
+        counts = self.vocabulary.counts(ids)
+        alone, unseen = np.log10(self.vocabulary.alone(counts)), np.log10(self.prior / (counts + self.prior))
+        at, before = at[:-1], np.roll(at, 1)[:-1]
+        pairs = self.pair_scores(ids[before], ids[at])
+        return (counts > 0)[at], alone[at], np.where(np.isnan(pairs), alone[at] + unseen[before], pairs)
+
+
+def _order(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The order by context, then word."""
+    width = int(word.max(initial=0)) + 1
+    if int(context.max(initial=0)) < 2**62 // width:
+        return (context * width + word).argsort()
+    return np.lexsort((word, context))
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return new
+
+
+def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Distinct pairs in order, with the sum of their ``n``, as three rows of numbers."""
+    order = _order(context, word)
+    context, word, n = context[order], word[order], n[order]
+    at = np.flatnonzero(_changes(context, word))
+    return np.stack([context[at], word[at], np.add.reduceat(n, at) if len(at) else n])
+
+
+def _dealt(part: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """Sums for several shards, some thousands packed into each row."""
+    order = part.argsort(kind="stable")
+    part, sums = part[order], sums[:, order]
+    cuts = [*np.flatnonzero(_changes(part)), len(part)]
+    pieces = [(start, min(start + PACKED, end)) for first, end in zip(cuts, cuts[1:]) for start in range(first, end, PACKED)]
+    return pa.record_batch({
+        "shard": pa.array([part[start] for start, _ in pieces], pa.int32()),
+        "sums": pa.array([sums[:, start:end].tobytes() for start, end in pieces], pa.binary()),
+    })
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The sums of each shard, from rows that are sorted by shard."""
+    shard, held, size = -1, [], 0
     for batch in batches:
-        part, *columns = (c.to_numpy() for c in batch.columns)
-        cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
-        for start, end in zip(cuts, cuts[1:]):
-            if part[start] != shard:
+        for part, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            if part != shard:
                 if held:
-                    yield shard, *merged()
-                shard, held = int(part[start]), []
-            held.append([c[start:end] for c in columns])
-            if len(held) > 1 and sum(len(h[0]) for h in held) > max(HELD, 2 * len(held[0][0])):
-                keys, n = merged()
-                held = [[*keys, n]]
+                    yield shard, _summed(*np.concatenate(held, axis=1))
+                shard, held, size = part, [], 0
+            held.append(np.frombuffer(packed, np.int64).reshape(3, -1))
+            size += held[-1].shape[1]
+            if size > max(HELD, 2 * held[0].shape[1]):
+                held = [_summed(*np.concatenate(held, axis=1))]
+                size = held[0].shape[1]
     if held:
-        yield shard, *merged()
+        yield shard, _summed(*np.concatenate(held, axis=1))
 
 
-def _written(rows: DataFrame, shards: int, folder: str, arrays: Callable[[list[np.ndarray], np.ndarray], dict[str, np.ndarray]]) -> dict[int, tuple[str, int, int]]:
+def _written(rows: DataFrame, shards: int, folder: str, arrays: Callable[..., dict[str, np.ndarray]]) -> dict[int, tuple[str, int, int]]:
     """Write each shard's sums to a file; returns per shard the file, its distinct keys and their total."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, n in _by_shard(batches):
-            yield pa.record_batch({"shard": [shard], "file": [_save(folder, arrays(keys, n))], "keys": [len(n)], "total": [int(n.sum())]})
+        for shard, sums in _by_shard(batches):
+            yield pa.record_batch({"shard": [shard], "file": [_save(folder, arrays(*sums))], "keys": [sums.shape[1]], "total": [int(sums[2].sum())]})
 
     dealt = rows.repartition(shards, "shard").sortWithinPartitions("shard")
     found = dealt.mapInArrow(write, "shard long, file string, keys long, total long").collect()  # a row per shard
     return {r["shard"]: (r["file"], r["keys"], r["total"]) for r in found}
 
 
-def _rows(part: np.ndarray, keys: dict[str, np.ndarray], n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": part.astype(np.int32), **keys, "n": n})
-
-
 def train(docs: DataFrame, prior: float = PRIOR) -> Model:
     """Learn from every text of ``docs``; null texts count as empty ones.
 
@@ -320,7 +374,8 @@ def train(docs: DataFrame, prior: float = PRIOR) -> Model:
 
         def rows() -> pa.RecordBatch:
             keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in found), _U, len(found))
-            return _rows(_part(keys, shards), {"key": keys.view(np.int64)}, np.fromiter(found.values(), np.int64, len(found)))
+            n = np.fromiter(found.values(), np.int64, len(found))
+            return _dealt(_part(keys, shards), np.stack([np.zeros_like(n), (keys ^ _SIGN).view(np.int64), n]))
 
         for batch in batches:
             for text in batch.column(0):
@@ -330,11 +385,10 @@ def train(docs: DataFrame, prior: float = PRIOR) -> Model:
                 found.clear()
         yield rows()
 
-    def word_arrays(keys: list[np.ndarray], n: np.ndarray) -> dict[str, np.ndarray]:
-        order = (keys := keys[0].view(_U)).argsort()
-        return {"keys": keys[order], "counts": n[order]}
+    def word_arrays(_: np.ndarray, keys: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+        return {"keys": keys.view(_U) ^ _SIGN, "counts": n}
 
-    level = _written(texts.mapInArrow(count_words, "shard int, key long, n long"), shards, folder, word_arrays)
+    level = _written(texts.mapInArrow(count_words, "shard int, sums binary"), shards, folder, word_arrays)
     files, words, totals = zip(*(level.get(shard, (None, 0, 0)) for shard in range(shards)))
     vocabulary = Vocabulary(list(files), np.cumsum([0, *words[:-1]]), sum(words), sum(totals))
 
@@ -342,26 +396,25 @@ def train(docs: DataFrame, prior: float = PRIOR) -> Model:
         held, size = [], 0
 
         def rows() -> pa.RecordBatch:
-            context, word = (np.concatenate(c) for c in zip(*held))
-            (context, word), n = _summed([context, word], np.ones(len(word), np.int64))
-            return _rows(_pair_part(context, word, shards), {"context": context, "word": word}, n)
+            context, word = np.concatenate(held, axis=1)
+            sums = _summed(context, word, np.ones_like(word))
+            return _dealt(_pair_part(*sums[:2], shards), sums)
 
         for batch in batches:
-            ids = vocabulary.ids([t for text in batch.column(0) for t in tokens(text.as_py())])
-            held.append((np.roll(ids, 1), ids))  # each text ends with the end, which stands before the next
-            size += len(ids)
+            ids, at = vocabulary.distinct([t for text in batch.column(0) for t in tokens(text.as_py())])
+            held.append(np.stack([np.roll(ids[at], 1), ids[at]]))  # each text ends with the end, which stands before the next
+            size += len(at)
             if size > HELD:
                 yield rows()
                 held, size = [], 0
         if size:
             yield rows()
 
-    def pair_arrays(keys: list[np.ndarray], n: np.ndarray) -> dict[str, np.ndarray]:
-        context, word = keys
+    def pair_arrays(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
         alone = vocabulary.alone(vocabulary.counts(word))
         return _pairs_level(context, word, np.log10((n + prior * alone) / (vocabulary.counts(context) + prior)))
 
-    level = _written(texts.mapInArrow(count_pairs, "shard int, context long, word long, n long"), shards, folder, pair_arrays)
+    level = _written(texts.mapInArrow(count_pairs, "shard int, sums binary"), shards, folder, pair_arrays)
     return Model(vocabulary, [level.get(shard, (None,))[0] for shard in range(shards)], prior)
 
 
@@ -379,11 +432,8 @@ def score(text: Column, model: Model) -> Column:
                 continue
             split = [tokens(text.as_py()) for text in batch]
             sizes = np.array(list(map(len, split)))
-            ids = model.vocabulary.ids([t for found in split for t in found])
-            context = np.roll(ids, 1)
-            context[0] = model.vocabulary.ids([END])[0]
-            counts, alone, within = model.token_scores(context, ids)
-            sums = [np.add.reduceat(c, sizes.cumsum() - sizes) for c in ((counts > 0).astype(np.int64), alone, within)]
+            columns = model.token_scores([t for found in split for t in found])
+            sums = [np.add.reduceat(c, sizes.cumsum() - sizes, dtype=kind) for c, kind in zip(columns, (np.int64, float, float))]
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *map(pa.array, sums)], fields=list(kind))
 
     scores.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

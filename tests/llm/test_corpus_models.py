@@ -93,12 +93,17 @@ def test_language_model_as_counts_in_memory(odd_docs, monkeypatch):
 
 def test_monotone_sequences_answer_as_sorted_arrays():
     draw = np.random.default_rng(3)
-    for size, top in ((1, 1), (1, 10**12), (5, 5), (300, 10**4), (4_000, 10**15), (64, 64), (1_000, 1_001)):
-        values = np.sort(draw.choice(top, size, replace=False)) if top < 10**6 else np.unique(draw.integers(0, top, size))
+    cases = [np.unique(draw.integers(0, top, size)) for size, top in ((1, 1), (1, 10**12), (300, 10**4), (4_000, 10**15), (3_000, 1_001))]
+    cases.append(np.concatenate([np.arange(300), 10**9 + np.arange(0, 10**6, 5000), [10**12]]))  # dense runs and wide gaps
+    for values in cases:
+        top = int(values[-1]) + 1
         sequence = ngram_trie.EliasFano(ngram_trie.EliasFano.parts(values, "v"), "v")
         assert (sequence.get(np.arange(len(values))) == values).all()
         asked = np.concatenate([values, values + 1, np.maximum(values - 1, 0), draw.integers(0, 2 * top + 2, 200), [0, 2**60]])
-        assert (sequence.successor(asked) == np.searchsorted(values, asked)).all()
+        at, exact = sequence.successor(asked)
+        assert (at == np.searchsorted(values, asked)).all() and (exact == np.isin(asked, values)).all()
+        for one, other in zip(sequence.after(np.arange(len(values) - 1)), (values[:-1], values[1:])):
+            assert (one == other).all()
 
 
 def plain_links(text, first, second):
