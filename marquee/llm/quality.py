@@ -8,7 +8,7 @@ characters), so that writing habits carry over to words never seen before.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,15 +52,15 @@ class Words(dict):
 
 
 def features(text: str, known: Words) -> np.ndarray:
-    """Hashed n-grams of a text, one entry per occurrence: words, outlines, pairs of outlines, and repeats."""
+    """Hashed n-grams of a text, one entry per occurrence: words, outlines, pairs of either, and repeats."""
     words = text.split()
     if not words:
         return np.zeros(0, np.int64)
     pairs = np.array([known[w] for w in words], np.uint64)
     spelling, outline = pairs[:, 0], pairs[:, 1]
-    neighbours = outline[:-1] * _MIX + outline[1:]
+    neighbours = [kind[:-1] * _MIX + kind[1:] for kind in (spelling, outline)]
     again = np.where(spelling[:-1] == spelling[1:], np.uint64(1), np.uint64(2)) * _MIX
-    return (np.concatenate([spelling, outline, neighbours, again]) >> np.uint64(20)).astype(np.int64) & (FEATURES - 1)
+    return (np.concatenate([spelling, outline, *neighbours, again]) >> np.uint64(20)).astype(np.int64) & (FEATURES - 1)
 
 
 @dataclass
@@ -75,15 +75,18 @@ class Model:
         return 1 / (1 + np.exp(-min(max(margin, -30.0), 30.0)))
 
 
-def learn(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Model:
-    """Fit a model to labels 0 and 1, one text at a time; both classes weigh the same in total."""
+def learn(labelled: Iterable[tuple[str | None, int]], epochs: int = EPOCHS) -> Model:
+    """Fit a model to labels 0 and 1, one text at a time; both classes weigh the same in total.
+
+    Only the features of each text are kept, so the texts may be read as they come.
+    """
     known, z, n = Words(), np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
-    target = np.array(labels, float)
-    share = min(max(target.mean(), 0.01), 0.99) if len(target) else 0.5
-    examples = []
-    for text in texts:
+    examples, target = [], []
+    for text, label in labelled:
         at, count = np.unique(features(text or "", known), return_counts=True)
-        examples.append((np.append(at, FEATURES), np.append(count / max(count.sum(), 1) ** 0.5, 1.0)))
+        examples.append((np.append(at, FEATURES).astype(np.int32), np.append(count / max(count.sum(), 1) ** 0.5, 1.0).astype(np.float32)))
+        target.append(float(label))
+    share = min(max(float(np.mean(target)), 0.01), 0.99) if target else 0.5
 
     def weights(at) -> np.ndarray:
         zs = z[at]
@@ -102,18 +105,31 @@ def learn(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> Model:
     return Model(fitted[:-1].astype(np.float32), float(fitted[-1]))
 
 
+def examples(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Texts with their labels, at most ``sample`` rows: repeats are dropped, the rest is chosen by hashes."""
+    chosen = (
+        labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    )
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").dropDuplicates(["doc_id", "text"])
+    return rows.orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(sample)  # ids may repeat with other texts
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from the labelled documents, or from ``sample`` of them where there are more.
 
     ``labels`` has doc_id and quality (0 or 1; others are ignored).  Without labels every text scores 0.5.
+    One task learns, reading the texts batch by batch; the driver receives the weights alone.
     """
-    chosen = (
-        labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").dropDuplicates(["doc_id", "text"])
-    rows = rows.orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(sample).toArrow()  # ids may repeat with other texts
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return learn(rows["text"].to_pylist(), rows["quality"].to_pylist())
+    rows = examples(docs, labels, sample).coalesce(1).sortWithinPartitions("doc_id", "text").select("text", "quality")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = learn((text.as_py(), label.as_py()) for batch in batches for text, label in zip(*batch.columns))
+        yield pa.record_batch({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    fitted = rows.mapInArrow(fit, "weights binary, bias double").first()
+    if fitted is None:
+        return learn([])
+    return Model(np.frombuffer(bytes(fitted["weights"]), np.float32), fitted["bias"])
 
 
 def score(text: Column, model: Model) -> Column:
