@@ -250,13 +250,14 @@ class FilmModel:
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, source: str) -> "FilmModel":
+    def from_tables(cls, spark: SparkSession, source: str, state: tuple[str, int] | None = None) -> "FilmModel":
         """The model last published at ``source``, with every delivery since; nothing is parsed or built again.
 
         Each table is read lazily, so a lookup scans only its own tables and columns.
         The steps of the load itself (staged, numbered and rejected rows) aren't part of it.
+        ``state`` (a load and a delivery) reads the model as it stood after that delivery.
         """
-        t = read_tables(spark, source, ["films", "locations", "film_location", *DIMENSION_TABLES.values(), *BRIDGE_TABLES.values()])
+        t = read_tables(spark, source, ["films", "locations", "film_location", *DIMENSION_TABLES.values(), *BRIDGE_TABLES.values()], state)
         model = cls(t["films"])
         members = [t[table].select(F.lit(dim).alias("dimension"), F.col(ID_COLUMNS[dim]).alias("member_id"), "name")
                    for dim, table in DIMENSION_TABLES.items()]
@@ -435,6 +436,15 @@ class FilmModel:
         }
 
 
+def model_of_tables(films: DataFrame, members: DataFrame, links: DataFrame, locations: DataFrame,
+                    film_location: DataFrame) -> FilmModel:
+    """The model made of these rows."""
+    model = FilmModel(films)
+    model.__dict__ |= {"films": films, "members": members, "links": links, "locations": locations,
+                       "film_location": film_location}
+    return model
+
+
 def build_model(raw: DataFrame, min_year: int = 2000, language: str = "English",
                 split_locations: bool = True) -> FilmModel:
     """The normalized film model of a raw catalogue."""
@@ -543,7 +553,7 @@ _ENTRY_RELATIONS = (
     ("genre", "genre", 0, "genres"), ("country", "country", 0, "countries"), ("company", "company", 0, "companies"),
     ("language", "language", 0, "languages"),
 )
-_ORDER_SQL = ", ".join(
+ORDER_SQL = ", ".join(
     f"{c} NULLS FIRST" for c in
     ("source_id", "title", "link", "year", "minutes", "mpa", *NUMERIC_SOURCES, *[f"_{a}_text" for a in _LIST_ARRAYS])
 )
@@ -588,7 +598,7 @@ staged AS (
   FROM typed
 ),
 accepted AS (
-  SELECT row_number() OVER (ORDER BY {_ORDER_SQL}) AS film_id, *
+  SELECT row_number() OVER (ORDER BY {ORDER_SQL}) AS film_id, *
   FROM staged WHERE reason IS NULL
 ),
 rejects AS (

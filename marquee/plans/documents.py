@@ -27,6 +27,17 @@ PERSON_PREFIX = "person:"
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 
+def film_doc_id() -> Column:
+    """A film's document id: its catalogue id in the link, or else its film_id."""
+    tt = F.regexp_extract("link", "tt[0-9]+", 0)
+    return F.concat(F.lit(FILM_PREFIX), F.when(tt != "", tt).otherwise(F.col("film_id").cast("string")))
+
+
+def person_doc_id() -> Column:
+    """A person's document id, from the name."""
+    return F.concat(F.lit(PERSON_PREFIX), slug(F.col("name").cast("string")))
+
+
 def document_keys(model: FilmModel) -> DataFrame:
     """kind, id, doc_id and whether another row of the same kind has the same doc_id.
 
@@ -35,15 +46,8 @@ def document_keys(model: FilmModel) -> DataFrame:
     cached = model._cache.get("document_keys")
     if cached is not None:
         return cached
-    tt = F.regexp_extract("link", "tt[0-9]+", 0)
-    films = model.films.select(
-        F.lit("film").alias("kind"), F.col("film_id").alias("id"),
-        F.concat(F.lit(FILM_PREFIX), F.when(tt != "", tt).otherwise(F.col("film_id").cast("string"))).alias("doc_id"),
-    )
-    people = model.people.select(
-        F.lit("person").alias("kind"), F.col("person_id").alias("id"),
-        F.concat(F.lit(PERSON_PREFIX), slug(F.col("name").cast("string"))).alias("doc_id"),
-    )
+    films = model.films.select(F.lit("film").alias("kind"), F.col("film_id").alias("id"), film_doc_id().alias("doc_id"))
+    people = model.people.select(F.lit("person").alias("kind"), F.col("person_id").alias("id"), person_doc_id().alias("doc_id"))
     keys = films.unionByName(people)
     counts = keys.groupBy("kind", "doc_id").agg(F.count("*").alias("_n"))
     out = keys.join(counts, ["kind", "doc_id"]).select(

@@ -17,8 +17,8 @@ from marquee.functions.text import name_key, sanitize_utf8, utrim
 from marquee.operators.ids import assign_ids
 from marquee.plans import catalog as C
 from marquee.session import scratch_path
-from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog
-from marquee.sources.tables import new_load, publish, read_tables, write_tables
+from marquee.sources.catalog import CATALOG_COLUMNS, null_missing, read_catalog, write_csv
+from marquee.sources.tables import list_tables, new_load, publish, read_tables, write_tables
 
 BRIDGES = {
     "film_cast": ("person_id", "people"),
@@ -68,16 +68,18 @@ def load_summary(model: C.FilmModel, tables: dict[str, DataFrame] | None = None)
 
 def load_catalog(spark: SparkSession, source: str, target: str, min_year: int = 2000,
                  language: str = "English", split_locations: bool = True,
-                 model: C.FilmModel | None = None) -> DataFrame:
+                 model: C.FilmModel | None = None, fmt: str = "parquet") -> DataFrame:
     """The whole load: read, filter, clean, reject and write the model; returns the written films.
 
+    ``source`` is a Parquet table, or with ``fmt`` "csv" a folder of exported CSV files.
+
     ``target`` receives a new folder with the tables, ``rejected_rows`` and
     ``load_summary``, published last: a load that fails midway leaves the earlier
     model in force.  ``FilmModel.from_tables`` reads the model back.  ``model``, when given, is
     the model already built from ``source`` with the same parameters, reused.
     """
     if model is None:
-        model = C.build_model(read_catalog(spark, source), min_year, language, split_locations)
+        model = C.build_model(read_catalog(spark, source, fmt, multiline=fmt == "csv"), min_year, language, split_locations)
     load = new_load()
     tables = model.tables()
     write_tables(tables | {"rejected_rows": model.rejects}, target, load)
@@ -154,20 +156,6 @@ def cascade_delete(model: C.FilmModel, film_ids) -> tuple[DataFrame, DataFrame]:
     return films, links
 
 
-def delete_members(model: C.FilmModel, dimension: str, member_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove people, genres, countries, companies or languages and exactly their link rows.
-
-    ``member_ids`` has a ``member_id`` column.  Returns (remaining members of all
-    dimensions, remaining links); films stay.
-    """
-    gone = member_ids.select(F.lit(dimension).alias("dimension"), "member_id").distinct()
-    members = model.members.select("dimension", "member_id", "name").join(gone, ["dimension", "member_id"], "left_anti")
-    relations = [relation for relation, (_, dim, _) in C.RELATIONS.items() if dim == dimension]
-    touched = F.col("relation").isin(relations)
-    links = model.links.where(touched).join(gone, "member_id", "left_anti").unionByName(model.links.where(~touched))
-    return members, links
-
-
 def _people_lists(raw: DataFrame, min_year: int, language: str) -> DataFrame:
     rows = C.filter_rows(raw, min_year, language)
     lists = {"actor": "star", "director": "director", "writer": "writer"}
@@ -189,6 +177,15 @@ def film_crew(raw: DataFrame, min_year: int = 2000, language: str = "English") -
     return _people_lists(raw, min_year, language).select("source_id", "name", "role")
 
 
+def export_catalog(raw: DataFrame, target: str, min_year: int = 2000, language: str = "English") -> DataFrame:
+    """Write the rows that pass the source filter as CSV files, and return them as read back from there.
+
+    All 23 columns stay text, character by character; missing-value tokens become null.
+    """
+    write_csv(C.filter_rows(raw, min_year, language).select(*CATALOG_COLUMNS), target, mode="errorifexists")
+    return null_missing(read_catalog(raw.sparkSession, target, "csv", multiline=True))
+
+
 def sanitize_text(raw: DataFrame) -> DataFrame:
     """Every catalogue column with invalid UTF-8 sequences dropped; nulls stay null."""
     return raw.select(*[sanitize_utf8(c).alias(c) for c in CATALOG_COLUMNS])
@@ -260,6 +257,18 @@ def run_cascade_delete(spark: SparkSession, folder: str, year: int = 2001, targe
     return read_tables(spark, target, ["film_links"])["film_links"]
 
 
+def run_export_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Exports ``folder``'s filtered catalogue as CSV (by default into a new folder) and reads it back."""
+    return export_catalog(_raw(spark, folder), target or scratch_path(spark, "catalogue-csv"))
+
+
+def run_read_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the model of ``folder``'s catalogue and lists what the saved tables hold."""
+    target = scratch_path(spark, "film-model")
+    run_load_catalog(spark, folder, target)
+    return list_tables(spark, target)
+
+
 def run_filter_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return C.filter_catalog(_raw(spark, folder))
 
@@ -295,7 +304,7 @@ def run_film_crew(spark: SparkSession, folder: str) -> DataFrame:
 # ---- the load's counts, get-or-create and deletion stated in plain SQL (DuckDB dialect) ----
 
 _LOCATIONS_CTE = C.FILM_LOCATIONS_SQL[:C.FILM_LOCATIONS_SQL.rindex("SELECT e.film_id")].rstrip()
-_MODEL_TABLES_SQL = _LOCATIONS_CTE + """,
+MODEL_TABLES_SQL = _LOCATIONS_CTE + """,
 film_location AS (
   SELECT e.film_id, l.location_id, CAST(min(e.position) AS INTEGER) AS position
   FROM location_entries e JOIN locations l USING (key) GROUP BY e.film_id, l.location_id
@@ -318,7 +327,8 @@ table_counts AS (
   UNION ALL SELECT 'film_location', count(*) FROM film_location
 )
 """
-LOAD_SUMMARY_SQL = _MODEL_TABLES_SQL + """,
+READ_TABLES_SQL = MODEL_TABLES_SQL + "SELECT t AS \"table\", n AS rows, true AS found FROM table_counts"
+LOAD_SUMMARY_SQL = MODEL_TABLES_SQL + """,
 heads AS (SELECT (SELECT count(*) FROM staged) AS rd, (SELECT count(*) FROM accepted) AS ld,
                  (SELECT count(*) FROM rejects) AS fl)
 SELECT 'rows_read' AS measure, CAST(rd AS DOUBLE) AS value FROM heads
@@ -341,7 +351,7 @@ UNION ALL
 SELECT (SELECT coalesce(max(person_id), 0) FROM existing) + row_number() OVER (ORDER BY member_id), name, true
 FROM fresh
 """
-CASCADE_DELETE_SQL = _MODEL_TABLES_SQL + """
+CASCADE_DELETE_SQL = MODEL_TABLES_SQL + """
 SELECT relation, film_id, member_id FROM links
 WHERE film_id NOT IN (SELECT film_id FROM accepted WHERE year = 2001)
 UNION ALL
@@ -349,6 +359,7 @@ SELECT 'location', film_id, location_id FROM film_location
 WHERE film_id NOT IN (SELECT film_id FROM accepted WHERE year = 2001)
 """
 
+EXPORT_CATALOG_SQL = C.FILM_MODEL_SQL + f"SELECT {', '.join(CATALOG_COLUMNS)} FROM kept"
 SANITIZE_TEXT_SQL = "SELECT id, title, director, star FROM film_rows"
 
 _DIMENSION_SQL = {
@@ -393,6 +404,6 @@ for _t, (_q, _parent) in _BRIDGE_SQL.items():
     ]
 _CHECKS.append(("film_crew", "role", "(SELECT count(*) FROM crew WHERE role IS NULL OR role NOT IN "
                                      "('actor', 'director', 'writer'))"))
-CHECK_INTEGRITY_SQL = _MODEL_TABLES_SQL + ",\ncrew AS (" + C.FILM_CREW_SQL[len(C.FILM_MODEL_SQL):] + ")\n" + (
+CHECK_INTEGRITY_SQL = MODEL_TABLES_SQL + ",\ncrew AS (" + C.FILM_CREW_SQL[len(C.FILM_MODEL_SQL):] + ")\n" + (
     " UNION ALL ".join(f"SELECT '{t}' AS \"table\", '{r}' AS rule, CAST({q} AS BIGINT) AS violations"
                        for t, r, q in _CHECKS))

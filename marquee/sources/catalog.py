@@ -16,6 +16,13 @@ CATALOG_COLUMNS = (
 )
 
 
+#: Rows of an exported CSV file.  A file whose texts may hold line breaks is read by one task.
+CSV_ROWS = 200_000
+#: Doubled quotes inside quoted fields, every blank kept, and line breaks inside quotes left as they are.
+CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Read the catalogue with every column as a string.
 
@@ -23,14 +30,7 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet", multiline
     ``multiline`` allows quoted newlines at the cost of one task per file.
     """
     if fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", multiline)
-            .option("inferSchema", False)
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
+        df = spark.read.options(**CSV_DIALECT, multiLine=multiline, inferSchema=False).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     present = set(df.columns)
@@ -50,7 +50,11 @@ def null_missing(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Export rows as CSV with a header; nested columns are written as JSON text."""
+    """Export rows as CSV with a header; nested columns are written as JSON text.
+
+    Every field is quoted, so commas, quotes, blanks and line breaks read back as they were.  Null and empty
+    text are both written as an empty field.
+    """
     out = df.select(
         *[
             F.to_json(F.col(f.name)).alias(f.name)
@@ -59,4 +63,4 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
             for f in df.schema.fields
         ]
     )
-    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    out.write.mode(mode).options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=CSV_ROWS).csv(path)

@@ -9,8 +9,9 @@ Each micro-batch is cleaned, filtered and rejected exactly as in a full load.
 Every accepted row appends one new film whose id continues after the largest
 earlier one, in order of (chunk, arrived_at, source_id); names not yet known get
 ids after the largest of their dimension.  A micro-batch is one delivery of the
-model: it is published after all its tables are written.  A replay of an
-unpublished one replaces its rows, and a replay of a published one does nothing.
+model, numbered after the one before, whoever made that: it is published after
+all its tables are written.  A replay of an unpublished one replaces its rows,
+and a replay of a published one does nothing.
 """
 
 from __future__ import annotations
@@ -20,37 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.text import name_key
-from marquee.operators.ids import assign_ids
-from marquee.operators.skew import hot_keys, salted_join
 from marquee.plans import catalog as C
 from marquee.plans.documents import document_keys
+from marquee.plans.growth import additions, document_feed
 from marquee.plans.load import extend_people
 from marquee.session import scratch_path, stored
 from marquee.sources.catalog import CATALOG_COLUMNS
-from marquee.sources.tables import new_load, publish, published, read_tables, write_tables
+from marquee.sources.tables import delivered_batch, new_load, publish, published, read_tables, write_tables
 
 UPDATE_SCHEMA = T.StructType(
     [T.StructField("chunk", T.LongType()), T.StructField("arrived_at", T.TimestampType())]
     + [T.StructField(c, T.StringType()) for c in CATALOG_COLUMNS]
 )
-FEED_COLUMNS = ("doc_id", "film_id", "year", "rating", "minutes", "gross", "budget", "wins")
-
-
-def _feed(films: DataFrame) -> DataFrame:
-    tt = F.regexp_extract("link", "tt[0-9]+", 0)
-    doc_id = F.concat(F.lit("film:"), F.when(tt != "", tt).otherwise(F.col("film_id").cast("string")))
-    return films.select(doc_id.alias("doc_id"), *FEED_COLUMNS[1:])
-
-
-def _grown_by(films: DataFrame, members: DataFrame, links: DataFrame, locations: DataFrame,
-              film_location: DataFrame) -> dict[str, DataFrame]:
-    """The tables of a model made of these rows."""
-    model = C.FilmModel(films)
-    model.__dict__ |= {"films": films, "members": members, "links": links, "locations": locations,
-                       "film_location": film_location}
-    return model.tables()
-
-
 def write_initial_model(model: C.FilmModel, loaded_people: DataFrame, target: str) -> None:
     """Publish the base model at ``target``, with people ids taken from an already loaded dimension."""
     spark = model.films.sparkSession
@@ -63,83 +45,36 @@ def write_initial_model(model: C.FilmModel, loaded_people: DataFrame, target: st
     of_people = F.col("relation").isin("cast", "director", "writer")
     person_links = stored(model.links.where(of_people).join(remap, "member_id").select(
         "relation", "film_id", F.col("new_id").alias("member_id"), "position"), "person-links")
-    tables = _grown_by(model.films, members, model.links.where(~of_people).unionByName(person_links),
-                       model.locations, model.film_location)
+    tables = C.model_of_tables(model.films, members, model.links.where(~of_people).unionByName(person_links),
+                               model.locations, model.film_location).tables()
     documents = document_keys(model).where(F.col("kind") == "film").groupBy("doc_id").agg(F.min("id").alias("film_id"))
     load = new_load()
     write_tables(tables | {
-        "film_delivery": model.films.select("film_id", F.lit(None).cast("bigint").alias("chunk")).limit(0),
         "rejected_rows": model.rejects,
-        "doc_feed": _feed(model.films.join(documents.select("film_id"), "film_id", "left_semi")),
+        "doc_feed": document_feed(model.films.join(documents.select("film_id"), "film_id", "left_semi")),
     }, target, load)
     publish(spark, target, load)
 
 
 class UpdateBatchWriter:
-    """foreachBatch handler appending one micro-batch of deliveries to the model at ``target``."""
+    """foreachBatch handler appending one micro-batch of deliveries to the model at ``target``.
+
+    ``stream`` names the stream, which must give its batches the same numbers on every run.
+    """
 
-    def __init__(self, target: str, min_year: int = 2000, language: str = "English"):
+    def __init__(self, target: str, min_year: int = 2000, language: str = "English", stream: str = "catalogue-updates"):
         self.target = target.rstrip("/")
         self.min_year = min_year
         self.language = language
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load, last = published(spark, self.target)
-        delivery = batch_id + 1
-        if delivery > last:
-            write_tables(self.additions(batch), self.target, load, delivery)
-            publish(spark, self.target, load, delivery)
-
-    def additions(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The rows that the batch adds to each table of the published model."""
-        spark = batch.sparkSession
-        known = C.FilmModel.from_tables(spark, self.target)
-        staged = C.stage(batch, self.min_year, self.language, carry=("chunk", "arrived_at"))
-        numbered = assign_ids(staged, [F.col("reason").isNotNull(), "chunk", "arrived_at", *C.NUMBERING_ORDER],
-                              "batch_seq")
-        top_film = F.coalesce(known.films.agg(F.max("film_id")).scalar(), F.lit(0))
-        new = C.FilmModel(staged)
-        new.__dict__["accepted"] = accepted = (
-            numbered.where(F.col("reason").isNull())
-            .withColumn("film_id", top_film + F.col("batch_seq")).drop("batch_seq", "reason"))
-        places = new.location_entries.select(
-            F.lit("location").alias("relation"), F.lit("location").alias("dimension"), F.lit(0).alias("role_rank"), "*")
-        entries = new.entries.unionByName(places)
-        names = stored(entries.groupBy("dimension", "key").agg(
-            F.min(F.struct("film_id", "role_rank", "position", "name")).alias("first"),
-            F.count("*").alias("_entries")), "delivered-names")
-
-        members = known.members.select("dimension", "member_id", "key").unionByName(known.locations.select(
-            F.lit("location").alias("dimension"), F.col("location_id").alias("member_id"), "key"))
-        found = members.join(names.select("dimension", "key"), ["dimension", "key"], "left_semi").groupBy(
-            "dimension", "key").agg(F.min("member_id").alias("member_id"))
-        unknown = names.join(found, ["dimension", "key"], "left_anti").select("dimension", "key", "first.*")
-        ranked = assign_ids(unknown, ["film_id", "role_rank", "position"], id_col="_rank", groups=["dimension"])
-        tops = members.groupBy("dimension").agg(F.max("member_id").alias("_top"))  # one row per dimension
-        added = stored(ranked.join(F.broadcast(tops), "dimension", "left").select(
-            "dimension", (F.coalesce("_top", F.lit(0)) + F.col("_rank")).alias("member_id"),
-            F.col("name").cast("string").alias("name"), "key"), "delivered-members")
-
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        joined = salted_join(
-            entries, found.unionByName(added.select("dimension", "key", "member_id")), ["dimension", "key"],
-            hot_keys(names, ["dimension", "key"], "_entries", partitions), buckets=min(partitions, C.SALT_BUCKETS),
-            spread_by=["relation", "film_id", "position"])
-        links = stored(joined.groupBy("relation", "film_id", "member_id").agg(
-            F.min("position").cast("int").alias("position")), "delivered-links")
-        films = accepted.select(*C.FILM_COLUMNS)
-        place = F.col("dimension") == "location"
-        at_place = F.col("relation") == "location"
-        return _grown_by(
-            films, added.where(~place), links.where(~at_place),
-            added.where(place).select(F.col("member_id").alias("location_id"), "name"),
-            links.where(at_place).select("film_id", F.col("member_id").alias("location_id"), "position"),
-        ) | {
-            "film_delivery": accepted.select("film_id", "chunk"),
-            "rejected_rows": numbered.where(F.col("reason").isNotNull()).select("source_id", "title", "reason"),
-            "doc_feed": _feed(films),
-        }
+        if batch_id > delivered_batch(spark, self.target, load, self.stream):
+            rows = additions(C.FilmModel.from_tables(spark, self.target), batch, self.min_year, self.language)
+            write_tables(rows, self.target, load, last + 1)
+            publish(spark, self.target, load, last + 1, self.stream, batch_id)
 
 
 def stream_path(path: str) -> str:

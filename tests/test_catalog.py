@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.plans import catalog as C
 from marquee.plans.load import check_integrity, extend_people, film_crew, load_summary, role_tables
@@ -166,16 +165,6 @@ def test_a_written_model_is_scanned_only_for_what_a_lookup_needs(spark, scratch)
     assert len(scans) == 1 and "source_id" not in scans[0] and "budget" not in scans[0]
 
 
-def test_deleting_members_removes_exactly_their_links(spark):
-    from marquee.plans.load import delete_members
-
-    model = build(spark, [film(1, star="Ana, Bo", director="Ana", genre="Drama")])
-    gone = model.people.where("name = 'Ana'").select(F.col("person_id").alias("member_id"))
-    members, links = delete_members(model, "person", gone)
-    assert {r.name for r in members.collect()} == {"Bo", "Drama", "English"}
-    assert {r.relation for r in links.collect()} == {"cast", "genre", "language"} and links.count() == 3
-
-
 def test_model_does_not_depend_on_partition_count(spark, data_dir):
     from marquee.sources.catalog import read_catalog
 
