@@ -119,11 +119,15 @@ def masked(docs: DataFrame, mask: str = "[secret]", scope: int = SCOPE) -> DataF
     ``n_chars``, where present, is counted anew in the texts that change.
     """
     found = settled(credentials(docs, scope).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"]))
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.col("spans").alias("found_spans"))
-    same = docs.doc_id.eqNullSafe(found.found_id) & (text_key() == found.found_key)
+    own = "found"
+    while any(column.lower().startswith(own) for column in docs.columns):
+        own += "_"  # a name that no column of the documents has
+    found_id, found_key, spans = (f"{own}{part}" for part in ("id", "key", "spans"))
+    found = found.select(F.col("doc_id").alias(found_id), F.col("text_key").alias(found_key), F.col("spans").alias(spans))
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (text_key() == F.col(found_key))
     start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
     joined = F.aggregate(
-        "found_spans",
+        spans,
         start,
         lambda so_far, s: F.struct(
             F.greatest(so_far.end, s.end).alias("end"),
@@ -133,7 +137,7 @@ def masked(docs: DataFrame, mask: str = "[secret]", scope: int = SCOPE) -> DataF
         ),
         lambda so_far: F.concat(F.array_join(so_far.parts, ""), F.col("text").substr((so_far.end + 1).cast("int"), F.length("text"))),
     )
-    changed = docs.join(small_side(found), same, "left").withColumn("text", F.when(F.col("found_spans").isNotNull(), joined).otherwise(F.col("text")))
+    changed = docs.join(small_side(found), same, "left").withColumn("text", F.when(F.col(spans).isNotNull(), joined).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("found_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        changed = changed.withColumn("n_chars", F.when(F.col(spans).isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)

@@ -17,17 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Distinct texts per language that a model learns from, at most, and characters taken of each.
-SAMPLE, SAMPLE_BYTES = 400, 2048
+#: Distinct texts per language that a model learns from, at most, and stretches drawn from all over each.
+SAMPLE, STRETCHES = 400, 22
 STRETCH = 96
 HIDDEN = 8
 STEPS, BATCH, RATE = 300, 128, 0.03
 #: Stretches that pass through the network together.
 TOGETHER = 2048
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 @dataclass
 class Layer:
     """One direction: what each byte adds to the gates and the candidate state, and what the last state adds."""
@@ -145,13 +142,14 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Learn from documents with a known ``lang``, at most ``sample`` distinct texts of each language; None if there are none.
 
     The languages themselves must be few (they are the classes).  A hash of each text decides whether it is
-    picked, and where in a long text the stretch to learn from starts.
+    picked.  Long texts give stretches at even distances from their start to their end, shorter ones everything.
     """
     known = docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", F.xxhash64("text").alias("pick"), "text")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     picked = known.select("lang", "pick").distinct().withColumn("nth", nth).where(F.col("nth") <= sample).drop("nth")
-    start = F.pmod("pick", F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1) + 1
-    stretch = F.col("text").substr(start.cast("int"), F.lit(SAMPLE_BYTES))
+    gap = (F.length("text") - STRETCH) / (STRETCHES - 1)
+    drawn = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.col("text").substr((i * gap).cast("int") + 1, F.lit(STRETCH))), " ")
+    stretch = F.when(F.length("text") > STRETCH * STRETCHES, drawn).otherwise(F.col("text"))
     rows = known.join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min(stretch).alias("text")).select("lang", "text").toArrow()
     if not len(rows):
         return None
@@ -166,7 +164,7 @@ def predict(text: Column, model: Model | None) -> Column:
         for batch in batches:
             texts = [t.as_py() or "" for t in batch]
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            written = [i for i, t in enumerate(texts) if _LETTER.search(t)] if model else []
+            written = [i for i, t in enumerate(texts) if any(map(str.isalpha, t))] if model else []
             if written:
                 means = model.documents([texts[i].encode() for i in written])
                 for i, best, score in zip(written, means.argmax(1), means.max(1)):
