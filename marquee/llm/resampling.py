@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ids import assign_ids
+from marquee.session import stored
 
 BUCKETS = 10_000
 #: Frequent words and pairs that every task is given.  They save time and change no result.
 HEAD_WORDS, HEAD_PAIRS = 20_000, 60_000
-#: Distinct words or pairs that a task counts at a time; the rarer half is forgotten when there are more.
+#: Distinct words or pairs that a task counts at a time; the rarest are forgotten when there are more.
 COUNTED = 500_000
 
 #: A-Z in lower case, digits, a-z and all bytes of other scripts as they are, and anything else as a space.
@@ -79,6 +80,15 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text"))
 
 
+def _common(counts: Counter) -> Counter:
+    """``counts`` without its rarest entries if there are too many to hold."""
+    least = 1
+    while len(counts) > COUNTED:
+        least *= 2
+        counts = Counter({key: n for key, n in counts.items() if n >= least})
+    return counts
+
+
 def frequent(docs: DataFrame) -> Head:
     """The most frequent words and pairs of all documents, counted in each task first."""
 
@@ -89,11 +99,7 @@ def frequent(docs: DataFrame) -> Head:
                 found = words(text.as_py())
                 single.update(found)
                 double.update(zip(found, found[1:]))
-                for counts in (single, double):
-                    if len(counts) > COUNTED:
-                        kept = counts.most_common(COUNTED // 2)
-                        counts.clear()
-                        counts.update(dict(kept))
+            single, double = _common(single), _common(double)
         rows = [(word, None, n) for word, n in single.most_common(HEAD_WORDS)] + [(*pair, n) for pair, n in double.most_common(HEAD_PAIRS)]
         for part in itertools.batched(rows, 10_000):
             first, second, n = zip(*part)
@@ -106,20 +112,34 @@ def frequent(docs: DataFrame) -> Head:
     return Head([bytes(r["first"]) for r in single], [(bytes(r["first"]), bytes(r["second"])) for r in double])
 
 
-def totals(docs: DataFrame, head: Head) -> np.ndarray:
-    """Exact number of features of all texts in each bucket."""
+def features(text: Column, head: Head) -> Column:
+    """Of each whole text: n_words, and the buckets of its features packed as unsigned 16-bit integers."""
+    kind = pa.struct([("n_words", pa.int64()), ("buckets", pa.binary())])
+
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [words(text.as_py()) for text in batch]
+            packed = [head.buckets(f).astype(np.uint16).tobytes() for f in found]
+            yield pa.StructArray.from_arrays([pa.array(list(map(len, found)), pa.int64()), pa.array(packed, pa.binary())], fields=list(kind))
+
+    find.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(find, "n_words long, buckets binary")(text.cast("binary"))
+
+
+def totals(rows: DataFrame) -> np.ndarray:
+    """Exact number of features in each bucket, over all rows of ``features``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                held += np.bincount(head.buckets(words(text.as_py())), minlength=BUCKETS)
+            for packed in batch.column(0):
+                held += np.bincount(np.frombuffer(packed.as_buffer(), np.uint16), minlength=BUCKETS)
         at = held.nonzero()[0]
         yield pa.record_batch({"bucket": at.astype(np.int32), "n": held[at]})
 
-    rows = _texts(docs).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = rows.select("buckets").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(BUCKETS, np.int64)
-    for row in rows.collect():  # one row per bucket at most
+    for row in counted.collect():  # one row per bucket at most
         out[row["bucket"]] = row["n"]
     return out
 
@@ -130,20 +150,16 @@ def gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log(((b + 1) * s) / ((a + 1) * t))) for a, b in zip(source.tolist(), target.tolist())], np.int64)
 
 
-def weighed(text: Column, head: Head, gain: np.ndarray) -> Column:
-    """Of each whole text: n_words, n_features, and weight, the floored mean gain of its features (0 without any)."""
-    kind = pa.struct([("n_words", pa.int64()), ("n_features", pa.int64()), ("weight", pa.int64())])
+def weight(buckets: Column, gain: np.ndarray) -> Column:
+    """The floored mean gain of each row's features; 0 without any."""
 
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = []
-            for text in batch:
-                at = head.buckets(found := words(text.as_py()))
-                rows.append((len(found), len(at), int(gain[at].sum()) // max(len(at), 1)))
-            yield pa.array([dict(zip(("n_words", "n_features", "weight"), row)) for row in rows], kind)
+            found = [np.frombuffer(packed.as_buffer(), np.uint16) for packed in batch]
+            yield pa.array([int(gain[f].sum()) // max(len(f), 1) for f in found], pa.int64())
 
     weigh.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(weigh, "n_words long, n_features long, weight long")(text.cast("binary"))
+    return F.arrow_udf(weigh, "long")(buckets)
 
 
 def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, least_words: int = 20, seed: int = 7) -> DataFrame:
@@ -155,8 +171,11 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, least_words
     count one by one.  An empty target gives every document the gain of its commonness alone.
     """
     head = frequent(docs)
-    gain = gains(totals(docs, head), totals(target, head))
-    rows = docs.select("doc_id", weighed(F.col("text"), head, gain).alias("w")).select("doc_id", "w.*")
+    # each text is read once more for its buckets, which both the totals and the weights take
+    rows = stored(docs.select("doc_id", features(F.col("text"), head).alias("f")).select("doc_id", "f.*"), "feature-buckets")
+    gain = gains(totals(rows), totals(target.select(features(F.col("text"), head).alias("f")).select("f.*")))
+    n_features = F.greatest(2 * F.col("n_words") - 1, F.lit(0)).alias("n_features")
+    rows = rows.select("doc_id", "n_words", n_features, weight(F.col("buckets"), gain).alias("weight"))
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(draw, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     rows = rows.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
