@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import functools
+import hashlib
 import itertools
 import json
 import re
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 #: Words known to a task at a time; the memory is emptied when full.
 KNOWN_WORDS = 150_000
+#: Words of at most so many bytes are merged pair by pair, which takes time by the square of their length.
+SHORT_WORD = 24
 #: Longer words pass through the buffer and aren't remembered.
 LONG_WORD = 256
 
@@ -143,7 +146,12 @@ class Encoder(dict):
         words = [piece] if piece.isalpha() else self.words(piece)
         if len(words) == 1:
             symbols = words[0].encode().decode("latin-1").translate(self.alphabet)
-            tokens = self.stream(symbols) if len(symbols) > self.buffer else self.tokens(symbols, ended=True)
+            if len(symbols) > self.buffer:
+                tokens = self.stream(symbols)
+            elif len(symbols) > SHORT_WORD or not symbols:
+                tokens = self.tokens(symbols, ended=True)
+            else:
+                tokens = self.merged([*symbols[:-1], symbols[-1] + WORD_END])
             ids = b"".join(map(self.ids.__getitem__, tokens))
         else:
             ids = b"".join(map(self.__getitem__, words))
@@ -251,14 +259,24 @@ def decode(ids: Column, tokenizer: str, spaced: bool = True) -> Column:
     return F.arrow_udf(texts, "string")(ids)
 
 
-def packed_digest(ids: Column) -> Column:
-    """SHA-256 of each array of ids, packed as little-endian unsigned 32-bit integers."""
-    import hashlib
+def digests(text: Column, tokenizer: str) -> Column:
+    """Of each whole text: n_tokens, and the SHA-256 of its ids and of the text decoded from them, in one pass.
 
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            values, ends = batch.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), batch.offsets.to_numpy()
-            yield pa.array([hashlib.sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+    Ids count as little-endian unsigned 32-bit integers, decoded text as UTF-8.  Null texts count as empty.
+    """
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
-    digests.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(digests, "string")(ids)
+    def digested(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pack, state = encoder(tokenizer).packed, decoder(tokenizer, True)
+        state.restart()
+        for batch in batches:
+            sizes, ids, texts = [], [], []
+            for t in batch:
+                packed = pack(t.as_py() or "")
+                sizes.append(len(packed) // 4)
+                ids.append(hashlib.sha256(packed).hexdigest())
+                texts.append(hashlib.sha256(state.feed(np.frombuffer(packed, "<u4").tolist(), last=True).encode()).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())], fields=list(kind))
+
+    digested.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(digested, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)

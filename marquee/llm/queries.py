@@ -77,11 +77,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and the text decoded from them, as digests."""
-    path = tokenizer_file()
     docs = read_table(spark, folder, "documents")
-    rows = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    rows = rows.select("doc_id", "ids", bpe.packed_digest(F.col("ids")).alias("ids_sha256"), bpe.decode(F.col("ids"), path).alias("decoded"))
-    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", digest(F.col("decoded")).alias("decoded_sha256"))
+    return docs.select("doc_id", bpe.digests(F.col("text"), tokenizer_file()).alias("d")).select("doc_id", "d.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
