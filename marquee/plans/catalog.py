@@ -15,7 +15,7 @@ import operator
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import split_entries
@@ -182,18 +182,29 @@ def stage(raw: DataFrame, min_year: int = 2000, language: str = "English", carry
 
     ``carry`` names extra input columns passed through unchanged (a delivery's chunk, say).
     """
-    kept = _parsed(filter_rows(spread(raw), min_year, language), extra=[("year", "year")])
+    return typed_rows(
+        filter_rows(spread(raw), min_year, language), parse_minutes("duration"),
+        {a: split_entries(c) for a, c in LIST_SOURCES.items()},
+        [*carry, *[F.col(c).alias(f"_{a}_text") for a, c in LIST_SOURCES.items()]],
+    )
+
+
+def typed_rows(rows: DataFrame, minutes: Column, lists: dict[str, Column], carry=()) -> DataFrame:
+    """Rows whose facts are text, as in the catalogue, with typed values and the first constraint each breaks.
+
+    ``lists`` gives the numbered entries under each name of LIST_SOURCES.
+    """
+    kept = _parsed(rows, extra=[("year", "year")])
     typed = kept.select(
         *carry,
         F.col("id").alias("source_id"),
         "title",
         "link",
         F.col("_dec_year"),
-        parse_minutes("duration").alias("minutes"),
+        minutes.alias("minutes"),
         F.col("rating_mpa").alias("mpa"),
         *[_typed(n) for n in NUMERIC_SOURCES],
-        *[split_entries(c).alias(a) for a, c in LIST_SOURCES.items()],
-        *[F.col(c).alias(f"_{a}_text") for a, c in LIST_SOURCES.items()],
+        *[entries.alias(a) for a, entries in lists.items()],
         functools.reduce(operator.or_, [_overflow(n) for n in [*NUMERIC_SOURCES, "year"]]).alias("_overflow"),
         (
             F.coalesce(F.length(utrim("title")) > TITLE_MAX, F.lit(False))

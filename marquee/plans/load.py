@@ -80,9 +80,14 @@ def load_catalog(spark: SparkSession, source: str, target: str, min_year: int =
     """
     if model is None:
         model = C.build_model(read_catalog(spark, source, fmt, multiline=fmt == "csv"), min_year, language, split_locations)
+    return save_model(spark, model, target)
+
+
+def save_model(spark: SparkSession, model: C.FilmModel, target: str, beside: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish a built model at ``target`` with its rejected rows, its summary and the tables ``beside`` it; returns its films."""
     load = new_load()
     tables = model.tables()
-    write_tables(tables | {"rejected_rows": model.rejects}, target, load)
+    write_tables(tables | {"rejected_rows": model.rejects} | (beside or {}), target, load)
     counted = read_tables(spark, target, tables, (load, 0))
     write_tables({"load_summary": load_summary(model, counted)}, target, load)
     publish(spark, target, load)
