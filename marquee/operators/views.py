@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import stored
+
 
 def has(c: str) -> Column:
     """A value that is present and not zero (the views' truthiness test)."""
@@ -19,7 +21,11 @@ def has(c: str) -> Column:
 
 
 def with_key_count(df: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
-    """Add the number of rows sharing each row's key (null keys count as one key)."""
+    """Add the number of rows sharing each row's key (null keys count as one key).
+
+    The rows are stored once and counted from there, so their documents aren't parsed a second time.
+    """
+    df = stored(df, "keyed-rows")
     counts = df.groupBy(*keys).agg(F.count("*").alias(alias))
     cond = [df[k].eqNullSafe(counts[k]) for k in keys]
     return df.join(counts, cond).select(df["*"], counts[alias])

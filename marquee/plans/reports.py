@@ -54,9 +54,8 @@ def awards_by_company_country(model: FilmModel, year_from: int | None = None, ye
         .select("film_id", "wins", "nominations", "oscars", (F.col("nc") * F.col("nk")).alias("pairs"))
     )
     pairs = per_film.join(comp, "film_id").join(ctry, "film_id")
-    shares = share_sums(pairs, ["company_id", "country_id"], "pairs", ["wins", "nominations", "oscars"])
-    counts = pairs.groupBy("company_id", "country_id").agg(F.count("*").alias("films"))
-    totals = counts.join(shares, ["company_id", "country_id"]).select(
+    shares = share_sums(pairs, ["company_id", "country_id"], "pairs", ["wins", "nominations", "oscars"], counted="films")
+    totals = shares.select(
         "company_id", "country_id", "films",
         *[F.col(m).cast("decimal(20,2)").alias(m) for m in ("wins", "nominations", "oscars")],
     )

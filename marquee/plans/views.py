@@ -82,22 +82,21 @@ def _credits(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "title", "year", "rating", listed.alias("credits"))
 
 
+def _named_credits(docs: DataFrame) -> DataFrame:
+    rows = _credits(docs).select("doc_id", "title", "year", "rating", F.inline("credits")).where("name is not null")
+    return rows.select("role", "name", "doc_id", "title", "year", "rating", "credit_order")
+
+
 def credits_by_role(docs: DataFrame) -> DataFrame:
-    rows = _credits(docs).select("doc_id", "title", "year", "rating", F.inline("credits")).where(
-        F.col("name").isNotNull()
-    )
-    rows = rows.select("role", "name", "doc_id", "title", "year", "rating", "credit_order")
-    return with_key_count(rows, ["role", "name"], "credits")
+    return with_key_count(_named_credits(docs), ["role", "name"], "credits")
 
 
 def collaborations(docs: DataFrame) -> DataFrame:
-    """Every pair of credit positions i < j of a document, names in binary order, roles as listed.
+    """Every pair of credit positions i < j of a document, names in binary order (missing last), roles as listed.
 
     Pairs are generated inside each document's own credit list (map side, no shuffle).
     """
-    c = _credits(docs).withColumn(
-        "credits", F.filter("credits", lambda e: e["name"].isNotNull())
-    )
+    c = _credits(docs)
     pairs = F.flatten(
         F.transform(
             "credits",
@@ -109,9 +108,10 @@ def collaborations(docs: DataFrame) -> DataFrame:
     )
     p = c.select("doc_id", "title", "year", F.explode(pairs).alias("p"))
     a, b = F.col("p.a.name"), F.col("p.b.name")
+    in_order = (a <= b) | b.isNull()
     return p.select(
-        F.when(a <= b, a).otherwise(b).alias("name_a"),
-        F.when(a <= b, b).otherwise(a).alias("name_b"),
+        F.when(in_order, a).otherwise(b).alias("name_a"),
+        F.when(in_order, b).otherwise(a).alias("name_b"),
         F.col("p.a.role").alias("role_a"),
         F.col("p.b.role").alias("role_b"),
         "doc_id", "title", "year",
@@ -172,7 +172,7 @@ def year_overview(docs: DataFrame, year: int) -> DataFrame:
 
 
 def top_directors(docs: DataFrame, n: int = 10) -> DataFrame:
-    credits = credits_by_role(docs).where(F.col("role") == "director")
+    credits = _named_credits(docs).where(F.col("role") == "director")
     return (
         credits.groupBy(F.col("name").alias("director")).agg(F.count("*").alias("films"))
         .orderBy(F.desc("films"), "director")

@@ -62,6 +62,13 @@ def test_collaborations_pair_every_credit_position(spark):
     assert ("Al", "Bo", "actor", "actor") in [(p.name_a, p.name_b, p.role_a, p.role_b) for p in pairs]
 
 
+def test_credits_without_a_name_are_paired_last(spark):
+    people = {"diretores": [{"nome": None}, {"nome": "Dee"}], "roteiristas": [{"nome": None}]}
+    pairs = V.collaborations(D.film_documents(store(spark, [filme(1, pessoas=people)]))).collect()
+    assert sorted((p.name_a or "", p.name_b, p.role_a, p.role_b) for p in pairs) == [
+        ("", None, "director", "writer"), ("Dee", None, "director", "director"), ("Dee", None, "director", "writer")]
+
+
 def test_credits_and_filmographies(spark):
     people = {"diretores": [{"nome": "Dee"}, {"nome": None}], "atores_principais": [{"nome": "Dee", "ordem_credito": 1}]}
     docs = [filme(1, pessoas=people), filme(2, pessoas={"diretores": [{"nome": "Dee"}]}),
