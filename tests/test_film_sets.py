@@ -136,3 +136,9 @@ def test_similar_films_match_a_comparison_of_all_pairs(spark, monkeypatch, rare)
     for i, others in alike.items():
         assert sorted(got.get(i, {}).values()) == pytest.approx(sorted(sorted(others.values())[-4:]))
         assert all(others[j] == pytest.approx(s) and got.get(j, {}).get(i, s) == s for j, s in got.get(i, {}).items())
+
+
+def test_similar_films_gather_no_table_of_films_in_the_driver(spark):
+    rows = [film(i, star=f"P{i % 3}", genre=["Drama", "War"][i % 2]) for i in range(12)]
+    plan = similarity.similar_films(C.build_model(catalog_rows(spark, rows)))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
