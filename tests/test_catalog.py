@@ -68,6 +68,22 @@ def test_members_fold_case_and_accents_and_keep_first_spelling(spark):
     assert cast == {(1, 1), (1, 2), (2, 1)}
 
 
+def test_names_are_matched_once_per_spelling(spark):
+    stars = ["Ana Sá", "ANA SA, Bo", "Ana Sá, ana sa", "Ana Sá"]
+    model = C.build_model(catalog_rows(spark, [film(i, star=s, filming_location="Rome, ROME") for i, s in enumerate(stars)]))
+    people = {r.name: r._entries for r in model.spellings.where("dimension = 'person'").collect()}
+    assert people == {"Ana Sá": 3, "ANA SA": 1, "ana sa": 1, "Bo": 1}
+    assert sorted(tuple(r) for r in model.film_cast.collect()) == [(1, 1, 1), (2, 1, 1), (2, 2, 2), (3, 1, 1), (4, 1, 1)]
+    assert sorted(tuple(r) for r in model.film_location.collect()) == [(i, 1, 1) for i in range(1, 5)]
+
+
+def test_one_long_entry_rejects_a_film_but_a_long_list_does_not(spark):
+    names = ", ".join(f"Name {i}" for i in range(60))
+    model = C.build_model(catalog_rows(spark, [film(1, star=names), film(2, star="Ana, " + "x" * 256), film(3, star="x" * 255)]))
+    assert [r.source_id for r in model.rejects.collect()] == ["tt0000002"]
+    assert model.films.count() == 2
+
+
 def test_cast_keeps_first_position_counting_blanks(spark):
     m = build(spark, [film(1, star="A, , A, B"), film(2, star="A, A, B")])
     cast = {(r.film_id, r.person_id): r.credit_order for r in m.film_cast.collect()}
