@@ -197,3 +197,9 @@ def test_model_does_not_depend_on_partition_count(spark, data_dir):
         return films, members, links
 
     assert snapshot(3) == snapshot(11)
+
+
+def test_magnitudes_are_parsed_only_for_numbers_too_large_for_an_exact_decimal(spark):
+    rows = catalog_rows(spark, [film(1, budget="5"), film(2, budget="-1e30"), film(3, budget="1,000"), film(4)])
+    got = {r.id[-1]: (r._dec_budget, r._mag_budget) for r in C._parsed(rows).collect()}
+    assert got == {"1": (5, None), "2": (None, 1e30), "3": (None, None), "4": (None, None)}
