@@ -203,3 +203,17 @@ def test_magnitudes_are_parsed_only_for_numbers_too_large_for_an_exact_decimal(s
     rows = catalog_rows(spark, [film(1, budget="5"), film(2, budget="-1e30"), film(3, budget="1,000"), film(4)])
     got = {r.id[-1]: (r._dec_budget, r._mag_budget) for r in C._parsed(rows).collect()}
     assert got == {"1": (5, None), "2": (None, 1e30), "3": (None, None), "4": (None, None)}
+
+
+def test_spellings_are_grouped_without_sorting_the_entries(spark, monkeypatch):
+    monkeypatch.setattr(C, "stored", lambda df, name: df)
+    late, far = 2**62, 2**31 - 1
+    entries = spark.createDataFrame(
+        [("person", 2, late, 1, "ana"), ("person", 1, late, far, "ANA"), ("person", 1, late, far - 1, "Ana"), ("person", 2, late, 1, "ana"),
+         ("person", 0, late + 1, 1, "Aná"), ("genre", 0, 1, 2, "Ana")],
+        "dimension string, role_rank int, film_id long, position int, name string")
+    spelled = C.spellings(entries, "unused")
+    assert "SortAggregate" not in spelled._jdf.queryExecution().executedPlan().toString()
+    assert {(r.dimension, r.name): r._entries for r in spelled.collect()} == {
+        ("person", "ana"): 2, ("person", "ANA"): 1, ("person", "Ana"): 1, ("person", "Aná"): 1, ("genre", "Ana"): 1}
+    assert {(r.dimension, r.name) for r in C.first_seen(spelled).collect()} == {("person", "Ana"), ("genre", "Ana")}
