@@ -64,3 +64,17 @@ def test_backup_copies_new_and_changed(spark, scratch):
                                ("d", "1-w", "{}", False, None)], cols)
     out = {r.doc_id: (r.rev, r.copied) for r in DOC.backup_documents(s, b, f"{scratch}/bk").collect()}
     assert out == {"a": ("2-x", True), "b": ("1-y", True), "c": ("1-z", False), "d": ("1-w", False)}
+
+
+def test_members_and_credits_are_gathered_once(spark):
+    m = C.build_model(catalog_rows(spark, [film(1, star="Bo, Ana", director="Ana", writer="Cy, Bo", genre="War, Crime"), film(2, star="Ana")]))
+    films, people = DOC.film_documents(m), DOC.person_documents(m)
+    for docs in (films, people):
+        assert docs._jdf.queryExecution().optimizedPlan().toString().count("collect_list(") == 1
+    first, second = films.orderBy("film_id").collect()
+    assert (first.actor_names, first.director_names, [p.name for p in first.people.writers], first.genres) == (
+        ["Bo", "Ana"], ["Ana"], ["Bo", "Cy"], ["Crime", "War"])
+    assert (second.actor_names, second.director_names, second.genres) == (["Ana"], [], [])
+    ana = people.where("name = 'Ana'").first()
+    assert ([c.film_doc_id for c in ana.acted_films], [c.credit_order for c in ana.acted_films]) == (["film:tt0000001", "film:tt0000002"], [2, 1])
+    assert ([c.title for c in ana.directed_films], ana.written_films, ana.total_credits) == (["Film 1"], [], 3)
