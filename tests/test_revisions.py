@@ -198,3 +198,10 @@ def test_odd_text_survives_csv_and_loads_again(spark, scratch):
     load.load_catalog(spark, f"{scratch}/csv", f"{scratch}/model", fmt="csv")
     films = {r.title for r in C.FilmModel.from_tables(spark, f"{scratch}/model").films.collect()}
     assert films == {r.title for r in C.build_model(raw).films.collect()} and len(films) == len(odd)
+
+
+def test_listed_members_are_gathered_once(spark):
+    model = C.build_model(catalog_rows(spark, [film(1, star="Bo, Ana", genre="War, Crime"), film(2, genre="War"), film(3, director="Cy")]))
+    lists = growth.listed_members(model, {"cast": "actors", "genre": "genres"})
+    assert lists._jdf.queryExecution().optimizedPlan().toString().count("collect_list(") == 1
+    assert {r.film_id: (r.actors, r.genres) for r in lists.collect()} == {1: (["Bo", "Ana"], ["Crime", "War"]), 2: ([], ["War"])}
